@@ -28,6 +28,7 @@ from lakegmv.plans import state as St
 from lakegmv.session import checkpoint_root
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
+from lakegmv.streaming import cdc_stream as stream
 
 DAILY_SNAPSHOT_DATE = dt.date(2022, 10, 5)
 AS_OF = dt.date(2021, 1, 31)
@@ -353,3 +354,20 @@ def business_indicators(spark: SparkSession, root: str, cutoff: dt.date | None =
 
 def gmv_exclusion_reasons(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
     return Q.gmv_exclusion_reasons(_logs(spark, root), cutoff)
+
+
+# --- streams --------------------------------------------------------------------------
+
+def purchase_state_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every CDC event into this root's current-state tables (resuming) and read the state."""
+    return stream.run_purchase_state_stream(spark, root, work_folder(spark, root, "purchase_state_stream"))
+
+
+def gmv_from_logs_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every CDC event into this root's maintained daily GMV (resuming) and read it."""
+    return stream.run_gmv_stream(spark, root, work_folder(spark, root, "gmv_stream"))
+
+
+def quality_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every CDC event through validation, quarantining rejects, and read the running counts."""
+    return stream.run_quality_stream(spark, root, work_folder(spark, root, "quality_stream"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,10 +51,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python's ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_dir(path: str) -> bool:
-    return os.path.isdir(local_path(path))
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
