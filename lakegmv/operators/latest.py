@@ -1,22 +1,25 @@
 """Keep the newest version of each key, whole.
 
-The newest row per key is found with a grouped ``max`` over a struct whose
-leading fields are the ordering columns. Structs compare field by field with
-NULL lowest, so ``max`` is exactly "greatest timestamp, then the tie-break
-columns each descending, NULLs last". Being an aggregate, it combines map-side:
-a key that holds a third of all rows reaches the shuffle as one row per map
-task, not as one giant window partition. The result is the same for any input
-order and any number of exact resends.
+The newest row per key is the first by "greatest timestamp, then every other
+column descending, NULLs last". Ordering on every column makes the choice
+deterministic: only exact copies can tie, and they are the same row. The
+result is the same for any input order and any number of exact resends.
+
+``latest_per_key`` filters ``row_number() == 1``; Spark plans it with a
+group limit on each map task before the shuffle, so a key holding a third of
+all rows reaches the shuffle as one row per map task. ``newest_struct`` is the
+same order as a struct (structs compare field by field, NULL lowest), for
+aggregates and running windows that need the newest row as one value.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PACK = "_latest"
+_RANK = "_newest_rank"
 
 
 def _as_list(cols: str | Sequence[str]) -> list[str]:
@@ -49,7 +52,7 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str],
     """
     keys = _as_list(keys)
     order_by = _as_list(order_by)
-    packed = (df.groupBy(*keys)
-              .agg(F.max(newest_struct(df, keys, order_by, tiebreak)).alias(_PACK)))
-    return packed.select(*[F.col(c) if c in keys else F.col(f"{_PACK}.{c}").alias(c)
-                           for c in df.columns])
+    order = ordering_columns(df, keys, order_by, tiebreak)
+    newest_first = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    ranked = df.withColumn(_RANK, F.row_number().over(newest_first))
+    return ranked.where(F.col(_RANK) == 1).drop(_RANK)

@@ -103,16 +103,18 @@ def gmv_restatement(history: DataFrame, start: str | dt.date, end: str | dt.date
     missing side as 0. Both reports read the period's partitions only.
     """
     a = gmv_as_of(history, as_of_a, start, end).select(
-        "transaction_date", "subsidiary", F.col("gmv").alias("gmv_a"), F.col("purchase_count").alias("count_a"))
+        F.col("transaction_date").alias("_a_date"), F.col("subsidiary").alias("_a_sub"),
+        F.col("gmv").alias("gmv_a"), F.col("purchase_count").alias("count_a"))
     b = gmv_as_of(history, as_of_b, start, end).select(
-        "transaction_date", "subsidiary", F.col("gmv").alias("gmv_b"), F.col("purchase_count").alias("count_b"))
-    keys = (a.transaction_date.eqNullSafe(b.transaction_date)) & (a.subsidiary.eqNullSafe(b.subsidiary))
+        F.col("transaction_date").alias("_b_date"), F.col("subsidiary").alias("_b_sub"),
+        F.col("gmv").alias("gmv_b"), F.col("purchase_count").alias("count_b"))
+    keys = (F.col("_a_date") == F.col("_b_date")) & F.col("_a_sub").eqNullSafe(F.col("_b_sub"))
     both = a.join(b, keys, "full_outer")
     change = F.round(F.coalesce(F.col("gmv_b"), F.lit(0.0)).cast("decimal(28,10)")
                      - F.coalesce(F.col("gmv_a"), F.lit(0.0)).cast("decimal(28,10)"), 2).cast("double")
     return order_report(both.select(
-        F.coalesce(a.transaction_date, b.transaction_date).alias("transaction_date"),
-        F.coalesce(a.subsidiary, b.subsidiary).alias("subsidiary"),
+        F.coalesce("_a_date", "_b_date").alias("transaction_date"),
+        F.when(F.col("_a_date").isNotNull(), F.col("_a_sub")).otherwise(F.col("_b_sub")).alias("subsidiary"),
         "gmv_a", "gmv_b", "count_a", "count_b", change.alias("gmv_change")))
 
 
