@@ -102,21 +102,37 @@ def _read_tagged(spark: SparkSession, path: str, upto_batch: int | None = None)
     return df
 
 
-def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int | None = None) -> DataFrame:
-    """One row per key: its version from the latest batch (up to ``upto_batch``) that touched it."""
+def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int | None = None,
+                     keys: DataFrame | None = None) -> DataFrame:
+    """One row per key: its version from the latest batch (up to ``upto_batch``) that touched it.
+
+    With ``keys`` (a one-column frame of business keys) only those keys are
+    resolved: the stored versions are semi-joined to them before the per-key
+    ranking, so a micro-batch shuffles work proportional to what it touched.
+    """
     cols = S.columns(table)
+    key = S.BUSINESS_KEYS[table]
     tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{table}", upto_batch)
     if tagged is None:
         return spark.createDataFrame([], S.SCHEMAS[table])
-    newest = latest_per_key(tagged.select(*cols, BATCH), S.BUSINESS_KEYS[table], [BATCH], cols)
-    return newest.select(*cols)
+    tagged = tagged.select(*cols, BATCH)
+    if keys is not None:
+        tagged = tagged.join(keys.select(F.col(keys.columns[0]).alias(key)).distinct(), key, "left_semi")
+    return latest_per_key(tagged, key, [BATCH], cols).select(*cols)
 
 
-def state_from_versions(spark: SparkSession, out: str, upto_batch: int | None = None) -> DataFrame:
-    """The assembled purchase state from the current versions of the three logs."""
-    return purchase_state(current_versions(spark, out, S.PURCHASE, upto_batch),
-                          current_versions(spark, out, S.PRODUCT_ITEM, upto_batch),
-                          current_versions(spark, out, S.EXTRA_INFO, upto_batch))
+def state_from_versions(spark: SparkSession, out: str, upto_batch: int | None = None,
+                        purchase_ids: DataFrame | None = None) -> DataFrame:
+    """The assembled purchase state from the current versions of the three logs.
+
+    With ``purchase_ids`` only those purchases are assembled, reading the item
+    versions of just the items they point at.
+    """
+    p = current_versions(spark, out, S.PURCHASE, upto_batch, purchase_ids)
+    x = current_versions(spark, out, S.EXTRA_INFO, upto_batch, purchase_ids)
+    item_ids = p.select("prod_item_id") if purchase_ids is not None else None
+    i = current_versions(spark, out, S.PRODUCT_ITEM, upto_batch, item_ids)
+    return purchase_state(p, i, x)
 
 
 def _upsert_versions(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
@@ -125,9 +141,8 @@ def _upsert_versions(spark: SparkSession, batch: DataFrame, batch_id: int, out:
         key = S.BUSINESS_KEYS[table]
         cols = S.columns(table)
         incoming = _log_rows(batch, table).where(is_valid(table))
-        stored = current_versions(spark, out, table, batch_id - 1)
-        touched = stored.join(incoming.select(key).distinct(), key, "left_semi")
-        winners = latest_per_key(incoming.unionByName(touched), key, S.ARRIVAL_TS, S.tiebreak_columns(table))
+        stored = current_versions(spark, out, table, batch_id - 1, incoming.select(key))
+        winners = latest_per_key(incoming.unionByName(stored), key, S.ARRIVAL_TS, S.tiebreak_columns(table))
         (winners.select(*cols, F.lit(batch_id).cast("bigint").alias(BATCH))
          .write.mode("append").parquet(f"{out}/{VERSIONS}/{table}"))
 
@@ -137,8 +152,11 @@ def _affected_purchases(spark: SparkSession, batch: DataFrame, out: str, batch_i
     direct = (batch.where(F.col(SOURCE).isin(S.PURCHASE, S.EXTRA_INFO) & F.col("purchase_id").isNotNull())
               .select("purchase_id"))
     items = batch.where((F.col(SOURCE) == S.PRODUCT_ITEM) & F.col("prod_item_id").isNotNull()).select("prod_item_id")
-    via_item = (current_versions(spark, out, S.PURCHASE, batch_id)
-                .join(items.distinct(), "prod_item_id", "left_semi").select("purchase_id"))
+    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{S.PURCHASE}", batch_id)
+    if tagged is None:
+        return direct.distinct()
+    # Any purchase that ever pointed at a touched item; its current state is recomputed.
+    via_item = tagged.join(items.distinct(), "prod_item_id", "left_semi").select("purchase_id")
     return direct.unionByName(via_item).distinct()
 
 
@@ -152,15 +170,16 @@ def _contributions(state: DataFrame, sign: int) -> DataFrame:
 
 
 def _append_gmv_deltas(spark: SparkSession, batch: DataFrame, batch_id: int, out: str) -> None:
-    affected = _affected_purchases(spark, batch, out, batch_id)
-    before = state_from_versions(spark, out, batch_id - 1).join(affected, "purchase_id", "left_semi")
-    after = state_from_versions(spark, out, batch_id).join(affected, "purchase_id", "left_semi")
+    affected = _affected_purchases(spark, batch, out, batch_id).persist()
+    before = state_from_versions(spark, out, batch_id - 1, affected)
+    after = state_from_versions(spark, out, batch_id, affected)
     deltas = (_contributions(after, 1).unionByName(_contributions(before, -1))
               .groupBy("transaction_date", "subsidiary")
               .agg(F.sum("value").alias("value"), F.sum("valued").cast("bigint").alias("valued"),
                    F.sum("purchases").cast("bigint").alias("purchases"))
               .where((F.col("purchases") != 0) | (F.col("valued") != 0) | (F.col("value") != 0)))
     deltas.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/{GMV_DELTAS}")
+    affected.unpersist()
 
 
 def _append_quality(batch: DataFrame, batch_id: int, out: str) -> None:
