@@ -7,3 +7,5 @@ partitioned snapshot history, which answers GMV per day and subsidiary now or
 as known on any past date. Revenue rankings and data-quality reports read the
 same logs.
 """
+
+__version__ = "0.1.0"

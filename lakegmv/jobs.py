@@ -18,14 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegmv import schemas as S
-from lakegmv.functions.dates import snapshot_date_for, weekly
+from lakegmv.functions.dates import weekly
 from lakegmv.plans import gmv as G
 from lakegmv.plans import history as Hr
 from lakegmv.plans import quality as Q
 from lakegmv.plans import revenue as R
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
-from lakegmv.session import checkpoint_root
+from lakegmv import __version__
+from lakegmv.session import checkpoint_root, fingerprint
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
 from lakegmv.streaming import cdc_stream as stream
@@ -59,16 +60,25 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return H.read_snapshots(spark, cdc.table_path(root, S.SNAPSHOT))
 
 
+def _inputs_tag(spark: SparkSession, root: str) -> str:
+    """Digest of the lake root, its table files and the library version."""
+    paths = [cdc.table_path(root, t) for t in S.SOURCE_TABLES + (S.SNAPSHOT,)]
+    seed = f"{root.rstrip('/')}|{fingerprint(spark, paths)}|{__version__}"
+    return hashlib.sha1(seed.encode()).hexdigest()[:12]
+
+
 def work_folder(spark: SparkSession, root: str, purpose: str) -> str:
-    """A stable folder for one job's output over one lake root, under the checkpoint folder."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/lakegmv/{purpose}/{tag}"
+    """A folder for one job's output over one lake root's current files, under the checkpoint folder.
+
+    The same inputs map to the same folder, so a rerun finds its earlier output
+    (and adds nothing); changed inputs map to a new folder.
+    """
+    return f"{checkpoint_root(spark)}/lakegmv/{purpose}/{_inputs_tag(spark, root)}"
 
 
 def work_database(spark: SparkSession, root: str) -> str:
-    """A catalog database private to one lake root, so its tables never collide with another's."""
-    tag = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    name = f"lakegmv_{tag}"
+    """A catalog database private to one lake root's current files, so tables never collide."""
+    name = f"lakegmv_{_inputs_tag(spark, root)}"
     location = f"{checkpoint_root(spark)}/lakegmv/warehouse/{name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
@@ -132,16 +142,16 @@ def gmv_daily_snapshot(spark: SparkSession, root: str,
     path = work_folder(spark, root, "daily_history")
     table = f"{work_database(spark, root)}.{S.SNAPSHOT}"
     Sn.run_daily_snapshot(spark, logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
-                          snapshot_date, path, table)
+                          snapshot_date, path, table, quality_path=work_folder(spark, root, "daily_quality"))
     return spark.table(table).where(F.col("snapshot_date") == F.lit(snapshot_date))
 
 
-def snapshot_run_at_clock_time(spark: SparkSession, root: str, today: dt.date | None = None) -> DataFrame:
-    """The run as a clock-driven scheduler launches it: stamped D-1 of today, every arrived event read."""
-    run_day = today or dt.date.today()
+def snapshot_run_at_clock_time(spark: SparkSession, root: str, now: dt.datetime | None = None) -> DataFrame:
+    """The run as a clock-driven scheduler launches it: stamped D-1 of the run's date, every event
+    that has arrived by the run's moment read."""
     logs = _logs(spark, root)
-    return Sn.build_snapshot(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
-                             snapshot_date_for(run_day), cutoff_events=False)
+    return Sn.clock_snapshot(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
+                             now or dt.datetime.now())
 
 
 def gmv_snapshot_backfill(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
@@ -156,10 +166,19 @@ def gmv_snapshot_backfill(spark: SparkSession, root: str, dates: list[dt.date] |
 
 def gmv_change_only_snapshot(spark: SparkSession, root: str,
                              snapshot_date: dt.date = DAILY_SNAPSHOT_DATE) -> DataFrame:
-    """Rows a change-only run on ``snapshot_date`` would store on top of the given history."""
+    """Run a change-only snapshot for ``snapshot_date`` on a copy of the given history; read its rows.
+
+    The copy is laid out by order date once per lake root; the run stores only
+    purchases whose state changed since their newest stored row, and a rerun
+    stores nothing more.
+    """
     logs = _logs(spark, root)
-    return Sn.changed_snapshot_rows(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
-                                    _history(spark, root), snapshot_date)
+    path = work_folder(spark, root, "change_only_history")
+    if not H.is_committed(spark, path):
+        H.append_snapshot(_history(spark, root).where(F.col("snapshot_date") < F.lit(snapshot_date)), path)
+    Sn.run_change_only_snapshot(spark, logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
+                                snapshot_date, path)
+    return H.read_snapshots(spark, path).where(F.col("snapshot_date") == F.lit(snapshot_date))
 
 
 def snapshot_table_register(spark: SparkSession, root: str) -> DataFrame:

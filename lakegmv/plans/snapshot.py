@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegmv import schemas as S
-from lakegmv.functions.dates import distinct_sorted, to_date
+from lakegmv.functions.dates import distinct_sorted, snapshot_date_for, to_date
 from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid
 from lakegmv.operators.versions import explode_onto_dates, valid_on, version_intervals
@@ -110,6 +110,14 @@ class VersionSpans:
         return project_snapshot(with_item, None)
 
 
+def clock_snapshot(purchases: DataFrame, items: DataFrame, extra: DataFrame, now: dt.datetime) -> DataFrame:
+    """A run launched at ``now`` by a clock: stamped the day before, reading every event that has
+    arrived by ``now`` (including the early hours of the run's own day)."""
+    arrived = F.col(S.ARRIVAL_TS) <= F.lit(now.replace(tzinfo=None)).cast("timestamp_ntz")
+    return build_snapshot(purchases.where(arrived), items.where(arrived), extra.where(arrived),
+                          snapshot_date_for(now.date()), cutoff_events=False)
+
+
 def snapshot_series(purchases: DataFrame, items: DataFrame, extra: DataFrame,
                     dates: Sequence[str | dt.date]) -> DataFrame:
     """The rows runs on each of ``dates`` would have written, computed in one pass.
@@ -126,16 +134,38 @@ def snapshot_series(purchases: DataFrame, items: DataFrame, extra: DataFrame,
 
 
 def run_daily_snapshot(spark: SparkSession, purchases: DataFrame, items: DataFrame, extra: DataFrame,
-                       snapshot_date: str | dt.date, path: str, table: str | None = None) -> None:
+                       snapshot_date: str | dt.date, path: str, table: str | None = None,
+                       quality_path: str | None = None) -> bool:
     """The daily job: build one snapshot, append it once, make the partitions visible.
 
-    Reruns of a date add no rows and never touch stored ones.
+    Reruns of a date add no rows and never touch stored ones. With
+    ``quality_path`` the run also records, beside its snapshot date, how many
+    events of each log it saw and rejected (a count pass that reads only the
+    columns validation needs). Returns True when this call wrote the run.
     """
+    from lakegmv.plans.quality import quality_counts
+
     day = to_date(snapshot_date)
-    H.append_snapshot_once(build_snapshot(purchases, items, extra, day), path, [day])
+    pending = day not in H.committed_runs(spark, path)
+    if pending and quality_path is not None:
+        # Recorded before the append: a run cut short records again, and readers keep one copy.
+        seen = {S.PURCHASE: purchases, S.PRODUCT_ITEM: items, S.EXTRA_INFO: extra}
+        counts = quality_counts({t: df.where(F.col(S.ARRIVAL_DATE) <= F.lit(day)) for t, df in seen.items()})
+        (counts.select(F.lit(day).alias("snapshot_date"), "source_table", "received", "rejected")
+         .coalesce(1).write.mode("append").parquet(quality_path))
+    written = pending and bool(H.append_snapshot_once(build_snapshot(purchases, items, extra, day), path, [day]))
     if table is not None:
         H.create_snapshot_table(spark, table, path)
         H.recover_partitions(spark, table)
+    return bool(written)
+
+
+def recorded_quality(spark: SparkSession, quality_path: str) -> DataFrame:
+    """Validation counts recorded by daily runs: one row per run and log, with the share invalid."""
+    rows = spark.read.parquet(quality_path).dropDuplicates(["snapshot_date", "source_table"])
+    return rows.select(
+        "snapshot_date", "source_table", "received", (F.col("received") - F.col("rejected")).alias("kept"),
+        "rejected", F.when(F.col("received") > 0, F.col("rejected") * 100.0 / F.col("received")).alias("pct_invalid"))
 
 
 def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFrame, extra: DataFrame,

@@ -57,3 +57,30 @@ def is_file(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile())
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the files under ``paths`` (name, size, modification time).
+
+    Output derived from a set of inputs can be stored under this digest, so a
+    rerun over unchanged inputs finds it and changed inputs get a new place.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(conf)
+        digest.update(path.encode())
+        if not fs.exists(hadoop_path):
+            continue
+        files = fs.listFiles(hadoop_path, True)
+        entries = []
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]
