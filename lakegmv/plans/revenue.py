@@ -34,8 +34,10 @@ def paid_purchases(purchases: DataFrame) -> DataFrame:
 def released_in_year(purchases: DataFrame, year: int) -> DataFrame:
     """Purchases released between 1 January and 31 December of ``year``.
 
-    Written as a date range, not ``year(release_date) = n``, so the bound
-    reaches the Parquet scan.
+    Written as a date range rather than ``year(release_date) = n``: a range
+    compares the column directly and can reach a Parquet scan wherever the
+    input is raw data. On current versions it correctly stays above the
+    deduplication.
     """
     first, last = year_bounds(year)
     return purchases.where(F.col("release_date").between(F.lit(first), F.lit(last)))
