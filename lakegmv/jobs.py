@@ -390,3 +390,17 @@ def gmv_from_logs_stream(spark: SparkSession, root: str) -> DataFrame:
 def quality_counts_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream every CDC event through validation, quarantining rejects, and read the running counts."""
     return stream.run_quality_stream(spark, root, work_folder(spark, root, "quality_stream"))
+
+
+# --- further reports ------------------------------------------------------------------
+
+def gmv_current_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return G.gmv_current_monthly(_history(spark, root))
+
+
+def missing_snapshot_runs(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
+    return Hr.missing_snapshot_runs(_history(spark, root), calendar or weekly_runs())
+
+
+def validation_counts_by_run(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
+    return Q.validation_counts_by_run(_logs(spark, root), calendar or weekly_runs())

@@ -128,3 +128,15 @@ def gmv_from_logs(purchases: DataFrame, items: DataFrame, extra: DataFrame,
     state = purchase_state(purchases, items, extra, cutoff).where(gmv_eligible())
     return order_report(daily_gmv(state, with_last_processed=False,
                                   value_sum=sum_rounded_money("purchase_value")))
+
+
+def gmv_current_monthly(history: DataFrame) -> DataFrame:
+    """Current GMV per order month and subsidiary, from each purchase's newest stored row.
+
+    The monthly roll-up finance closes on; the same newest-row rule as the
+    daily report, so the months add up to the days.
+    """
+    newest = latest_snapshot(history.select(*S.SNAPSHOT_COLUMNS))
+    monthly = (newest.groupBy(F.trunc("order_date", "month").alias("order_month"), "subsidiary")
+               .agg(sum_money("purchase_value").alias("gmv"), F.count("purchase_id").alias("purchase_count")))
+    return order_report(monthly, ("order_month", "subsidiary"))

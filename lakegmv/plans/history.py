@@ -149,3 +149,16 @@ def subsidiary_distribution(history: DataFrame, snapshot_date: str | dt.date | N
     counts = one.groupBy("subsidiary").agg(F.count(F.lit(1)).alias("purchases"))
     total = F.sum("purchases").over(Window.partitionBy())
     return counts.select("subsidiary", "purchases", (F.col("purchases") / total).alias("share"))
+
+
+def missing_snapshot_runs(history: DataFrame, calendar: Sequence[dt.date]) -> DataFrame:
+    """Scheduled run dates for which the history stores no row: runs that failed or never happened.
+
+    The calendar is a driver-side parameter (one row per scheduled run); the
+    history side is reduced to its distinct run dates before the comparison.
+    """
+    spark = history.sparkSession
+    days = sorted({to_date(d) for d in calendar})
+    scheduled = spark.createDataFrame([(d,) for d in days], "snapshot_date date")
+    stored = history.select("snapshot_date").distinct()
+    return scheduled.join(stored, "snapshot_date", "left_anti").orderBy("snapshot_date")

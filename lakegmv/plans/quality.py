@@ -294,3 +294,24 @@ __all__ = [
     "quality_counts", "quarantine_rows", "reject_rise_anomalies", "rejected_events", "required_null_counts",
     "stale_gmv_purchases", "superseded_events", "write_quarantine",
 ]
+
+
+def validation_counts_by_run(logs: Tables, calendar) -> DataFrame:
+    """Per scheduled run date and log: events that had arrived by that date, and how many were rejected.
+
+    What each daily run saw of each log, without re-reading the logs per date:
+    per-day arrival counts (one row per log and day) are expanded onto the run
+    dates on or after that day, inside the plan, and summed.
+    """
+    from lakegmv.functions.dates import distinct_sorted
+
+    days = distinct_sorted(calendar)
+    listed = F.array(*[F.lit(d) for d in days])
+    daily = daily_arrival_volume(logs)
+    onto_runs = daily.withColumn(
+        "snapshot_date", F.explode(F.filter(listed, lambda d: d >= F.col(S.ARRIVAL_DATE))))
+    totals = onto_runs.groupBy("snapshot_date", "source_table").agg(
+        F.sum("received").cast("bigint").alias("received"), F.sum("rejected").cast("bigint").alias("rejected"))
+    return totals.select(
+        "snapshot_date", "source_table", "received", (F.col("received") - F.col("rejected")).alias("kept"),
+        "rejected", F.when(F.col("received") > 0, F.col("rejected") * 100.0 / F.col("received")).alias("pct_invalid"))
