@@ -20,7 +20,7 @@ from lakegmv.functions.money import round_money, sum_rounded_money
 from lakegmv.functions.validation import exclusion_reason, gmv_eligible, is_valid, reject_reason
 from lakegmv.operators.latest import newest_struct
 from lakegmv.plans.gmv import latest_snapshot
-from lakegmv.plans.state import arrived_by, latest_events, purchase_state, valid_events
+from lakegmv.plans.state import latest_events, purchase_state, valid_events
 
 Tables = Mapping[str, DataFrame]
 
@@ -289,10 +289,10 @@ def stale_gmv_purchases(history: DataFrame, logs: Tables) -> DataFrame:
 
 
 __all__ = [
-    "arrived_by", "business_indicators", "conflicting_events", "constraint_violations", "daily_arrival_volume",
+    "business_indicators", "conflicting_events", "constraint_violations", "daily_arrival_volume",
     "dedup_counts", "exact_duplicate_events", "gmv_exclusion_reasons", "late_arrival_profile", "orphan_events",
     "quality_counts", "quarantine_rows", "reject_rise_anomalies", "rejected_events", "required_null_counts",
-    "stale_gmv_purchases", "superseded_events", "write_quarantine",
+    "stale_gmv_purchases", "superseded_events", "validation_counts_by_run", "write_quarantine",
 ]
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from decimal import Decimal
 
@@ -58,4 +57,4 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(r) for r in df.collect()]
 
 
-__all__ = ["assert_same_rows", "duckdb_rows", "spark_rows", "dt"]
+__all__ = ["assert_same_rows", "duckdb_rows", "spark_rows"]
