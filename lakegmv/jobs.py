@@ -53,7 +53,7 @@ def _logs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: cdc.read_source(spark, root, t) for t in S.SOURCE_TABLES}
+    return {t: cdc.read_cdc_events(spark, root, t) for t in S.SOURCE_TABLES}
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:
@@ -87,19 +87,19 @@ def work_database(spark: SparkSession, root: str) -> str:
 # --- sources --------------------------------------------------------------------------
 
 def conform_purchase_log(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.read_source(spark, root, S.PURCHASE)
+    return cdc.read_cdc_events(spark, root, S.PURCHASE)
 
 
 def conform_product_item_log(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.read_source(spark, root, S.PRODUCT_ITEM)
+    return cdc.read_cdc_events(spark, root, S.PRODUCT_ITEM)
 
 
 def conform_extra_info_log(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.read_source(spark, root, S.EXTRA_INFO)
+    return cdc.read_cdc_events(spark, root, S.EXTRA_INFO)
 
 
 def conform_transaction_cost_log(spark: SparkSession, root: str) -> DataFrame:
-    return cdc.read_source(spark, root, S.TRANSACTION_COST)
+    return cdc.read_cdc_events(spark, root, S.TRANSACTION_COST)
 
 
 # --- validation and current versions ----------------------------------------------------
@@ -249,7 +249,7 @@ def gmv_from_logs(spark: SparkSession, root: str, cutoff: dt.date | None = None)
 
 def purchase_audit_trail(spark: SparkSession, root: str, purchase_ids: list[int] | None = None,
                          as_of: dt.date | None = None) -> DataFrame:
-    return Hr.purchase_audit_trail(_history(spark, root), purchase_ids, as_of)
+    return Hr.purchase_history(_history(spark, root), purchase_ids, as_of)
 
 
 def purchase_changes_between_snapshots(spark: SparkSession, root: str) -> DataFrame:

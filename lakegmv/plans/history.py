@@ -29,7 +29,7 @@ def snapshot_rows_known_as_of(history: DataFrame, as_of: str | dt.date) -> DataF
     return latest_snapshot(known_as_of(history.select(*S.SNAPSHOT_COLUMNS), as_of))
 
 
-def purchase_audit_trail(history: DataFrame, purchase_ids: Sequence[int] | None = None,
+def purchase_history(history: DataFrame, purchase_ids: Sequence[int] | None = None,
                          as_of: str | dt.date | None = None) -> DataFrame:
     """Every distinct recorded state of the purchases up to ``as_of``, in order."""
     rows = known_as_of(history.select(*S.SNAPSHOT_COLUMNS), as_of)

@@ -56,6 +56,17 @@ def latest_events(df: DataFrame, table: str, cutoff: str | dt.date | None = None
                           S.ARRIVAL_TS, S.tiebreak_columns(table))
 
 
+def attach_subsidiary(purchases: DataFrame, extra: DataFrame) -> DataFrame:
+    """Left join on ``purchase_id``: a purchase survives while its subsidiary is pending."""
+    return purchases.join(extra, "purchase_id", "left")
+
+
+def attach_item(purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Left join on ``prod_item_id`` alone (the lake partition is ignored): a purchase survives
+    while its item is pending."""
+    return purchases.join(items, "prod_item_id", "left")
+
+
 def purchase_state(purchases: DataFrame, items: DataFrame, extra: DataFrame,
                    cutoff: str | dt.date | None = None) -> DataFrame:
     """One row per purchase as known at ``cutoff``, item and subsidiary NULL while pending.
@@ -73,5 +84,5 @@ def purchase_state(purchases: DataFrame, items: DataFrame, extra: DataFrame,
     i = latest_events(items, S.PRODUCT_ITEM, cutoff).select(
         "prod_item_id", "product_id", "item_quantity", "purchase_value")
     x = latest_events(extra, S.EXTRA_INFO, cutoff).select("purchase_id", "subsidiary")
-    joined = p.join(x, "purchase_id", "left").join(i, "prod_item_id", "left")
+    joined = attach_item(attach_subsidiary(p, x), i)
     return joined.select(*S.STATE_COLUMNS)

@@ -36,8 +36,8 @@ def conform_source(df: DataFrame, table: str) -> DataFrame:
     ])
 
 
-def read_source(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read ``table`` under a lake root with its declared schema."""
+def read_cdc_events(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Full scan of one log (or the cost history) under a lake root, with its declared schema."""
     return read_cdc_log(spark, table_path(root, table), table)
 
 
@@ -51,9 +51,9 @@ class Logs:
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Logs":
-        return cls(read_source(spark, root, S.PURCHASE),
-                   read_source(spark, root, S.PRODUCT_ITEM),
-                   read_source(spark, root, S.EXTRA_INFO))
+        return cls(read_cdc_events(spark, root, S.PURCHASE),
+                   read_cdc_events(spark, root, S.PRODUCT_ITEM),
+                   read_cdc_events(spark, root, S.EXTRA_INFO))
 
     def by_table(self) -> dict[str, DataFrame]:
         return {S.PURCHASE: self.purchases, S.PRODUCT_ITEM: self.items, S.EXTRA_INFO: self.extra}

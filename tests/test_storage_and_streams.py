@@ -79,7 +79,7 @@ def split_log_folders(spark, target: str) -> list[str]:
     """Copy each log into a folder of one file per arrival month, so a stream sees many batches."""
     months = []
     for table in S.CDC_LOGS:
-        df = cdc.read_source(spark, small_root(), table)
+        df = cdc.read_cdc_events(spark, small_root(), table)
         staged = f"{target}/_staged/{table}"
         df.withColumn("_m", F.date_format(S.ARRIVAL_DATE, "yyyyMM")).repartition("_m") \
             .write.partitionBy("_m").parquet(staged)
