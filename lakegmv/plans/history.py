@@ -113,9 +113,13 @@ def duplicate_snapshot_rows(history: DataFrame) -> DataFrame:
 
 
 def snapshot_integrity_checks(history: DataFrame) -> DataFrame:
-    """One count per rule the history's writer promises; zeros included."""
+    """One count per rule the history's writer promises; zeros included.
+
+    The two rerun checks count (snapshot_date, purchase_id) pairs, the others
+    count rows; each family is one aggregate, unpivoted into named rows.
+    """
     rows = history.select(*S.SNAPSHOT_COLUMNS)
-    dups = duplicate_snapshot_rows(rows).agg(
+    pair_checks = duplicate_snapshot_rows(rows).agg(
         F.count(F.lit(1)).alias("rerun_duplicates"),
         F.count_if(F.col("versions") > 1).alias("rerun_conflicts"))
     row_checks = rows.agg(
@@ -125,12 +129,13 @@ def snapshot_integrity_checks(history: DataFrame) -> DataFrame:
         F.count_if(F.col("purchase_value").isNull()).alias("value_missing"),
         F.count_if(F.col("purchase_value") != round_money("purchase_value")).alias("value_not_rounded"),
     )
-    names = ["rerun_duplicates", "rerun_conflicts", "partition_mismatch", "not_eligible",
-             "value_missing", "value_not_rounded"]
-    both = dups.crossJoin(row_checks)
-    return both.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("offending")) for n in names
-    ])).alias("c")).select("c.check_name", "c.offending")
+
+    def named(counts: DataFrame) -> DataFrame:
+        return counts.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("check_name"), F.col(c).cast("bigint").alias("offending"))
+            for c in counts.columns])).alias("c")).select("c.check_name", "c.offending")
+
+    return named(pair_checks).unionByName(named(row_checks))
 
 
 def subsidiary_distribution(history: DataFrame, snapshot_date: str | dt.date | None = None) -> DataFrame:

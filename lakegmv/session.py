@@ -84,3 +84,26 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for entry in sorted(entries):
             digest.update(entry.encode())
     return digest.hexdigest()[:16]
+
+
+def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings the jobs are designed around.
+
+    Adaptive execution re-plans at run time: it coalesces small shuffle
+    partitions, splits a skewed join partition (a key holding a large share of
+    rows) across tasks, honours the rebalance hint of history writes, and
+    broadcasts a join side only when its measured size is under the broadcast
+    threshold. The initial shuffle partition count is sized from the input so
+    each partition starts near ``target_partition_bytes`` (at least 200).
+    """
+    partitions = 200 if input_bytes is None else max(200, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.parquet.compression.codec": "snappy",
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }
