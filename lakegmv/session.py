@@ -106,4 +106,8 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.parquet.compression.codec": "snappy",
         "spark.sql.sources.partitionOverwriteMode": "static",
+        # Streaming state (newest version per key) lives on local disk, checkpointed incrementally.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

@@ -10,7 +10,9 @@ State is kept in Parquet tables under an output folder, written only by a
 * ``versions/<log>``: per micro-batch, the newest valid event of every key the
   batch touched (the upsert). The current version of a key is its row from the
   highest batch, so reading the table gives one row per key: an upsert applied
-  on read, with no file ever rewritten.
+  on read, with no file ever rewritten. For the purchase-state stream the
+  merge itself runs in Spark's state store (a streaming ``max`` per key), so a
+  micro-batch costs the size of the batch.
 * ``gmv_deltas``: per micro-batch and (order date, subsidiary), what the batch
   added to and retracted from GMV: the eligible state of every affected
   purchase after the batch minus its eligible state before it.
@@ -35,7 +37,7 @@ from pyspark.sql import functions as F
 from lakegmv import schemas as S
 from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid, reject_reason
-from lakegmv.operators.latest import latest_per_key
+from lakegmv.operators.latest import latest_per_key, newest_struct
 from lakegmv.plans.gmv import order_report
 from lakegmv.plans.state import purchase_state
 from lakegmv.session import is_file, path_exists
@@ -216,11 +218,45 @@ def _run(spark: SparkSession, root: str, out: str, name: str,
     query.awaitTermination()
 
 
+def run_latest_versions_stream(spark: SparkSession, path: str, table: str, out: str,
+                               max_files_per_trigger: int | None = None) -> None:
+    """Keep the newest valid version of every key of one log, as events stream in.
+
+    A streaming ``max`` over the ordering struct keeps one row per key in
+    Spark's checkpointed state store: an upsert whose cost per micro-batch is
+    the batch, not the table. With no watermark, an event of any lateness is
+    applied and an older event never replaces a newer version. Each batch's
+    changed keys are appended, tagged with the batch id, to ``versions/<log>``.
+    """
+    key = S.BUSINESS_KEYS[table]
+    cols = S.columns(table)
+    events = read_log_stream(spark, path, table, max_files_per_trigger).select(*cols).where(is_valid(table))
+    newest = events.groupBy(key).agg(F.max(newest_struct(events, [key], [S.ARRIVAL_TS],
+                                                         S.tiebreak_columns(table))).alias("_v"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in cols],
+                      F.lit(batch_id).cast("bigint").alias(BATCH))
+         .write.mode("append").parquet(f"{out}/{VERSIONS}/{table}"))
+
+    query = (newest.writeStream.queryName(f"latest_{table}")
+             .outputMode("update")
+             .option("checkpointLocation", f"{out}/_checkpoint/{table}")
+             .foreachBatch(on_batch)
+             .trigger(availableNow=True)
+             .start())
+    query.awaitTermination()
+
+
 def run_purchase_state_stream(spark: SparkSession, root: str, out: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Apply every CDC event under ``root`` to the current-state tables in ``out``; return the state."""
-    _run(spark, root, out, "purchase_state_stream",
-         lambda b, i: _upsert_versions(spark, b, i, out), max_files_per_trigger)
+    """Upsert every CDC event under ``root`` into the current-version tables in ``out``; return the state.
+
+    One stateful stream per log keeps its newest versions; the purchase state
+    is their join, read from the version tables.
+    """
+    for table in S.CDC_LOGS:
+        run_latest_versions_stream(spark, cdc.table_path(root, table), table, out, max_files_per_trigger)
     return state_from_versions(spark, out)
 
 
