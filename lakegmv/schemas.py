@@ -104,7 +104,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     TRANSACTION_COST: ("purchase_id", "transaction_datetime", "transaction_date"),
 }
 
-# Declared primary keys and foreign keys: (referring table, column, referenced table, column).
+# Declared primary keys, and foreign keys as (check name, referring table, column, referenced table, column).
 PRIMARY_KEYS: dict[str, str] = {
     PURCHASE: "purchase_id",
     PRODUCT_ITEM: "prod_item_id",
