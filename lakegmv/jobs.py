@@ -349,9 +349,7 @@ def superseded_events(spark: SparkSession, root: str) -> DataFrame:
 def rejected_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write each log's rejected rows to its quarantine table (once per root) and list them."""
     logs = _logs(spark, root)
-    path = work_folder(spark, root, "quarantine")
-    if not H.is_committed(spark, f"{path}/{S.EXTRA_INFO}"):
-        Q.write_quarantine(logs, path)
+    Q.write_quarantine(logs, work_folder(spark, root, "quarantine"))
     return Q.rejected_events(logs)
 
 

@@ -181,10 +181,23 @@ def quarantine_rows(log: DataFrame, table: str) -> DataFrame:
     return log.where(~is_valid(table)).select(*log.columns, reject_reason(table).alias("reject_reason"))
 
 
-def write_quarantine(logs: Tables, root: str) -> None:
-    """Append each log's rejected rows, whole and with their reason, to ``<root>/<table>``."""
+def write_quarantine(logs: Tables, root: str) -> list[str]:
+    """Write each log's rejected rows, whole and with their reason, to ``<root>/<table>`` once.
+
+    A log whose quarantine was already written completely is skipped, so a
+    rerun after a stop between logs writes only the missing ones. Returns the
+    logs written by this call.
+    """
+    from lakegmv.sources.history import is_committed
+
+    written = []
     for table in S.CDC_LOGS:
-        quarantine_rows(logs[table], table).write.mode("append").parquet(f"{root}/{table}")
+        target = f"{root}/{table}"
+        spark = logs[table].sparkSession
+        if not is_committed(spark, target):
+            quarantine_rows(logs[table], table).write.mode("append").parquet(target)
+            written.append(table)
+    return written
 
 
 def orphan_references(tables: Tables) -> DataFrame:

@@ -131,3 +131,15 @@ def test_daily_job_reads_back_its_run(spark):
     expected = Sn.build_snapshot(lg.purchases, lg.items, lg.extra, jobs.DAILY_SNAPSHOT_DATE)
     assert_same_rows(spark_rows(first), spark_rows(expected))
     assert_same_rows(spark_rows(again), spark_rows(expected))
+
+
+def test_quarantine_is_written_once_per_log(spark, scratch):
+    from lakegmv.plans import quality as Q
+
+    lg = logs(spark).by_table()
+    assert Q.write_quarantine(lg, scratch) == list(S.CDC_LOGS)
+    assert Q.write_quarantine(lg, scratch) == []
+    stored = sum(spark.read.parquet(f"{scratch}/{t}").count() for t in S.CDC_LOGS)
+    assert stored == Q.rejected_events(lg).count()
+    first = spark.read.parquet(f"{scratch}/{S.PURCHASE}")
+    assert first.columns == S.columns(S.PURCHASE) + ["reject_reason"]
