@@ -87,48 +87,59 @@ def work_database(spark: SparkSession, root: str) -> str:
 # --- sources --------------------------------------------------------------------------
 
 def conform_purchase_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every purchase event as stored, with the declared columns, order and types."""
     return cdc.read_cdc_events(spark, root, S.PURCHASE)
 
 
 def conform_product_item_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every item event as stored, with the declared columns, order and types."""
     return cdc.read_cdc_events(spark, root, S.PRODUCT_ITEM)
 
 
 def conform_extra_info_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every extra-info event as stored, with the declared columns, order and types."""
     return cdc.read_cdc_events(spark, root, S.EXTRA_INFO)
 
 
 def conform_transaction_cost_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction-cost row as stored, with the declared columns, order and types."""
     return cdc.read_cdc_events(spark, root, S.TRANSACTION_COST)
 
 
 # --- validation and current versions ----------------------------------------------------
 
 def valid_purchase_events(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase events fit for processing (key, order date and status present), repeats kept."""
     return St.valid_purchases(conform_purchase_log(spark, root))
 
 
 def valid_item_events(spark: SparkSession, root: str) -> DataFrame:
+    """Item events fit for processing (item key present, value positive), repeats kept."""
     return St.valid_items(conform_product_item_log(spark, root))
 
 
 def valid_extra_info_events(spark: SparkSession, root: str) -> DataFrame:
+    """Extra-info events with a purchase key; a NULL subsidiary stays valid."""
     return St.valid_extra_info(conform_extra_info_log(spark, root))
 
 
 def latest_purchase_events(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of each purchase: its newest valid event, whole."""
     return St.latest_events(conform_purchase_log(spark, root), S.PURCHASE)
 
 
 def latest_item_events(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of each item: its newest valid event, whole."""
     return St.latest_events(conform_product_item_log(spark, root), S.PRODUCT_ITEM)
 
 
 def latest_extra_info_events(spark: SparkSession, root: str) -> DataFrame:
+    """The current subsidiary event of each purchase: its newest valid event, whole."""
     return St.latest_events(conform_extra_info_log(spark, root), S.EXTRA_INFO)
 
 
 def purchase_state_as_of(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Each purchase as known at ``cutoff`` (default: all events), item and subsidiary NULL while pending."""
     logs = _logs(spark, root)
     return St.purchase_state(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], cutoff)
 
@@ -195,34 +206,41 @@ def snapshot_table_register(spark: SparkSession, root: str) -> DataFrame:
 # --- GMV reports ------------------------------------------------------------------------
 
 def current_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored history row of every purchase."""
     return Hr.current_snapshot_rows(_history(spark, root))
 
 
 def snapshot_rows_known_as_of(spark: SparkSession, root: str, as_of: dt.date = KNOWN_AS_OF) -> DataFrame:
+    """Each purchase's newest history row among those stored on or before ``as_of``."""
     return Hr.snapshot_rows_known_as_of(_history(spark, root), as_of)
 
 
 def gmv_current_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Current GMV per order date and subsidiary from each purchase's newest stored row."""
     return G.gmv_current(_history(spark, root))
 
 
 def gmv_current_retractions(spark: SparkSession, root: str) -> DataFrame:
+    """Current daily GMV where a purchase whose newest stored state is not eligible leaves GMV."""
     return G.gmv_current(_history(spark, root), retractions=True)
 
 
 def gmv_as_of_period(spark: SparkSession, root: str, as_of: dt.date = AS_OF, start: dt.date = PERIOD_START,
                      end: dt.date = PERIOD_END) -> DataFrame:
+    """GMV per day and subsidiary of an order-date period, as it was known on ``as_of``."""
     return G.gmv_as_of(_history(spark, root), as_of, start, end)
 
 
 def gmv_as_of_retractions(spark: SparkSession, root: str, as_of: dt.date = AS_OF,
                           start: dt.date = PERIOD_START, end: dt.date = PERIOD_END) -> DataFrame:
+    """A period's daily GMV as known on ``as_of``; later refunds and moved order dates take purchases out."""
     return G.gmv_as_of(_history(spark, root), as_of, start, end, retractions=True)
 
 
 def gmv_restatement_diff(spark: SparkSession, root: str, start: dt.date = PERIOD_START,
                          end: dt.date = PERIOD_END, as_of_a: dt.date = AS_OF,
                          as_of_b: dt.date = RESTATED_AS_OF) -> DataFrame:
+    """How a period's daily GMV known at close (``as_of_a``) differs from what is known on ``as_of_b``."""
     return G.gmv_restatement(_history(spark, root), start, end, as_of_a, as_of_b)
 
 
@@ -241,6 +259,7 @@ def gmv_as_of_rebuilt(spark: SparkSession, root: str, dates: list[dt.date] | Non
 
 
 def gmv_from_logs(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Daily GMV per subsidiary straight from the logs' state at ``cutoff``, refunds removed."""
     logs = _logs(spark, root)
     return G.gmv_from_logs(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], cutoff)
 
@@ -249,65 +268,80 @@ def gmv_from_logs(spark: SparkSession, root: str, cutoff: dt.date | None = None)
 
 def purchase_audit_trail(spark: SparkSession, root: str, purchase_ids: list[int] | None = None,
                          as_of: dt.date | None = None) -> DataFrame:
+    """Every distinct stored state of the given purchases (default: all) up to ``as_of``, in order."""
     return Hr.purchase_history(_history(spark, root), purchase_ids, as_of)
 
 
 def purchase_changes_between_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Where a purchase's stored state changed between consecutive runs, and which fields."""
     return Hr.purchase_changes_between_snapshots(_history(spark, root))
 
 
 def snapshot_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per stored run: rows written, purchases and the GMV they carry."""
     return Hr.snapshot_run_summary(_history(spark, root))
 
 
 def run_anomalies(spark: SparkSession, root: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Each stored run against the previous one: volume drops and GMV shifts beyond ``threshold``."""
     return Hr.run_anomalies(_history(spark, root), threshold)
 
 
 def duplicate_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases stored more than once for one run date, with copies and distinct versions."""
     return Hr.duplicate_snapshot_rows(_history(spark, root))
 
 
 def snapshot_integrity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """One count per rule the stored history must keep, zeros included."""
     return Hr.snapshot_integrity_checks(_history(spark, root))
 
 
 def subsidiary_distribution(spark: SparkSession, root: str, snapshot_date: dt.date | None = None) -> DataFrame:
+    """Purchases and share per subsidiary in one stored run (default: the latest)."""
     return Hr.subsidiary_distribution(_history(spark, root), snapshot_date)
 
 
 def stale_gmv_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Stored GMV states that disagree with the logs now, with the first reason."""
     return Q.stale_gmv_purchases(_history(spark, root), _logs(spark, root))
 
 
 # --- revenue --------------------------------------------------------------------------
 
 def paid_purchases_in_year(spark: SparkSession, root: str, year: int = REVENUE_YEAR) -> DataFrame:
+    """Current purchases whose payment was released in ``year``, whatever their status."""
     return R.paid_purchases_in_year(conform_purchase_log(spark, root), year)
 
 
 def revenue_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Paid current purchases matched to their current item on item id and lake partition."""
     return R.revenue_lines(conform_purchase_log(spark, root), conform_product_item_log(spark, root))
 
 
 def revenue_by_producer(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue and revenue lines of every producer, over all years."""
     return R.revenue_by_producer(revenue_lines(spark, root))
 
 
 def revenue_by_producer_product(spark: SparkSession, root: str) -> DataFrame:
+    """Total revenue and revenue lines per producer and product, over all years."""
     return R.revenue_by_producer_product(revenue_lines(spark, root))
 
 
 def producer_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per producer and release year, ranked within the year."""
     return R.producer_revenue_by_year(revenue_lines(spark, root))
 
 
 def top_producers_by_year(spark: SparkSession, root: str, year: int = REVENUE_YEAR,
                           k: int = TOP_PRODUCERS) -> DataFrame:
+    """The ``k`` producers with the most revenue from purchases released in ``year``."""
     return R.top_producers(conform_purchase_log(spark, root), conform_product_item_log(spark, root), year, k)
 
 
 def top_products_per_producer(spark: SparkSession, root: str, n: int = TOP_PRODUCTS) -> DataFrame:
+    """Each producer's ``n`` products with the most revenue, over all years."""
     return R.top_products_per_producer(conform_purchase_log(spark, root),
                                        conform_product_item_log(spark, root), n)
 
@@ -315,34 +349,42 @@ def top_products_per_producer(spark: SparkSession, root: str, n: int = TOP_PRODU
 # --- data quality ----------------------------------------------------------------------
 
 def quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per log: rows received, kept and rejected by validation, and the share invalid."""
     return Q.quality_counts(_logs(spark, root))
 
 
 def daily_arrival_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Rows received and rejected per log and arrival day."""
     return Q.daily_arrival_volume(_logs(spark, root))
 
 
 def reject_rise_anomalies(spark: SparkSession, root: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+    """Arrival days whose reject share jumps, or whose volume drops, against the previous day."""
     return Q.reject_rise_anomalies(_logs(spark, root), threshold)
 
 
 def required_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULL count of every column declared NOT NULL, per source table."""
     return Q.required_null_counts(_sources(spark, root))
 
 
 def dedup_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per log: valid rows, current keys, and the valid rows deduplication replaces."""
     return Q.dedup_counts(_logs(spark, root))
 
 
 def exact_duplicate_events(spark: SparkSession, root: str) -> DataFrame:
+    """Per source table: rows, distinct rows and exact resends."""
     return Q.exact_duplicate_events(_sources(spark, root))
 
 
 def conflicting_events(spark: SparkSession, root: str) -> DataFrame:
+    """Keys with two or more different valid events at the same arrival instant."""
     return Q.conflicting_events(_logs(spark, root))
 
 
 def superseded_events(spark: SparkSession, root: str) -> DataFrame:
+    """Valid events that lost to a newer version of their key, or extra copies of the winner."""
     return Q.superseded_events(_logs(spark, root))
 
 
@@ -354,22 +396,27 @@ def rejected_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:
+    """Foreign-key values with no parent row, and how many rows refer to each."""
     return Q.orphan_events(_sources(spark, root))
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Broken declared constraints: repeated keys, orphan references, NULL required columns."""
     return Q.constraint_violations(_sources(spark, root))
 
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    """How many days after the order each purchase's item and subsidiary first arrived."""
     return Q.late_arrival_profile(_logs(spark, root))
 
 
 def business_indicators(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
+    """One-row summary of the state: purchases, approved, eligible, excluded and GMV."""
     return Q.business_indicators(_logs(spark, root), cutoff)
 
 
 def gmv_exclusion_reasons(spark: SparkSession, root: str, cutoff: dt.date | None = None) -> DataFrame:
+    """Every purchase of the state left out of GMV, with the first rule it fails."""
     return Q.gmv_exclusion_reasons(_logs(spark, root), cutoff)
 
 
@@ -393,12 +440,15 @@ def quality_counts_stream(spark: SparkSession, root: str) -> DataFrame:
 # --- further reports ------------------------------------------------------------------
 
 def gmv_current_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Current GMV per order month and subsidiary from each purchase's newest stored row."""
     return G.gmv_current_monthly(_history(spark, root))
 
 
 def missing_snapshot_runs(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
+    """Scheduled run dates (default: weekly Sundays) with no row in the history."""
     return Hr.missing_snapshot_runs(_history(spark, root), calendar or weekly_runs())
 
 
 def validation_counts_by_run(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
+    """Per scheduled run date and log: events arrived by then, and how many were rejected."""
     return Q.validation_counts_by_run(_logs(spark, root), calendar or weekly_runs())
