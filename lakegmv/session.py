@@ -60,10 +60,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of the files under ``paths`` (name, size, modification time).
+    """A short digest of the datasets at ``paths``: each one's top-level entries (name, size, time).
 
     Output derived from a set of inputs can be stored under this digest, so a
     rerun over unchanged inputs finds it and changed inputs get a new place.
+    Only the top level of each dataset is listed (for a file, the file itself),
+    so the cost is a handful of calls however many files a log holds.
     """
     import hashlib
 
@@ -76,12 +78,9 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
         digest.update(path.encode())
         if not fs.exists(hadoop_path):
             continue
-        files = fs.listFiles(hadoop_path, True)
-        entries = []
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
-        for entry in sorted(entries):
+        entries = sorted(f"{st.getPath().getName()}|{st.getLen()}|{st.getModificationTime()}"
+                         for st in fs.listStatus(hadoop_path))
+        for entry in entries:
             digest.update(entry.encode())
     return digest.hexdigest()[:16]
 

@@ -57,8 +57,10 @@ def test_log_rows_reconcile(spark):
     tables = lg.by_table()
     counts = {r.source_table: r for r in Q.quality_counts(tables).collect()}
     dedup = {r.source_table: r for r in Q.dedup_counts(tables).collect()}
-    superseded = {r.source_table: r["count"] for r in Q.superseded_events(tables).groupBy("source_table").count().collect()}
-    rejected = {r.source_table: r["count"] for r in Q.rejected_events(tables).groupBy("source_table").count().collect()}
+    superseded = {r.source_table: r["count"]
+                  for r in Q.superseded_events(tables).groupBy("source_table").count().collect()}
+    rejected = {r.source_table: r["count"]
+                for r in Q.rejected_events(tables).groupBy("source_table").count().collect()}
     for table in S.CDC_LOGS:
         assert counts[table].received == counts[table].rejected + dedup[table].superseded + dedup[table].current_keys
         assert superseded.get(table, 0) == dedup[table].superseded
@@ -91,3 +93,15 @@ def test_retractions_on_full_state_history_equal_the_last_run(spark):
     last = Sn.build_snapshot(lg.purchases, lg.items, lg.extra, days[-1])
     assert_same_rows(spark_rows(G.gmv_current(stored, retractions=True)), spark_rows(G.gmv_current(last)),
                      ordered=True)
+
+
+def test_a_group_of_copies_holding_most_of_a_log_keeps_all_but_one(spark):
+    lg = logs(spark)
+    hot = lg.extra.where(F.col("purchase_id").isNotNull()).limit(1)
+    copies = hot.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), 3000))).drop("_copy").repartition(7)
+    noisy = lg.extra.unionByName(copies)
+    tables = {S.PURCHASE: lg.purchases, S.PRODUCT_ITEM: lg.items, S.EXTRA_INFO: noisy}
+    dedup = {r.source_table: r for r in Q.dedup_counts(tables).collect()}[S.EXTRA_INFO]
+    superseded = Q.superseded_events(tables).where(F.col("source_table") == S.EXTRA_INFO).count()
+    assert superseded == dedup.superseded
+    assert dedup.valid_rows - dedup.current_keys == superseded
