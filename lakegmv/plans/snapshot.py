@@ -18,7 +18,10 @@ from lakegmv.functions.dates import distinct_sorted, snapshot_date_for, to_date
 from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid
 from lakegmv.operators.versions import explode_onto_dates, valid_on, version_intervals
+from lakegmv.plans.gmv import latest_snapshot
+from lakegmv.plans.quality import quality_counts
 from lakegmv.plans.state import purchase_state
+from lakegmv.session import ensure_checkpoint_dir, path_exists
 from lakegmv.sources import history as H
 
 
@@ -143,8 +146,6 @@ def run_daily_snapshot(spark: SparkSession, purchases: DataFrame, items: DataFra
     events of each log it saw and rejected (a count pass that reads only the
     columns validation needs). Returns True when this call wrote the run.
     """
-    from lakegmv.plans.quality import quality_counts
-
     day = to_date(snapshot_date)
     pending = day not in H.committed_runs(spark, path)
     if pending and quality_path is not None:
@@ -180,8 +181,6 @@ def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFra
     ``dates_per_job``, each committing on its own, which bounds the work lost
     to a failure. Returns the dates written by this call.
     """
-    from lakegmv.session import ensure_checkpoint_dir
-
     days = [d for d in distinct_sorted(dates) if d not in H.committed_runs(spark, path)]
     written: list[dt.date] = []
     if days:
@@ -204,8 +203,6 @@ def changed_snapshot_rows(purchases: DataFrame, items: DataFrame, extra: DataFra
     are order date, release date, status, value and subsidiary, NULL equal to
     NULL. The comparison reads each purchase's newest row stored before the run.
     """
-    from lakegmv.plans.gmv import latest_snapshot
-
     day = to_date(snapshot_date)
     rows = build_snapshot(purchases, items, extra, day)
     before = history.select(*S.SNAPSHOT_COLUMNS).where(F.col("snapshot_date") < F.lit(day))
@@ -223,8 +220,6 @@ def run_change_only_snapshot(spark: SparkSession, purchases: DataFrame, items: D
                              snapshot_date: str | dt.date, path: str) -> None:
     """Append only the purchases whose state changed since their last stored row; rerun-safe."""
     day = to_date(snapshot_date)
-    from lakegmv.session import path_exists
-
     history = H.read_snapshots(spark, path) if path_exists(spark, path) else None
     if history is None:
         rows = build_snapshot(purchases, items, extra, day)
