@@ -35,7 +35,12 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 
 
 def quality_counts(logs: Tables) -> DataFrame:
-    """Per log: rows received, kept and rejected by validation, and the percentage invalid."""
+    """Per log: rows received, kept and rejected by validation, and the percentage invalid.
+
+    The daily run records these counts beside its snapshot date
+    (``run_daily_snapshot(quality_path=...)``, read back with
+    ``recorded_quality``), so each run's intake can be compared with the last.
+    """
     frames = []
     for table in S.CDC_LOGS:
         counts = logs[table].agg(F.count(F.lit(1)).alias("received"),
