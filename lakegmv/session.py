@@ -10,22 +10,31 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_RESOLVED_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to storage every executor reaches. Only a
-    local session with nothing configured gets a private temporary folder, which
-    is then recorded in the session so later calls agree.
+    On a cluster this must be set to storage every executor reaches. The
+    setting is static, so when a session lacks it the folder is resolved once
+    per application and remembered: a checkpoint folder already given to the
+    SparkContext, or, for a local session only, a private temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
-    root = tempfile.mkdtemp(prefix="lakegmv-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    return root
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app not in _RESOLVED_ROOTS:
+        given = sc.getCheckpointDir()
+        if given:
+            _RESOLVED_ROOTS[app] = given.rstrip("/")
+        elif sc.master.startswith("local"):
+            _RESOLVED_ROOTS[app] = tempfile.mkdtemp(prefix="lakegmv-")
+        else:
+            raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage")
+    return _RESOLVED_ROOTS[app]
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

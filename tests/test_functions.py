@@ -48,3 +48,13 @@ def test_recommended_settings_size_shuffles_from_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 200
     big = recommended_conf(100 * 1024 ** 4)
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 ** 4 // (256 << 20)
+
+
+def test_checkpoint_folder_is_stable_for_the_session(spark):
+    from lakegmv.session import CHECKPOINT_CONF, checkpoint_root, ensure_checkpoint_dir
+
+    root = checkpoint_root(spark)
+    ensure_checkpoint_dir(spark)
+    assert checkpoint_root(spark) == root
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    assert configured is None or root == configured.rstrip("/")
