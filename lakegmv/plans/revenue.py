@@ -52,11 +52,19 @@ def current_items(items: DataFrame, cutoff: str | dt.date | None = None) -> Data
 
 
 def join_revenue_items(purchases: DataFrame, items: DataFrame) -> DataFrame:
-    """Inner join on item id and lake partition; a NULL partition on either side matches nothing."""
+    """Inner join on item id and lake partition; a NULL partition on either side matches nothing.
+
+    The item id is the join key and the partition equality a condition on
+    the matched pair, so the current items keep the item-id partitioning their
+    deduplication produced and only the purchases move.
+    """
     p = purchases.select("purchase_id", "producer_id", "prod_item_id", "prod_item_partition",
                          "release_date", "purchase_status")
-    i = items.select("prod_item_id", "prod_item_partition", "product_id", "purchase_value")
-    return p.join(i, ["prod_item_id", "prod_item_partition"], "inner")
+    i = items.select(F.col("prod_item_id").alias("_item_id"), F.col("prod_item_partition").alias("_item_partition"),
+                     "product_id", "purchase_value")
+    same_partition = F.coalesce(F.col("prod_item_partition") == F.col("_item_partition"), F.lit(False))
+    matched = p.join(i, (F.col("prod_item_id") == F.col("_item_id")) & same_partition, "inner")
+    return matched.drop("_item_id", "_item_partition")
 
 
 def revenue_lines(purchases: DataFrame, items: DataFrame) -> DataFrame:
