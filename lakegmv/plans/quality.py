@@ -205,22 +205,23 @@ def write_quarantine(logs: Tables, root: str) -> list[str]:
     return written
 
 
-def orphan_references(tables: Tables) -> DataFrame:
-    """Per foreign key: referring (table, value, rows) whose value no row of the parent has."""
-    frames = []
-    for _name, child, col, parent, parent_col in S.FOREIGN_KEYS:
-        refs = (tables[child].where(F.col(col).isNotNull())
-                .groupBy(F.col(col).alias("event_key")).agg(F.count(F.lit(1)).alias("row_count")))
-        parents = tables[parent].select(F.col(parent_col).alias("event_key")).where(F.col("event_key").isNotNull())
-        frames.append(refs.join(parents, "event_key", "left_anti")
-                      .select(F.lit(child).alias("source_table"), "event_key", "row_count",
-                              F.lit(_name).alias("check_name")))
-    return _stack(frames)
+def _orphans(tables: Tables, child: str, col: str, parent: str, parent_col: str) -> DataFrame:
+    """Referring values of one foreign key that no row of the parent has, with their row counts.
+
+    The referring side is counted per value first (map-side combined), so a
+    value repeated across a large share of rows reaches the anti-join once.
+    """
+    refs = (tables[child].where(F.col(col).isNotNull())
+            .groupBy(F.col(col).alias("event_key")).agg(F.count(F.lit(1)).alias("row_count")))
+    parents = tables[parent].select(F.col(parent_col).alias("event_key")).where(F.col("event_key").isNotNull())
+    return refs.join(parents, "event_key", "left_anti")
 
 
 def orphan_events(tables: Tables) -> DataFrame:
     """Foreign-key values that point at nothing, with the number of referring rows."""
-    return orphan_references(tables).drop("check_name")
+    return _stack([_orphans(tables, child, col, parent, parent_col)
+                   .select(F.lit(child).alias("source_table"), "event_key", "row_count")
+                   for _name, child, col, parent, parent_col in S.FOREIGN_KEYS])
 
 
 def constraint_violations(tables: Tables) -> DataFrame:
@@ -232,9 +233,8 @@ def constraint_violations(tables: Tables) -> DataFrame:
         checks.append(repeated.agg(F.count(F.lit(1)).alias("offending_keys"),
                                    F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("offending_rows"))
                       .select(F.lit(f"pk_{table}").alias("check_name"), "offending_keys", "offending_rows"))
-    orphans = orphan_references(tables)
-    for name, *_ in S.FOREIGN_KEYS:
-        checks.append(orphans.where(F.col("check_name") == name)
+    for name, child, col, parent, parent_col in S.FOREIGN_KEYS:
+        checks.append(_orphans(tables, child, col, parent, parent_col)
                       .agg(F.count(F.lit(1)).alias("offending_keys"),
                            F.coalesce(F.sum("row_count"), F.lit(0)).cast("bigint").alias("offending_rows"))
                       .select(F.lit(name).alias("check_name"), "offending_keys", "offending_rows"))
