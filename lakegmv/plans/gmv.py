@@ -87,12 +87,18 @@ def gmv_as_of(history: DataFrame, as_of: str | dt.date, start: str | dt.date, en
     takes the newest row first and then filters by eligibility and period, so
     refunds and moved order dates leave the period.
     """
+    return order_report(_gmv_as_of_groups(history, as_of, start, end, retractions))
+
+
+def _gmv_as_of_groups(history: DataFrame, as_of: str | dt.date, start: str | dt.date, end: str | dt.date,
+                      retractions: bool = False) -> DataFrame:
+    """The as-of report's rows, unordered (for callers that join or aggregate them further)."""
     known = known_as_of(history.select(*S.SNAPSHOT_COLUMNS), as_of)
     if retractions:
         newest = in_period(latest_snapshot(known).where(gmv_eligible()), start, end)
     else:
         newest = latest_snapshot(in_period(known, start, end))
-    return order_report(daily_gmv(newest, with_last_processed=False))
+    return daily_gmv(newest, with_last_processed=False)
 
 
 def gmv_restatement(history: DataFrame, start: str | dt.date, end: str | dt.date,
@@ -102,10 +108,10 @@ def gmv_restatement(history: DataFrame, start: str | dt.date, end: str | dt.date
     One row per (day, subsidiary) present in either; ``gmv_change`` treats a
     missing side as 0. Both reports read the period's partitions only.
     """
-    a = gmv_as_of(history, as_of_a, start, end).select(
+    a = _gmv_as_of_groups(history, as_of_a, start, end).select(
         F.col("transaction_date").alias("_a_date"), F.col("subsidiary").alias("_a_sub"),
         F.col("gmv").alias("gmv_a"), F.col("purchase_count").alias("count_a"))
-    b = gmv_as_of(history, as_of_b, start, end).select(
+    b = _gmv_as_of_groups(history, as_of_b, start, end).select(
         F.col("transaction_date").alias("_b_date"), F.col("subsidiary").alias("_b_sub"),
         F.col("gmv").alias("gmv_b"), F.col("purchase_count").alias("count_b"))
     keys = (F.col("_a_date") == F.col("_b_date")) & F.col("_a_sub").eqNullSafe(F.col("_b_sub"))

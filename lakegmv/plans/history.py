@@ -70,13 +70,17 @@ def purchase_changes_between_snapshots(history: DataFrame) -> DataFrame:
 
 
 def snapshot_run_summary(history: DataFrame) -> DataFrame:
-    """Per stored run: rows written (rerun copies included), purchases and their GMV."""
+    """Per stored run: rows written (rerun copies included), purchases and their GMV, by date."""
+    return _run_totals(history).orderBy("snapshot_date")
+
+
+def _run_totals(history: DataFrame) -> DataFrame:
+    """One unordered row per stored run with its row count, purchases and GMV."""
     rows = history.select(*S.SNAPSHOT_COLUMNS)
     counts = rows.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("row_count"),
                                                F.count_distinct("purchase_id").alias("purchases"))
     gmv = one_row_per_run(rows).groupBy("snapshot_date").agg(sum_money("purchase_value").alias("gmv"))
-    return counts.join(gmv, "snapshot_date").select("snapshot_date", "row_count", "purchases", "gmv") \
-        .orderBy("snapshot_date")
+    return counts.join(gmv, "snapshot_date").select("snapshot_date", "row_count", "purchases", "gmv")
 
 
 def run_anomalies(history: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -85,7 +89,7 @@ def run_anomalies(history: DataFrame, threshold: float = 0.3) -> DataFrame:
     The window here runs over one row per stored run, a calendar's worth of
     rows, so a single ordered partition is fine.
     """
-    runs = snapshot_run_summary(history).select("snapshot_date", "purchases", "gmv")
+    runs = _run_totals(history).select("snapshot_date", "purchases", "gmv")
     w = Window.orderBy("snapshot_date")
     paired = runs.select(
         "snapshot_date", "purchases", "gmv",
