@@ -29,11 +29,19 @@ def snapshot_rows_known_as_of(history: DataFrame, as_of: str | dt.date) -> DataF
     return latest_snapshot(known_as_of(history.select(*S.SNAPSHOT_COLUMNS), as_of))
 
 
-def purchase_history(history: DataFrame, purchase_ids: Sequence[int] | None = None,
-                         as_of: str | dt.date | None = None) -> DataFrame:
-    """Every distinct recorded state of the purchases up to ``as_of``, in order."""
+def purchase_history(history: DataFrame, purchase_ids: Sequence[int] | DataFrame | None = None,
+                     as_of: str | dt.date | None = None) -> DataFrame:
+    """Every distinct recorded state of the purchases up to ``as_of``, in order.
+
+    ``purchase_ids`` may be a short list (pushed to the scan as an IN filter)
+    or a DataFrame whose first column holds the ids (a semi-join, for audits
+    over many purchases).
+    """
     rows = known_as_of(history.select(*S.SNAPSHOT_COLUMNS), as_of)
-    if purchase_ids is not None:
+    if isinstance(purchase_ids, DataFrame):
+        ids = purchase_ids.select(F.col(purchase_ids.columns[0]).cast("bigint").alias("purchase_id"))
+        rows = rows.join(ids.distinct(), "purchase_id", "left_semi")
+    elif purchase_ids is not None:
         rows = rows.where(F.col("purchase_id").isin(*[int(i) for i in purchase_ids]))
     rest = [c for c in S.SNAPSHOT_COLUMNS if c not in ("purchase_id", "snapshot_date")]
     return rows.distinct().orderBy("purchase_id", "snapshot_date",

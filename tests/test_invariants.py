@@ -105,3 +105,13 @@ def test_a_group_of_copies_holding_most_of_a_log_keeps_all_but_one(spark):
     superseded = Q.superseded_events(tables).where(F.col("source_table") == S.EXTRA_INFO).count()
     assert superseded == dedup.superseded
     assert dedup.valid_rows - dedup.current_keys == superseded
+
+
+def test_audit_trail_by_list_or_frame_of_ids(spark):
+    hist = H.read_snapshots(spark, cdc.table_path(f"{data_root()}/sf0.001", S.SNAPSHOT))
+    ids = [r.purchase_id for r in hist.select("purchase_id").distinct().orderBy("purchase_id").limit(5).collect()]
+    by_list = Hr.purchase_history(hist, ids, D(2022, 1, 1))
+    by_frame = Hr.purchase_history(hist, spark.createDataFrame([(i,) for i in ids], "id bigint"), D(2022, 1, 1))
+    assert by_list.count() > 0
+    assert_same_rows(spark_rows(by_frame), spark_rows(by_list), ordered=True)
+    assert by_list.where(F.col("snapshot_date") > D(2022, 1, 1)).count() == 0
