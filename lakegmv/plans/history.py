@@ -40,7 +40,7 @@ def purchase_history(history: DataFrame, purchase_ids: Sequence[int] | DataFrame
     rows = known_as_of(history.select(*S.SNAPSHOT_COLUMNS), as_of)
     if isinstance(purchase_ids, DataFrame):
         ids = purchase_ids.select(F.col(purchase_ids.columns[0]).cast("bigint").alias("purchase_id"))
-        rows = rows.join(ids.distinct(), "purchase_id", "left_semi")
+        rows = rows.join(ids.distinct(), "purchase_id", "left_semi").select(*S.SNAPSHOT_COLUMNS)
     elif purchase_ids is not None:
         rows = rows.where(F.col("purchase_id").isin(*[int(i) for i in purchase_ids]))
     rest = [c for c in S.SNAPSHOT_COLUMNS if c not in ("purchase_id", "snapshot_date")]
