@@ -8,4 +8,4 @@ as known on any past date. Revenue rankings and data-quality reports read the
 same logs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

@@ -57,13 +57,34 @@ def valid_on(day: Column, valid_from: Column | None = None, valid_to: Column | N
     return (day >= start) & (end.isNull() | (day < end))
 
 
+def _regular_step(days: list) -> int | None:
+    """The common gap in days between consecutive dates, or None when the gaps differ."""
+    gaps = {(b - a).days for a, b in zip(days, days[1:])}
+    return gaps.pop() if len(gaps) == 1 else None
+
+
 def explode_onto_dates(intervals: DataFrame, dates: Sequence, date_col: str = "snapshot_date") -> DataFrame:
     """One row per interval and listed date inside it.
 
-    The date list is a driver-side parameter (a run calendar, a few hundred
-    dates at most), so it travels as a literal array inside the plan: no join,
-    no shuffle, and each row keeps its partitioning.
+    The date list is a driver-side parameter (a run calendar), so it travels
+    inside the plan: no join and no shuffle, and each row keeps its
+    partitioning. For a regular calendar (one run every ``step`` days, the
+    usual case) the first and last run date inside each interval are computed
+    arithmetically and generated with ``sequence``, so the work per row is the
+    rows it produces. An irregular calendar is filtered element by element.
     """
-    listed = F.array(*[F.lit(d) for d in dates])
-    inside = F.filter(listed, lambda d: valid_on(d))
-    return intervals.withColumn(date_col, F.explode(inside))
+    days = sorted(set(dates))
+    step = _regular_step(days) if len(days) > 1 else None
+    if step is None:
+        listed = F.array(*[F.lit(d) for d in days])
+        inside = F.filter(listed, lambda d: valid_on(d))
+        return intervals.withColumn(date_col, F.explode(inside))
+    first, last = F.lit(days[0]), F.lit(days[-1])
+    start = F.greatest(F.col(VALID_FROM), first)
+    # Exclusive upper bound: the next version's first day, or just past the last run.
+    stop = F.least(F.coalesce(F.col(VALID_TO), F.date_add(last, 1)), F.date_add(last, 1))
+    lo = F.ceil(F.datediff(start, first) / step).cast("int")
+    hi = (F.ceil(F.datediff(stop, first) / step) - 1).cast("int")
+    runs = F.when(lo <= hi, F.sequence(F.date_add(first, lo * step), F.date_add(first, hi * step),
+                                       F.expr(f"INTERVAL {step} DAYS")))
+    return intervals.withColumn(date_col, F.explode(runs))

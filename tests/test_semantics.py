@@ -332,3 +332,22 @@ def test_daily_run_records_its_validation_counts(spark, scratch):
     assert not Sn.run_daily_snapshot(spark, p, i, x, D(2023, 1, 31), scratch, quality_path=quality)
     got = sorted((r.source_table, r.received, r.rejected) for r in Sn.recorded_quality(spark, quality).collect())
     assert got == [("product_item", 1, 1), ("purchase", 2, 1), ("purchase_extra_info", 1, 0)]
+
+
+def test_regular_and_irregular_calendars_expand_the_same(spark):
+    from lakegmv.operators.versions import explode_onto_dates
+
+    spans = spark.createDataFrame(
+        [(1, D(2021, 1, 1), D(2021, 1, 20)), (2, D(2021, 1, 3), None), (3, D(2020, 1, 1), D(2021, 1, 3)),
+         (4, D(2021, 1, 4), D(2021, 1, 10)), (5, D(2021, 1, 31), None), (6, D(2021, 1, 10), D(2021, 1, 11))],
+        "k int, valid_from date, valid_to date")
+    weekly_runs = [D(2021, 1, 3) + dt.timedelta(days=7 * i) for i in range(4)]
+    got = sorted((r.k, r.snapshot_date) for r in explode_onto_dates(spans, weekly_runs).collect())
+    brute = sorted((k, d) for k, lo, hi in [tuple(r) for r in spans.collect()] for d in weekly_runs
+                   if d >= lo and (hi is None or d < hi))
+    assert got == brute
+    irregular = weekly_runs + [D(2021, 1, 5)]
+    got = sorted((r.k, r.snapshot_date) for r in explode_onto_dates(spans, irregular).collect())
+    brute = sorted((k, d) for k, lo, hi in [tuple(r) for r in spans.collect()] for d in irregular
+                   if d >= lo and (hi is None or d < hi))
+    assert got == brute
