@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, on the sf0.01 tables."""
+"""Every report against its reference SQL, on the sf0.01 tables and on the odd-rows tables."""
 
 from __future__ import annotations
 
@@ -16,9 +16,10 @@ ORDERED = {"gmv_current_daily", "gmv_current_retractions", "gmv_as_of_period", "
 SLOW = {"gmv_snapshot_backfill"}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(set(reference_sql()) - SLOW))
-def test_report_matches_reference_sql(spark, name):
-    root = f"{data_root()}/sf0.01"
+def test_report_matches_reference_sql(spark, name, folder):
+    root = f"{data_root()}/{folder}"
     df = getattr(jobs, name)(spark, root)
     cols, want = duckdb_rows(root, reference_sql()[name])
     assert df.columns == cols
