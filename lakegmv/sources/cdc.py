@@ -20,7 +20,9 @@ def read_cdc_log(spark: SparkSession, path: str, table: str) -> DataFrame:
     happens downstream so it can be counted. Column pruning and filters placed
     after this call still reach the Parquet scan.
     """
-    return spark.read.schema(S.SCHEMAS[table]).parquet(path)
+    # Partition folders other than declared columns (say, a load-batch folder)
+    # would add discovered columns; a log always carries exactly its declared ones.
+    return spark.read.schema(S.SCHEMAS[table]).parquet(path).select(*S.columns(table))
 
 
 def conform_source(df: DataFrame, table: str) -> DataFrame:

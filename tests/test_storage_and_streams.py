@@ -143,3 +143,50 @@ def test_quarantine_is_written_once_per_log(spark, scratch):
     assert stored == Q.rejected_events(lg).count()
     first = spark.read.parquet(f"{scratch}/{S.PURCHASE}")
     assert first.columns == S.columns(S.PURCHASE) + ["reject_reason"]
+
+
+def _write_stage(spark, live: str, stage: int, purchases=(), items=(), extra=()):
+    """Land one more file per log, as a new arrival of CDC events."""
+    for table, rows in ((S.PURCHASE, purchases), (S.PRODUCT_ITEM, items), (S.EXTRA_INFO, extra)):
+        spark.createDataFrame(list(rows), S.SCHEMAS[table]).coalesce(1).write.parquet(
+            f"{live}/{table}.parquet/stage={stage}")
+
+
+def test_maintained_gmv_retracts_and_corrects_at_every_stage(spark, scratch):
+    ts = dt.datetime
+    live, out = f"{scratch}/live", f"{scratch}/gmv"
+
+    def purchase(pid, at, status, release=D(2021, 1, 5), order=D(2021, 1, 2)):
+        return (pid, 1, pid + 100, order, release, 7, 202101, 1, 10.0, status, at, at.date())
+
+    def item(pid, at, value):
+        return (pid + 100, 1, 50, 1, value, at, at.date())
+
+    def sub(pid, at, name):
+        return (pid, 202101, name, at, at.date())
+
+    stages = [
+        dict(purchases=[purchase(1, ts(2021, 1, 5, 9), "APROVADA"), purchase(2, ts(2021, 1, 5, 9), "APROVADA")],
+             items=[item(1, ts(2021, 1, 5, 9), 100.0)],
+             extra=[sub(1, ts(2021, 1, 5, 9), "nacional"), sub(2, ts(2021, 1, 5, 9), "nacional")]),
+        dict(items=[item(2, ts(2021, 1, 7, 9), 40.004)]),
+        dict(purchases=[purchase(1, ts(2021, 1, 20, 9), "REEMBOLSADA")], items=[item(2, ts(2021, 1, 21, 9), 41.0)]),
+        dict(purchases=[purchase(1, ts(2021, 1, 6, 9), "APROVADA")],
+             extra=[sub(2, ts(2021, 2, 1, 9), "internacional")]),
+    ]
+    for n, stage in enumerate(stages):
+        _write_stage(spark, live, n, **stage)
+        got = stream.run_gmv_stream(spark, live, out)
+        seen = cdc.Logs.read(spark, live)
+        expected = G.gmv_from_logs(seen.purchases, seen.items, seen.extra)
+        assert_same_rows(spark_rows(got), spark_rows(expected), ordered=True)
+    final = [tuple(r) for r in got.collect()]
+    assert final == [(D(2021, 1, 2), "internacional", 41.0, 1)]
+
+
+def test_log_in_partition_folders_reads_its_declared_columns(spark, scratch):
+    rows = cdc.read_cdc_events(spark, small_root(), S.EXTRA_INFO)
+    rows.withColumn("load", F.lit(1)).write.partitionBy("load").parquet(f"{scratch}/{S.EXTRA_INFO}.parquet")
+    back = cdc.read_cdc_events(spark, scratch, S.EXTRA_INFO)
+    assert back.columns == S.columns(S.EXTRA_INFO)
+    assert back.count() == rows.count()
