@@ -2,21 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def as_col(c: str | Column) -> Column:
+    """A column given by name or already as a column."""
     return F.col(c) if isinstance(c, str) else c
-
-
-def row_struct(names: Iterable[str]) -> Column:
-    """A struct of the named columns; two structs compare field by field, NULL lowest."""
-    return F.struct(*[F.col(n) for n in names])
-
-
-def null_safe_differs(left: Column, right: Column) -> Column:
-    """True when the two values differ, treating two NULLs as equal."""
-    return ~left.eqNullSafe(right)
