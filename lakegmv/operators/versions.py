@@ -4,7 +4,7 @@ For a cutoff date D the current version of a key is its newest event among
 those that arrived on or before D. As D moves forward the winner changes only
 on days an event arrives, so each key needs one row per arrival day: the
 running newest event up to that day, valid from that day until the next
-arrival day. A date list then joins against these intervals instead of
+arrival day. A date list is then expanded onto these intervals instead of
 re-reading and re-deduplicating the logs once per date.
 
 Events are first reduced to one per (key, arrival day), a map-side combined
