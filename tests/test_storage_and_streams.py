@@ -190,3 +190,29 @@ def test_log_in_partition_folders_reads_its_declared_columns(spark, scratch):
     back = cdc.read_cdc_events(spark, scratch, S.EXTRA_INFO)
     assert back.columns == S.columns(S.EXTRA_INFO)
     assert back.count() == rows.count()
+
+
+def test_state_stream_upserts_and_ignores_older_late_events(spark, scratch):
+    ts = dt.datetime
+    live, out = f"{scratch}/live", f"{scratch}/state"
+
+    def purchase(pid, at, status):
+        item = None if pid is None else pid + 100
+        return (pid, 1, item, D(2021, 1, 2), D(2021, 1, 5), 7, 202101, 1, 10.0, status, at, at.date())
+
+    stages = [
+        dict(purchases=[purchase(1, ts(2021, 1, 5, 9), "APROVADA"), purchase(None, ts(2021, 1, 5, 9), "INICIADA")],
+             extra=[(1, 202101, "nacional", ts(2021, 1, 5, 9), D(2021, 1, 5))]),
+        dict(purchases=[purchase(1, ts(2021, 1, 20, 9), "REEMBOLSADA")],
+             items=[(101, 1, 50, 2, 99.5, ts(2021, 1, 21, 9), D(2021, 1, 21))]),
+        dict(purchases=[purchase(1, ts(2021, 1, 6, 9), "CANCELADA")],
+             items=[(101, 1, 50, 2, 0.0, ts(2021, 1, 30, 9), D(2021, 1, 30))]),
+    ]
+    statuses = []
+    for n, stage in enumerate(stages):
+        _write_stage(spark, live, n, **stage)
+        got = stream.run_purchase_state_stream(spark, live, out)
+        seen = cdc.Logs.read(spark, live)
+        assert_same_rows(spark_rows(got), spark_rows(St.purchase_state(seen.purchases, seen.items, seen.extra)))
+        statuses.append([(r.purchase_id, r.purchase_status, r.purchase_value) for r in got.collect()])
+    assert statuses == [[(1, "APROVADA", None)], [(1, "REEMBOLSADA", 99.5)], [(1, "REEMBOLSADA", 99.5)]]
