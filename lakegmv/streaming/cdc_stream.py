@@ -16,6 +16,9 @@ State is kept in Parquet tables under an output folder, written only by a
 * ``gmv_deltas``: per micro-batch and (order date, subsidiary), what the batch
   added to and retracted from GMV: the eligible state of every affected
   purchase after the batch minus its eligible state before it.
+* ``purchase_state``: the current-state table keyed by ``purchase_id``; each
+  run appends the purchases whose assembled state changed, and a purchase's
+  current row is the one from its latest run.
 * ``quality``: per micro-batch and log, rows received and rejected;
   ``quarantine/<log>``: the rejected rows, whole, with their reason.
 
@@ -51,6 +54,8 @@ VERSIONS = "versions"
 GMV_DELTAS = "gmv_deltas"
 QUALITY = "quality"
 QUARANTINE = "quarantine"
+STATE_TABLE = "purchase_state"
+RUN = "_run_id"
 
 
 def wide_columns() -> list[str]:
@@ -250,14 +255,46 @@ def run_latest_versions_stream(spark: SparkSession, path: str, table: str, out:
 
 def run_purchase_state_stream(spark: SparkSession, root: str, out: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert every CDC event under ``root`` into the current-version tables in ``out``; return the state.
+    """Apply every CDC event under ``root`` and upsert the purchase state table in ``out``; return it.
 
-    One stateful stream per log keeps its newest versions; the purchase state
-    is their join, read from the version tables.
+    One stateful stream per log keeps its newest versions; once they have
+    caught up, purchases whose assembled state changed are upserted into the
+    current-state table keyed by ``purchase_id``.
     """
     for table in S.CDC_LOGS:
         run_latest_versions_stream(spark, cdc.table_path(root, table), table, out, max_files_per_trigger)
-    return state_from_versions(spark, out)
+    upsert_state_table(spark, out)
+    return current_state_table(spark, out)
+
+
+def current_state_table(spark: SparkSession, out: str) -> DataFrame:
+    """The current-state table: for each ``purchase_id``, its row from the latest upsert."""
+    rows = _read_tagged(spark, f"{out}/{STATE_TABLE}")
+    if rows is None:
+        return state_from_versions(spark, out).limit(0)
+    cols = list(S.STATE_COLUMNS)
+    return latest_per_key(rows.select(*cols, RUN), "purchase_id", [RUN], cols).select(*cols)
+
+
+def upsert_state_table(spark: SparkSession, out: str) -> None:
+    """Append the purchases whose assembled state is new or differs from the table's row.
+
+    Rows are tagged with a run id that grows with time; a purchase's current
+    row is the one from its latest run, so an upsert repeated after a stop
+    only re-adds identical rows. Purchases never leave the state.
+    """
+    import time
+
+    cols = list(S.STATE_COLUMNS)
+    current = state_from_versions(spark, out)
+    if path_exists(spark, f"{out}/{STATE_TABLE}"):
+        stored = current_state_table(spark, out).select("purchase_id", F.struct(*cols).alias("_stored"))
+        changed = (current.join(stored, "purchase_id", "left")
+                   .where(~F.struct(*cols).eqNullSafe(F.col("_stored"))).select(*cols))
+    else:
+        changed = current
+    run_id = time.time_ns() // 1000
+    changed.withColumn(RUN, F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{out}/{STATE_TABLE}")
 
 
 def run_gmv_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
