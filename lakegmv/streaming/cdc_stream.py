@@ -32,6 +32,7 @@ event older than the stored version never replaces it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -283,8 +284,6 @@ def upsert_state_table(spark: SparkSession, out: str) -> None:
     row is the one from its latest run, so an upsert repeated after a stop
     only re-adds identical rows. Purchases never leave the state.
     """
-    import time
-
     cols = list(S.STATE_COLUMNS)
     current = state_from_versions(spark, out)
     if path_exists(spark, f"{out}/{STATE_TABLE}"):
