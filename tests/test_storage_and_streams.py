@@ -219,3 +219,36 @@ def test_state_stream_upserts_and_ignores_older_late_events(spark, scratch):
     stored_rows = spark.read.parquet(f"{out}/{stream.STATE_TABLE}").count()
     stream.run_purchase_state_stream(spark, live, out)
     assert spark.read.parquet(f"{out}/{stream.STATE_TABLE}").count() == stored_rows == 2
+
+
+def _wide_batch(spark):
+    """The three sf0.001 logs as one micro-batch of wide rows, as the stream hands them over."""
+    frames = []
+    for table in S.CDC_LOGS:
+        df = spark.read.schema(S.SCHEMAS[table]).parquet(cdc.table_path(small_root(), table))
+        frames.append(df.select(*S.columns(table), F.col("_metadata.file_path").alias(stream.SOURCE_FILE),
+                                F.col("_metadata.row_index").alias(stream.SOURCE_ROW))
+                      .withColumn(stream.SOURCE, F.lit(table)))
+    wide = frames[0]
+    for f in frames[1:]:
+        wide = wide.unionByName(f, allowMissingColumns=True)
+    return wide.select(stream.SOURCE, *stream.wide_columns(), stream.SOURCE_FILE, stream.SOURCE_ROW)
+
+
+def test_replayed_micro_batches_change_nothing(spark, scratch):
+    batch = _wide_batch(spark)
+    lg = logs(spark)
+    for attempt in range(2):
+        stream._upsert_versions(spark, batch, 0, scratch)
+        stream._append_gmv_deltas(spark, batch, 0, scratch)
+        stream._append_quality(batch, 0, scratch)
+    expected_gmv = spark_rows(G.gmv_from_logs(lg.purchases, lg.items, lg.extra))
+    assert_same_rows(spark_rows(stream.gmv_from_deltas(spark, scratch)), expected_gmv, ordered=True)
+    from lakegmv.plans import quality as Q
+
+    assert_same_rows(spark_rows(stream.quality_from_batches(spark, scratch)),
+                     spark_rows(Q.quality_counts(lg.by_table())))
+    quarantined = sum(stream.quarantined_rows(spark, scratch, t).count() for t in S.CDC_LOGS)
+    assert quarantined == Q.rejected_events(lg.by_table()).count()
+    assert_same_rows(spark_rows(stream.state_from_versions(spark, scratch)),
+                     spark_rows(St.purchase_state(lg.purchases, lg.items, lg.extra)))
