@@ -23,6 +23,7 @@ def test_run_calendar_and_stamp():
 
 
 def test_reject_reasons_follow_rule_order(spark):
+    # Item rows made up for the test, one per rule.
     items = spark.createDataFrame(
         [(None, None), (1, None), (2, 0.0), (3, -1.0), (4, 5.0)], "prod_item_id bigint, purchase_value double")
     got = [r[0] for r in items.select(reject_reason(S.PRODUCT_ITEM)).collect()]

@@ -20,7 +20,10 @@ TS = dt.datetime
 
 
 def purchases(spark, rows):
-    """Purchase events from partial dicts; unspecified columns are NULL or sensible defaults."""
+    """Purchase events from partial dicts; unspecified columns are NULL or sensible defaults.
+
+    All events in this module are made up for the tests.
+    """
     cols = S.columns(S.PURCHASE)
     full = []
     for r in rows:

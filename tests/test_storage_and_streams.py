@@ -153,6 +153,7 @@ def _write_stage(spark, live: str, stage: int, purchases=(), items=(), extra=())
 
 
 def test_maintained_gmv_retracts_and_corrects_at_every_stage(spark, scratch):
+    # The purchases, items and subsidiaries below are made up for the test.
     ts = dt.datetime
     live, out = f"{scratch}/live", f"{scratch}/gmv"
 
@@ -193,6 +194,7 @@ def test_log_in_partition_folders_reads_its_declared_columns(spark, scratch):
 
 
 def test_state_stream_upserts_and_ignores_older_late_events(spark, scratch):
+    # The events below are made up for the test.
     ts = dt.datetime
     live, out = f"{scratch}/live", f"{scratch}/state"
 
