@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegmv.llm import (decontamination, license_scan, license_templates, line_dedup, mixing, quality_rules,
-                         secret_scan, sharding, simhash, token_counts)
+                         repeated_passages, secret_scan, sharding, simhash, token_counts)
 
 TOKENIZER = "piece_bpe_32k.model"  # in the folder that the environment variable TOKENIZER_DIR names
 CONTEXT_TOKENS = 4096
@@ -66,6 +66,11 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     return line_dedup.drop_common_lines(documents(spark, folder)).drop("kept_text")
 
 
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 50 bytes that an earlier one has, as a digest of the text left."""
+    return repeated_passages.remove_repeated_passages(documents(spark, folder)).drop("kept")
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Training order of all documents with sources mixed by temperature, by words as tokens."""
     return mixing.mix(documents(spark, folder), F.regexp_count("text", F.lit(r"\S+")))

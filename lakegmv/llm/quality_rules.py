@@ -105,8 +105,8 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
     measured = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), _measures(F.col(text)).alias("m")).checkpoint()
     m = F.col("m")
     return (measured.join(host_rates(measured), F.col("host").eqNullSafe(F.col("of_host")))
-            .select(F.col("key").alias(key), m["n_words"], m["word_chars"], m["n_symbols"], m["n_dup_lines"],
-                    m["n_repeat_words"], base_failed(m).alias("base_failed"),
+            .select(F.col("key").alias(key), "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
+                    "m.n_repeat_words", base_failed(m).alias("base_failed"),
                     kept(m, F.col("failure_rate"), tolerated_rate).alias("kept"), suspect(m).alias("suspect"), "host",
                     "failure_rate"))
 
