@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegmv.session import ensure_checkpoint_dir
+from lakegmv.llm.tables import stored
 
 BLANKS = " \t\n\v\f\r"
 SHARD_LINES = 250_000  # lines a filter is made for
@@ -204,9 +204,8 @@ def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     that repeat a key count as documents of their own and lose the same lines; rows with a null key count too
     and lose none. Only ``key`` and ``text`` are read.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    references = line_references(docs, key, text, least_chars).checkpoint()
-    common = common_lines(references, least_docs).checkpoint()
+    references = stored(line_references(docs, key, text, least_chars))
+    common = stored(common_lines(references, least_docs))
     shards = common.count() // SHARD_LINES + 1
     likely = maybe_common(references, build_filters(common, shards), shards)
     lost = (likely.join(common, "line").filter(F.col("doc") < F.col("last_doc"))

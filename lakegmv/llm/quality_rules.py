@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lakegmv.session import ensure_checkpoint_dir
+from lakegmv.llm.tables import stored
 
 SYMBOLS = b"#*$%&|<>"
 BROADCAST_HOSTS = 200_000  # about 10 MB; with more hosts, documents are shuffled to their host's rate
@@ -63,8 +63,8 @@ def host_rates(measured: DataFrame) -> DataFrame:
     therefore stays near the mean, and one with many is judged by its own record.
     """
     m = F.col("m")
-    hosts = (measured.groupBy(F.col("host").alias("of_host"))
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if(base_failed(m) | suspect(m)).alias("failed")).checkpoint())
+    hosts = stored(measured.groupBy(F.col("host").alias("of_host"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.count_if(base_failed(m) | suspect(m)).alias("failed")))
     rate = F.col("failed") / F.col("n")
     total = hosts.agg(F.sum("n").alias("docs"), F.count(F.lit(1)).alias("hosts"), F.sum("failed").alias("failed"),
                       F.sum(F.col("n") * F.col("n")).alias("squares"), F.sum(F.col("n") * rate * rate).alias("second"))
@@ -98,11 +98,10 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
 
     A null text counts as empty and fails. Documents without a host are judged as one host,
     and repeated rows each get a verdict. Only the named columns are read, so others can't clash.
-    The measures are kept in the shared checkpoint folder: they feed both the hosts' rates and
+    The measures are stored in the shared folder: they feed both the hosts' rates and
     the result, and a lost executor doesn't repeat them.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    measured = docs.select(F.col(key).alias("key"), F.col(host).alias("host"), _measures(F.col(text)).alias("m")).checkpoint()
+    measured = stored(docs.select(F.col(key).alias("key"), F.col(host).alias("host"), _measures(F.col(text)).alias("m")))
     m = F.col("m")
     return (measured.join(host_rates(measured), F.col("host").eqNullSafe(F.col("of_host")))
             .select(F.col("key").alias(key), "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines",
@@ -113,7 +112,6 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str =
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source", tolerated_rate: float = 0.05) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
-    ensure_checkpoint_dir(docs.sparkSession)
     rates = host_rates(docs.select(F.col(host).alias("host"), _measures(F.col(text)).alias("m")))
     row = docs.select(F.struct("*").alias("row"), F.col(host).alias("host"), _measures(F.col(text)).alias("m"))
     return (row.join(rates, F.col("host").eqNullSafe(F.col("of_host")))

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegmv.session import ensure_checkpoint_dir
+from lakegmv.llm.tables import stored
 
 LENGTH = 50
 GRAM = 20
@@ -141,8 +141,8 @@ def shared_anchors(docs: DataFrame) -> tuple[Broadcast, int]:
         bits[twice] = True
         return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "bits": [np.packbits(bits).tobytes()], "n": [int(bits.sum())]})
 
-    parts = (docs.select("text").mapInPandas(marks, "bucket int, tails binary").groupBy("bucket")
-             .applyInPandas(merge, "bucket int, bits binary, n int").checkpoint())
+    parts = stored(docs.select("text").mapInPandas(marks, "bucket int, tails binary").groupBy("bucket")
+                   .applyInPandas(merge, "bucket int, bits binary, n int"))
     size = 1 << (FILTER_BITS - BUCKET_BITS - 3)
     bitmap, count = bytearray(size << BUCKET_BITS), 0
     for row in parts.toLocalIterator():
@@ -276,7 +276,6 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     text too. Only ``key`` and ``text`` are read. Pieces are told apart by 64 bits of hash.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     bitmap, shared = shared_anchors(rows)
 

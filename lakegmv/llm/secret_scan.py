@@ -11,6 +11,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -52,23 +53,29 @@ def pairs(string: str) -> Iterator[str]:
 class RandomnessModel:
     """Log-likelihood ratio of a string under the two models, per character.
 
-    Fitted from counts of character pairs in labelled strings: ``(is_random, pair, n)``.
-    Unseen pairs are smoothed: random strings draw any of the 64 usual characters alike.
+    Fitted from counts of character pairs in labelled strings: ``(is_random, pair, n)``. A
+    pair seen rarely leans on how often its second character occurs at all in that kind of string.
     """
 
-    def __init__(self, counts: Iterable[tuple[bool, str, int]], smoothing: float = 1.0):
-        seen = {False: Counter(), True: Counter()}
+    def __init__(self, counts: Iterable[tuple[bool, str, int]], smoothing: float = 16.0):
+        pair_counts = {False: Counter(), True: Counter()}
         for is_random, pair, n in counts:
-            seen[bool(is_random)][pair] += n
-        before = {label: Counter() for label in seen}
-        for label, found in seen.items():
+            pair_counts[bool(is_random)][pair] += n
+        before = {label: Counter() for label in pair_counts}
+        single = {label: Counter() for label in pair_counts}
+        for label, found in pair_counts.items():
             for pair, n in found.items():
                 before[label][pair[0]] += n
+                single[label][pair[1]] += n
+        total = {label: found.total() for label, found in single.items()}
 
         def chance(label: bool, pair: str) -> float:
-            return math.log((seen[label][pair] + smoothing) / (before[label][pair[0]] + 64 * smoothing))
+            alone = (single[label][pair[1]] + 1) / (total[label] + 64)
+            return math.log((pair_counts[label][pair] + smoothing * alone) / (before[label][pair[0]] + smoothing))
 
-        self._ratio = {p: chance(True, p) - chance(False, p) for p in seen[True] | seen[False]}
+        characters = {c for label in single for c in single[label]}
+        self._ratio = {p: chance(True, p) - chance(False, p)
+                       for p in map("".join, product(characters | {EDGE}, characters))}
 
     def score(self, string: str) -> float:
         return sum(self._ratio.get(p, 0.0) for p in pairs(string)) / max(len(string), 1)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegmv.llm.components import connected_components
-from lakegmv.session import ensure_checkpoint_dir
+from lakegmv.llm.tables import stored
 
 BITS = 64
 FANOUT = 16  # children of a tree node
@@ -192,8 +192,7 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Equal fingerprints are searched once, however many documents share them.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    marked = docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("print")).checkpoint()
+    marked = stored(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("print")))
     prints = marked.groupBy("print").agg(F.min("key").alias("first"))
     roots = connected_components(near_links(prints.select("print"), distance))
     rooted = (prints.join(roots, F.col("print") == F.col("member"), "left")
