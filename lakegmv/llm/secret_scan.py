@@ -132,7 +132,7 @@ def random_spans(text: str, known: list[Span], model: RandomnessModel, threshold
             and model.score(m[0]) > threshold]
 
 
-def secret_spans(text: Column, model: RandomnessModel, threshold: float = 0.5) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, threshold: float = 1.5) -> Column:
     """All spans of a text as an array of ``start``, ``end`` (exclusive, in code points) and ``kind``.
 
     Sorted by start, then by kind in the order of FORMS with ``random`` last. Known forms are always
