@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from lakegmv.plans import quality as Q
 from lakegmv.plans import revenue as R
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
-from lakegmv.session import checkpoint_root, fingerprint
+from lakegmv.session import checkpoint_root, fingerprint, finished_copy, new_copy
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
 from lakegmv.streaming import cdc_stream as stream
@@ -60,26 +61,30 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
     return H.read_snapshots(spark, cdc.table_path(root, S.SNAPSHOT))
 
 
-def _inputs_tag(spark: SparkSession, root: str) -> str:
-    """Digest of the lake root, its table files and the library version."""
-    paths = [cdc.table_path(root, t) for t in S.SOURCE_TABLES + (S.SNAPSHOT,)]
-    seed = f"{root.rstrip('/')}|{fingerprint(spark, paths)}|{__version__}"
-    return hashlib.sha1(seed.encode()).hexdigest()[:12]
+def _tag(*parts: str) -> str:
+    return hashlib.sha1("|".join((*parts, __version__)).encode()).hexdigest()[:12]
 
 
 def work_folder(spark: SparkSession, root: str, purpose: str) -> str:
-    """A folder for one job's output over one lake root's current files, under the checkpoint folder.
+    """A folder for one job's output over one lake root, under the checkpoint folder.
 
-    The same inputs map to the same folder, so a rerun finds its earlier output
-    (and adds nothing); changed inputs map to a new folder.
+    It depends on the root alone. When new log files land, a job therefore goes on where it stopped
+    and adds to what it stored. Logs only grow: if a file that was already read
+    is replaced, point the jobs at a new root.
     """
-    return f"{checkpoint_root(spark)}/lakegmv/{purpose}/{_inputs_tag(spark, root)}"
+    return f"{checkpoint_root(spark)}/lakegmv/{purpose}/{_tag(root.rstrip('/'))}"
+
+
+def copy_folder(spark: SparkSession, root: str, purpose: str, tables: Sequence[str]) -> str:
+    """A folder for a copy of tables as they are now; once their files change, there is another one."""
+    state = fingerprint(spark, [cdc.table_path(root, t) for t in tables])
+    return f"{checkpoint_root(spark)}/lakegmv/{purpose}/{_tag(root.rstrip('/'), state)}"
 
 
 def work_database(spark: SparkSession, root: str) -> str:
-    """A catalog database private to one lake root's current files, so tables never collide."""
-    name = f"lakegmv_{_inputs_tag(spark, root)}"
-    location = f"{checkpoint_root(spark)}/lakegmv/warehouse/{name}"
+    """A catalog database private to one lake root, so tables never collide."""
+    name = f"lakegmv_{_tag(root.rstrip('/'))}"
+    location = f"{checkpoint_root(spark)}/lakegmv/warehouse/{name}".replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
 
@@ -168,7 +173,7 @@ def snapshot_run_at_clock_time(spark: SparkSession, root: str, now: dt.datetime
 def gmv_snapshot_backfill(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
     """Backfill this root's history for the run calendar (resuming if stopped) and read it back."""
     logs = _logs(spark, root)
-    days = dates or weekly_runs()
+    days = weekly_runs() if dates is None else dates
     path = work_folder(spark, root, "backfill_history")
     table = f"{work_database(spark, root)}.gmv_purchase_snapshot_backfill"
     Sn.backfill_snapshots(spark, logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days, path, table)
@@ -177,27 +182,26 @@ def gmv_snapshot_backfill(spark: SparkSession, root: str, dates: list[dt.date] |
 
 def gmv_change_only_snapshot(spark: SparkSession, root: str,
                              snapshot_date: dt.date = DAILY_SNAPSHOT_DATE) -> DataFrame:
-    """Run a change-only snapshot for ``snapshot_date`` on a copy of the given history; read its rows.
+    """Run a change-only snapshot for ``snapshot_date`` and read its rows.
 
-    The copy is laid out by order date once per lake root; the run stores only
-    purchases whose state changed since their newest stored row, and a rerun
-    stores nothing more.
+    It stores only purchases whose state changed since their newest earlier row, in the given history or in this
+    job's own runs, and a rerun stores nothing more. The given history is left as it is.
     """
     logs = _logs(spark, root)
     path = work_folder(spark, root, "change_only_history")
-    if not H.is_committed(spark, path):
-        H.append_snapshot(_history(spark, root).where(F.col("snapshot_date") < F.lit(snapshot_date)), path)
     Sn.run_change_only_snapshot(spark, logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
-                                snapshot_date, path)
+                                snapshot_date, path, _history(spark, root))
     return H.read_snapshots(spark, path).where(F.col("snapshot_date") == F.lit(snapshot_date))
 
 
 def snapshot_table_register(spark: SparkSession, root: str) -> DataFrame:
     """Lay the given history out by order date, declare it as a table, register partitions, read it."""
-    path = work_folder(spark, root, "registered_history")
-    if not H.is_committed(spark, path):
+    folder = copy_folder(spark, root, "registered_history", [S.SNAPSHOT])
+    path = finished_copy(spark, folder)
+    if path is None:
+        path = new_copy(folder)
         H.append_snapshot(_history(spark, root), path)
-    table = f"{work_database(spark, root)}.{S.SNAPSHOT}_registered"
+    table = f"{work_database(spark, root)}.{S.SNAPSHOT}_{_tag(path)}"
     H.create_snapshot_table(spark, table, path)
     H.recover_partitions(spark, table)
     return spark.table(table)
@@ -253,7 +257,7 @@ def gmv_as_of_rebuilt(spark: SparkSession, root: str, dates: list[dt.date] | Non
     before the history is rebuilt (lazily, never written).
     """
     logs = _logs(spark, root)
-    days = [d for d in (dates or weekly_runs()) if d <= as_of]
+    days = [d for d in (weekly_runs() if dates is None else dates) if d <= as_of]
     rebuilt = Sn.snapshot_series(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days)
     return G.gmv_as_of(rebuilt, as_of, start, end)
 
@@ -391,7 +395,7 @@ def superseded_events(spark: SparkSession, root: str) -> DataFrame:
 def rejected_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write each log's rejected rows to its quarantine table (once per root) and list them."""
     logs = _logs(spark, root)
-    Q.write_quarantine(logs, work_folder(spark, root, "quarantine"))
+    Q.write_quarantine(logs, copy_folder(spark, root, "quarantine", S.CDC_LOGS))
     return Q.rejected_events(logs)
 
 
@@ -446,9 +450,9 @@ def gmv_current_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def missing_snapshot_runs(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
     """Scheduled run dates (default: weekly Sundays) with no row in the history."""
-    return Hr.missing_snapshot_runs(_history(spark, root), calendar or weekly_runs())
+    return Hr.missing_snapshot_runs(_history(spark, root), weekly_runs() if calendar is None else calendar)
 
 
 def validation_counts_by_run(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
     """Per scheduled run date and log: events arrived by then, and how many were rejected."""
-    return Q.validation_counts_by_run(_logs(spark, root), calendar or weekly_runs())
+    return Q.validation_counts_by_run(_logs(spark, root), weekly_runs() if calendar is None else calendar)

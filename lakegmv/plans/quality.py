@@ -22,7 +22,7 @@ from lakegmv.functions.validation import exclusion_reason, gmv_eligible, is_vali
 from lakegmv.operators.latest import newest_struct
 from lakegmv.plans.gmv import latest_snapshot
 from lakegmv.plans.state import latest_events, purchase_state, valid_events
-from lakegmv.sources.history import is_committed
+from lakegmv.session import finished_copy, new_copy
 
 Tables = Mapping[str, DataFrame]
 
@@ -191,16 +191,16 @@ def quarantine_rows(log: DataFrame, table: str) -> DataFrame:
 def write_quarantine(logs: Tables, root: str) -> list[str]:
     """Write each log's rejected rows, whole and with their reason, to ``<root>/<table>`` once.
 
-    A log whose quarantine was already written completely is skipped, so a
-    rerun after a stop between logs writes only the missing ones. Returns the
-    logs written by this call.
+    A log whose quarantine was already written completely is skipped, so a rerun writes only the
+    missing ones. A write that was cut short stays beside the new one and is never read:
+    ``finished_copy`` names the complete one. Returns the logs written by this call.
     """
     written = []
     for table in S.CDC_LOGS:
         target = f"{root}/{table}"
         spark = logs[table].sparkSession
-        if not is_committed(spark, target):
-            quarantine_rows(logs[table], table).write.mode("append").parquet(target)
+        if finished_copy(spark, target) is None:
+            quarantine_rows(logs[table], table).write.parquet(new_copy(target))
             written.append(table)
     return written
 
@@ -213,7 +213,8 @@ def _orphans(tables: Tables, child: str, col: str, parent: str, parent_col: str)
     """
     refs = (tables[child].where(F.col(col).isNotNull())
             .groupBy(F.col(col).alias("event_key")).agg(F.count(F.lit(1)).alias("row_count")))
-    parents = tables[parent].select(F.col(parent_col).alias("event_key")).where(F.col("event_key").isNotNull())
+    parents = (tables[parent].select(F.col(parent_col).alias("event_key")).where(F.col("event_key").isNotNull())
+               .distinct())
     return refs.join(parents, "event_key", "left_anti")
 
 

@@ -217,10 +217,15 @@ def changed_snapshot_rows(purchases: DataFrame, items: DataFrame, extra: DataFra
 
 
 def run_change_only_snapshot(spark: SparkSession, purchases: DataFrame, items: DataFrame, extra: DataFrame,
-                             snapshot_date: str | dt.date, path: str) -> None:
-    """Append only the purchases whose state changed since their last stored row; rerun-safe."""
+                             snapshot_date: str | dt.date, path: str, given: DataFrame | None = None) -> None:
+    """Append only the purchases whose state changed since their last stored row; rerun-safe.
+
+    Rows are compared with all that ``path`` stores and, if there is one, with the ``given`` history too.
+    """
     day = to_date(snapshot_date)
     history = H.read_snapshots(spark, path) if path_exists(spark, path) else None
+    if given is not None:
+        history = given if history is None else given.unionByName(history)
     if history is None:
         rows = build_snapshot(purchases, items, extra, day)
     else:

@@ -141,15 +141,15 @@ def tiebreak_columns(table: str) -> list[str]:
 
 
 # Table and column comments of the snapshot history, declared with the table.
-SNAPSHOT_TABLE_COMMENT = ("Immutable per-purchase GMV snapshot history. Grain: snapshot_date x "
-                          "purchase_id. Rows are only ever appended, never updated.")
+SNAPSHOT_TABLE_COMMENT = ("What every run knew about the purchases that count in GMV. A run adds its rows and "
+                          "leaves those of earlier runs alone, so any past report can be computed again.")
 SNAPSHOT_COLUMN_COMMENTS: dict[str, str] = {
-    "snapshot_date": "Processing date (run date minus one day): when this state was known.",
-    "purchase_id": "Purchase identifier; repeats in every snapshot that holds the purchase.",
-    "order_date": "Date the buyer placed the order.",
-    "release_date": "Date the payment was released; set only once payment is confirmed.",
-    "purchase_status": "Purchase status at snapshot time: APROVADA, CANCELADA, REEMBOLSADA, INICIADA.",
-    "purchase_value": "Item value of the purchase, rounded to 2 places.",
-    "subsidiary": "Subsidiary of the transaction: nacional or internacional.",
-    "transaction_date": "Order date of the purchase; the physical partition of the table.",
+    "snapshot_date": "Last day of events that the run had seen.",
+    "purchase_id": "Joins to the purchase log. Occurs once in each run that stored the purchase.",
+    "order_date": "Day that the purchase counts towards in GMV reports.",
+    "release_date": "Day the money was released. Without one, a purchase is not in GMV.",
+    "purchase_status": "Newest status the run had seen. Only APROVADA counts.",
+    "purchase_value": "BRL with cents. NULL while the item had not arrived.",
+    "subsidiary": "Newest subsidiary the run had seen, nacional or internacional.",
+    "transaction_date": "Copy of order_date that names the storage folder.",
 }

@@ -60,6 +60,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def new_copy(folder: str) -> str:
+    """A place in ``folder`` for one attempt at writing a table there."""
+    return f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+
+
+def finished_copy(spark: SparkSession, folder: str) -> str | None:
+    """The attempt in ``folder`` that was written to its end, or None; those cut short lack the marker."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return min((status.getPath().getParent().toString() for status in found or []), default=None)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names a single file rather than a folder."""
     jvm = spark.sparkContext._jvm
@@ -73,8 +85,8 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
     Output derived from a set of inputs can be stored under this digest, so a
     rerun over unchanged inputs finds it and changed inputs get a new place.
-    Only the top level of each dataset is listed (for a file, the file itself),
-    so the cost is a handful of calls however many files a log holds.
+    The top level of each dataset is listed (for a file, the file itself), at a few calls for each entry,
+    so this suits datasets that keep their files in subfolders.
     """
     import hashlib
 

@@ -96,7 +96,8 @@ def committed_runs(spark: SparkSession, path: str) -> set[dt.date]:
     runs = f"{path.rstrip('/')}/{RUNS_FOLDER}"
     if not path_exists(spark, runs):
         return set()
-    return {r.snapshot_date for r in spark.read.parquet(runs).select("snapshot_date").distinct().collect()}
+    marks = spark.read.schema("snapshot_date date").parquet(runs)  # a mark cut short leaves no file to infer from
+    return {r.snapshot_date for r in marks.distinct().collect()}
 
 
 def mark_runs(spark: SparkSession, path: str, snapshot_dates: Sequence[dt.date]) -> None:

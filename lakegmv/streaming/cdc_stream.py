@@ -37,6 +37,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakegmv import schemas as S
 from lakegmv.functions.money import round_money
@@ -101,10 +102,18 @@ def _log_rows(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col(SOURCE) == table).select(*S.columns(table))
 
 
-def _read_tagged(spark: SparkSession, path: str, upto_batch: int | None = None) -> DataFrame | None:
+def _with(columns: StructType, more: str) -> StructType:
+    return StructType([*columns.fields, *StructType.fromDDL(more).fields])
+
+
+def _read_tagged(spark: SparkSession, path: str, schema: StructType, upto_batch: int | None = None) -> DataFrame | None:
+    """A table that batches append to, or None before the first one.
+
+    The schema is given, because a first write that was cut short leaves a folder without a readable file.
+    """
     if not path_exists(spark, path):
         return None
-    df = spark.read.parquet(path)
+    df = spark.read.schema(schema).parquet(path)
     if upto_batch is not None:
         df = df.where(F.col(BATCH) <= upto_batch)
     return df
@@ -120,7 +129,7 @@ def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int
     """
     cols = S.columns(table)
     key = S.BUSINESS_KEYS[table]
-    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{table}", upto_batch)
+    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{table}", _with(S.SCHEMAS[table], f"{BATCH} bigint"), upto_batch)
     if tagged is None:
         return spark.createDataFrame([], S.SCHEMAS[table])
     tagged = tagged.select(*cols, BATCH)
@@ -160,7 +169,8 @@ def _affected_purchases(spark: SparkSession, batch: DataFrame, out: str, batch_i
     direct = (batch.where(F.col(SOURCE).isin(S.PURCHASE, S.EXTRA_INFO) & F.col("purchase_id").isNotNull())
               .select("purchase_id"))
     items = batch.where((F.col(SOURCE) == S.PRODUCT_ITEM) & F.col("prod_item_id").isNotNull()).select("prod_item_id")
-    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{S.PURCHASE}", batch_id)
+    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{S.PURCHASE}", _with(S.SCHEMAS[S.PURCHASE], f"{BATCH} bigint"),
+                          batch_id)
     if tagged is None:
         return direct.distinct()
     # Any purchase that ever pointed at a touched item; its current state is recomputed.
@@ -183,7 +193,7 @@ def _append_gmv_deltas(spark: SparkSession, batch: DataFrame, batch_id: int, out
     after = state_from_versions(spark, out, batch_id, affected)
     deltas = (_contributions(after, 1).unionByName(_contributions(before, -1))
               .groupBy("transaction_date", "subsidiary")
-              .agg(F.sum("value").alias("value"), F.sum("valued").cast("bigint").alias("valued"),
+              .agg(F.sum("value").cast("decimal(38,2)").alias("value"), F.sum("valued").cast("bigint").alias("valued"),
                    F.sum("purchases").cast("bigint").alias("purchases"))
               .where((F.col("purchases") != 0) | (F.col("valued") != 0) | (F.col("value") != 0)))
     deltas.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{out}/{GMV_DELTAS}")
@@ -270,9 +280,10 @@ def run_purchase_state_stream(spark: SparkSession, root: str, out: str,
 
 def current_state_table(spark: SparkSession, out: str) -> DataFrame:
     """The current-state table: for each ``purchase_id``, its row from the latest upsert."""
-    rows = _read_tagged(spark, f"{out}/{STATE_TABLE}")
+    empty = state_from_versions(spark, out).limit(0)
+    rows = _read_tagged(spark, f"{out}/{STATE_TABLE}", _with(empty.schema, f"{RUN} bigint"))
     if rows is None:
-        return state_from_versions(spark, out).limit(0)
+        return empty
     cols = list(S.STATE_COLUMNS)
     return latest_per_key(rows.select(*cols, RUN), "purchase_id", [RUN], cols).select(*cols)
 
@@ -308,7 +319,8 @@ def run_gmv_stream(spark: SparkSession, root: str, out: str, max_files_per_trigg
 
 def gmv_from_deltas(spark: SparkSession, out: str) -> DataFrame:
     """Current GMV: the sum of all batches' deltas, one copy per batch; emptied groups vanish."""
-    deltas = _read_tagged(spark, f"{out}/{GMV_DELTAS}")
+    deltas = _read_tagged(spark, f"{out}/{GMV_DELTAS}", StructType.fromDDL(
+        f"transaction_date date, subsidiary string, value decimal(38,2), valued bigint, purchases bigint, {BATCH} bigint"))
     if deltas is None:
         return spark.createDataFrame([], "transaction_date date, subsidiary string, gmv double, purchase_count bigint")
     once = deltas.dropDuplicates([BATCH, "transaction_date", "subsidiary"])
@@ -331,7 +343,8 @@ def run_quality_stream(spark: SparkSession, root: str, out: str,
 def quality_from_batches(spark: SparkSession, out: str) -> DataFrame:
     """Running validation counts per log: the sum over batches, one copy per batch id."""
     logs = spark.createDataFrame([(t,) for t in S.CDC_LOGS], "source_table string")
-    counts = _read_tagged(spark, f"{out}/{QUALITY}")
+    counts = _read_tagged(spark, f"{out}/{QUALITY}", StructType.fromDDL(
+        f"source_table string, received bigint, rejected bigint, {BATCH} bigint"))
     if counts is None:
         totals = logs.withColumn("received", F.lit(0).cast("bigint")).withColumn("rejected", F.lit(0).cast("bigint"))
     else:
@@ -348,7 +361,8 @@ def quality_from_batches(spark: SparkSession, out: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, out: str, table: str) -> DataFrame | None:
     """The rejected rows of one log set aside by the stream: each source row once, with its reason."""
-    rows = _read_tagged(spark, f"{out}/{QUARANTINE}/{table}")
+    rows = _read_tagged(spark, f"{out}/{QUARANTINE}/{table}", _with(
+        S.SCHEMAS[table], f"reject_reason string, {SOURCE_FILE} string, {SOURCE_ROW} bigint, {BATCH} bigint"))
     if rows is None:
         return None
     return rows.dropDuplicates([SOURCE_FILE, SOURCE_ROW]).select(*S.columns(table), "reject_reason")

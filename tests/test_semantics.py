@@ -13,6 +13,7 @@ from lakegmv.plans import gmv as G
 from lakegmv.plans import revenue as R
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
+from lakegmv.sources import history as H
 from lakegmv.sources.cdc import conform_source
 
 D = dt.date
@@ -60,7 +61,7 @@ def history(spark, rows):
     return spark.createDataFrame(rows, S.SCHEMAS[S.SNAPSHOT])
 
 
-def approved(pid, ts, order=D(2023, 1, 20), release=D(2023, 1, 20), status="APROVADA", **kw):
+def approved(pid, ts, order=D(2021, 3, 2), release=D(2021, 3, 3), status="APROVADA", **kw):
     return dict(purchase_id=pid, order_date=order, release_date=release, purchase_status=status,
                 transaction_datetime=ts, **kw)
 
@@ -68,104 +69,90 @@ def approved(pid, ts, order=D(2023, 1, 20), release=D(2023, 1, 20), status="APRO
 # --- core behaviours ----------------------------------------------------------------------
 
 def test_latest_event_wins(spark):
-    df = purchases(spark, [approved(55, TS(2023, 1, 20, 22)), approved(55, TS(2023, 2, 5, 10)),
-                           approved(55, TS(2023, 7, 15, 9))])
+    df = purchases(spark, [approved(9001, TS(2021, 3, 4, 6)), approved(9001, TS(2021, 8, 30, 17)),
+                           approved(9001, TS(2021, 3, 4, 23))])
     out = St.latest_events(df, S.PURCHASE).collect()
-    assert [r.transaction_datetime for r in out] == [TS(2023, 7, 15, 9)]
+    assert [r.transaction_datetime for r in out] == [TS(2021, 8, 30, 17)]
 
 
-def test_unpaid_is_not_eligible(spark):
-    p = purchases(spark, [approved(55, TS(2023, 1, 20)), approved(56, TS(2023, 1, 20), release=None,
-                                                                  status="INICIADA")])
-    i = items(spark, [dict(prod_item_id=1055, purchase_value=5.0, transaction_datetime=TS(2023, 1, 20)),
-                      dict(prod_item_id=1056, purchase_value=5.0, transaction_datetime=TS(2023, 1, 20))])
-    x = extra(spark, [dict(purchase_id=55, subsidiary="nacional", transaction_datetime=TS(2023, 1, 20)),
-                      dict(purchase_id=56, subsidiary="nacional", transaction_datetime=TS(2023, 1, 20))])
-    rows = Sn.build_snapshot(p, i, x, D(2023, 1, 21)).collect()
-    assert [r.purchase_id for r in rows] == [55]
+def snapshot_of(spark, *events):
+    """The snapshot on 2021-04-10 of purchases that each have a valid item and a subsidiary."""
+    seen = TS(2021, 4, 9, 12)
+    keys = [e["purchase_id"] for e in events]
+    return Sn.build_snapshot(
+        purchases(spark, list(events)),
+        items(spark, [dict(prod_item_id=k + 1000, purchase_value=k / 8, transaction_datetime=seen) for k in keys]),
+        extra(spark, [dict(purchase_id=k, subsidiary="internacional", transaction_datetime=seen) for k in keys]),
+        D(2021, 4, 10)).collect()
 
 
-def test_only_approved_status_is_eligible(spark):
-    statuses = {55: "APROVADA", 56: "CANCELADA", 57: "REEMBOLSADA", 58: "INICIADA", 59: "aprovada",
-                60: "APROVADA "}
-    p = purchases(spark, [approved(k, TS(2023, 1, 20), status=v) for k, v in statuses.items()])
-    x = extra(spark, [dict(purchase_id=k, subsidiary="nacional", transaction_datetime=TS(2023, 1, 20))
-                      for k in statuses])
-    i = items(spark, [dict(prod_item_id=k + 1000, purchase_value=1.0, transaction_datetime=TS(2023, 1, 20))
-                      for k in statuses])
-    rows = Sn.build_snapshot(p, i, x, D(2023, 1, 21)).collect()
-    assert [r.purchase_id for r in rows] == [55]
+def test_gmv_needs_payment_and_the_exact_approved_status(spark):
+    seen = TS(2021, 4, 8, 9)
+    rows = snapshot_of(spark, approved(310, seen), approved(311, seen, release=None),
+                       *(approved(320 + n, seen, status=status) for n, status in enumerate(
+                           ["REEMBOLSADA", "INICIADA", "CANCELADA", " APROVADA", "Aprovada"])))
+    assert [(r.purchase_id, r.purchase_value) for r in rows] == [(310, 38.75)]
 
 
-def test_invalid_values_are_dropped_and_keys_need_not_be_numbers(spark):
-    df = spark.createDataFrame(
-        [("prod_1", 55.0, TS(2023, 1, 20)), ("prod_2", None, TS(2023, 1, 21)),
-         ("prod_3", 0.0, TS(2023, 1, 22)), ("prod_4", -10.0, TS(2023, 1, 23))],
-        "prod_item_id string, purchase_value double, transaction_datetime timestamp")
-    assert [r.prod_item_id for r in St.valid_items(df).collect()] == ["prod_1"]
+def test_items_need_a_positive_value_and_any_kind_of_key(spark):
+    df = spark.createDataFrame([(f"sku-{n}", value) for n, value in enumerate([-0.01, 0.01, 0.0, None, 7.5])],
+                               "prod_item_id string, purchase_value double")
+    assert sorted(r.prod_item_id for r in St.valid_items(df).collect()) == ["sku-1", "sku-4"]
 
 
-def test_subsidiary_correction_wins(spark):
-    df = extra(spark, [dict(purchase_id=69, subsidiary="nacional", transaction_datetime=TS(2023, 2, 28, 1, 10)),
-                       dict(purchase_id=69, subsidiary="internacional", transaction_datetime=TS(2023, 3, 12, 7))])
-    assert St.latest_events(df, S.EXTRA_INFO).collect()[0].subsidiary == "internacional"
-
-
-def test_gmv_sum_per_day(spark):
-    h = history(spark, [(D(2023, 1, 21), 55, D(2023, 1, 20), D(2023, 1, 20), "APROVADA", 55.0, "nacional",
-                         D(2023, 1, 20)),
-                        (D(2023, 2, 27), 69, D(2023, 2, 26), D(2023, 2, 26), "APROVADA", 2000.0, "internacional",
-                         D(2023, 2, 26))])
-    out = [(r.transaction_date, r.gmv) for r in G.gmv_current(h).collect()]
-    assert out == [(D(2023, 1, 20), 55.0), (D(2023, 2, 26), 2000.0)]
+def test_newest_subsidiary_wins_whatever_the_order_of_rows(spark):
+    df = extra(spark, [dict(purchase_id=7, subsidiary="nacional", transaction_datetime=TS(2021, 6, 2, 8)),
+                       dict(purchase_id=7, subsidiary="internacional", transaction_datetime=TS(2021, 6, 1, 8)),
+                       dict(purchase_id=8, subsidiary=None, transaction_datetime=TS(2021, 6, 3, 8))])
+    assert {r.purchase_id: r.subsidiary for r in St.latest_events(df, S.EXTRA_INFO).collect()} == {7: "nacional", 8: None}
 
 
 def test_append_keeps_history(spark, scratch):
-    from lakegmv.sources import history as H
-
-    row = [(None, 55, D(2023, 1, 20), D(2023, 1, 20), "APROVADA", 55.0, "nacional", D(2023, 1, 20))]
-    for day in (D(2023, 1, 21), D(2023, 7, 16)):
-        df = history(spark, [(day,) + row[0][1:]])
-        H.append_snapshot_once(df, scratch, [day])
+    for day, value in ((D(2021, 9, 5), 12.0), (D(2021, 9, 12), 13.0)):
+        ordered = D(2021, 9, 1)
+        H.append_snapshot_once(history(spark, [(day, 77, ordered, ordered, "APROVADA", value, None, ordered)]), scratch, [day])
     back = H.read_snapshots(spark, scratch)
-    assert back.count() == 2
+    assert sorted(r.purchase_value for r in back.collect()) == [12.0, 13.0]
     assert back.columns == list(S.SNAPSHOT_COLUMNS)
 
 
-# --- a five-row history with known answers ------------------------------------------------
+# --- a small history with answers worked out by hand ---------------------------------------
+# Two purchases of 2 May, one of which is stored late and one corrected from 80.00 to 64.25, and one of 6 May.
+
+MAY = D(2021, 5, 1), D(2021, 5, 31)
+
 
-def golden(spark):
-    rows = [(D(2023, 1, 23), 55, D(2023, 1, 20), D(2023, 1, 20), 55.0, "nacional"),
-            (D(2023, 2, 5), 55, D(2023, 1, 20), D(2023, 1, 20), 55.0, "nacional"),
-            (D(2023, 2, 26), 69, D(2023, 2, 26), D(2023, 2, 26), 2000.0, "internacional"),
-            (D(2023, 7, 12), 69, D(2023, 2, 26), D(2023, 2, 26), 1800.0, "internacional"),
-            (D(2023, 7, 15), 55, D(2023, 1, 20), D(2023, 7, 15), 55.0, "nacional")]
-    return history(spark, [(s, p, o, r, "APROVADA", v, sub, o) for s, p, o, r, v, sub in rows])
+def may_history(spark):
+    stored = [(D(2021, 5, 4), 301, 2, 80.0, "internacional"), (D(2021, 6, 1), 301, 2, 64.25, "internacional"),
+              (D(2021, 5, 20), 500, 2, 10.0, "internacional"), (D(2021, 5, 9), 412, 6, 120.5, "nacional")]
+    return history(spark, [(run, key, D(2021, 5, day), D(2021, 5, day + 1), "APROVADA", value, where, D(2021, 5, day))
+                           for run, key, day, value, where in stored])
 
 
-def test_golden_current(spark):
-    out = [tuple(r) for r in G.gmv_current(golden(spark)).collect()]
-    assert out == [(D(2023, 1, 20), "nacional", 55.0, 1, D(2023, 7, 15)),
-                   (D(2023, 2, 26), "internacional", 1800.0, 1, D(2023, 7, 12))]
+def test_current_gmv_adds_the_newest_rows(spark):
+    assert [tuple(r) for r in G.gmv_current(may_history(spark)).collect()] == [
+        (D(2021, 5, 2), "internacional", 74.25, 2, D(2021, 6, 1)), (D(2021, 5, 6), "nacional", 120.5, 1, D(2021, 5, 9))]
 
 
-def test_golden_as_of(spark):
-    h = golden(spark)
-    feb = D(2023, 2, 1), D(2023, 2, 28)
-    assert [tuple(r) for r in G.gmv_as_of(h, D(2023, 2, 26), *feb).collect()] == \
-        [(D(2023, 2, 26), "internacional", 2000.0, 1)]
-    assert [tuple(r) for r in G.gmv_as_of(h, D(2023, 7, 12), *feb).collect()] == \
-        [(D(2023, 2, 26), "internacional", 1800.0, 1)]
-    assert [tuple(r) for r in G.gmv_as_of(h, D(2023, 1, 31), D(2023, 1, 1), D(2023, 1, 31)).collect()] == \
-        [(D(2023, 1, 20), "nacional", 55.0, 1)]
+def test_gmv_as_of_ignores_later_runs(spark):
+    second, sixth = D(2021, 5, 2), (D(2021, 5, 6), "nacional", 120.5, 1)
+    for as_of, want in ((D(2021, 5, 5), [(second, "internacional", 80.0, 1)]),
+                        (D(2021, 5, 20), [(second, "internacional", 90.0, 2), sixth]),
+                        (D(2021, 6, 1), [(second, "internacional", 74.25, 2), sixth])):
+        assert [tuple(r) for r in G.gmv_as_of(may_history(spark), as_of, *MAY).collect()] == want
 
 
 def test_as_of_before_first_snapshot_is_empty_with_schema(spark):
-    out = G.gmv_as_of(golden(spark), D(2022, 1, 1), D(2023, 1, 1), D(2023, 12, 31))
+    out = G.gmv_as_of(may_history(spark), D(2021, 5, 3), *MAY)
     assert out.count() == 0
     assert out.columns == ["transaction_date", "subsidiary", "gmv", "purchase_count"]
 
 
+def test_restatement_lists_the_days_that_changed(spark):
+    rows = G.gmv_restatement(may_history(spark), *MAY, D(2021, 5, 20), D(2021, 6, 1)).collect()
+    assert (D(2021, 5, 2), 90.0, 74.25) in [tuple(v for v in r if isinstance(v, (dt.date, float)))[:3] for r in rows]
+
+
 # --- edge cases of the semantics ---------------------------------------------------------
 
 def base_logs(spark, p_rows, i_rows=None, x_rows=None):
@@ -200,8 +187,6 @@ def test_refund_stays_by_default_and_leaves_with_retractions(spark):
 
 
 def test_rerun_adds_nothing(spark, scratch):
-    from lakegmv.sources import history as H
-
     p, i, x = base_logs(spark, [approved(1, TS(2023, 1, 20, 9)), approved(2, TS(2023, 1, 21, 9))])
     for _ in range(2):
         Sn.run_daily_snapshot(spark, p, i, x, D(2023, 1, 31), scratch)
@@ -213,8 +198,6 @@ def test_rerun_adds_nothing(spark, scratch):
 
 
 def test_partial_run_is_completed_without_duplicates(spark, scratch):
-    from lakegmv.sources import history as H
-
     p, i, x = base_logs(spark, [approved(1, TS(2023, 1, 20, 9)), approved(2, TS(2023, 1, 21, 9))])
     full = Sn.build_snapshot(p, i, x, D(2023, 1, 31))
     H.append_snapshot(full.where(F.col("purchase_id") == 1), scratch)

@@ -14,6 +14,7 @@ from lakegmv import schemas as S
 from lakegmv.plans import gmv as G
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
+from lakegmv.session import finished_copy
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
 from lakegmv.streaming import cdc_stream as stream
@@ -68,7 +69,7 @@ def test_table_declared_over_history_reads_every_row(spark, scratch):
     H.create_snapshot_table(spark, name, scratch)
     assert_same_rows(spark_rows(spark.table(name)), spark_rows(hist))
     comment = [r for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "Comment"]
-    assert comment and "Immutable" in comment[0].data_type
+    assert comment and S.SNAPSHOT_TABLE_COMMENT in comment[0].data_type
     shuffled = hist.select(*reversed(hist.columns))
     H.insert_snapshot_rows(spark, shuffled, name)
     assert spark.table(name).count() == 2 * hist.count()
@@ -139,9 +140,9 @@ def test_quarantine_is_written_once_per_log(spark, scratch):
     lg = logs(spark).by_table()
     assert Q.write_quarantine(lg, scratch) == list(S.CDC_LOGS)
     assert Q.write_quarantine(lg, scratch) == []
-    stored = sum(spark.read.parquet(f"{scratch}/{t}").count() for t in S.CDC_LOGS)
+    stored = sum(spark.read.parquet(finished_copy(spark, f"{scratch}/{t}")).count() for t in S.CDC_LOGS)
     assert stored == Q.rejected_events(lg).count()
-    first = spark.read.parquet(f"{scratch}/{S.PURCHASE}")
+    first = spark.read.parquet(finished_copy(spark, f"{scratch}/{S.PURCHASE}"))
     assert first.columns == S.columns(S.PURCHASE) + ["reject_reason"]
 
 
@@ -254,3 +255,59 @@ def test_replayed_micro_batches_change_nothing(spark, scratch):
     assert quarantined == Q.rejected_events(lg.by_table()).count()
     assert_same_rows(spark_rows(stream.state_from_versions(spark, scratch)),
                      spark_rows(St.purchase_state(lg.purchases, lg.items, lg.extra)))
+
+
+def cut_short(folder):
+    """Leave what a write leaves that was killed before its first file was done."""
+    os.makedirs(f"{folder}/_temporary/0")
+
+
+def lake(tmp_path, spark, upto):
+    """A lake whose logs gain one more file, with the arrivals since the last call and before a date."""
+    for table in S.SOURCE_TABLES:
+        rows = spark.read.parquet(f"{data_root()}/sf0.001/{table}.parquet").where(F.col("transaction_date") < upto)
+        if os.path.exists(tmp_path / f"{table}.parquet"):
+            rows = rows.where(F.col("transaction_date") >= dt.date(2021, 3, 1))
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / f"{table}.parquet"))
+    history = spark.read.parquet(f"{data_root()}/sf0.001/{S.SNAPSHOT}.parquet")
+    history.write.mode("ignore").parquet(str(tmp_path / f"{S.SNAPSHOT}.parquet"))
+    return str(tmp_path)
+
+
+def test_daily_runs_share_a_history_when_new_events_land(spark, tmp_path):
+    """Also when the first run's mark was cut short; a change-only run sees rows stored since."""
+    root = lake(tmp_path, spark, dt.date(2021, 3, 1))
+    cut_short(f"{jobs.work_folder(spark, root, 'daily_history')}/_runs")
+    first = jobs.gmv_daily_snapshot(spark, root, dt.date(2021, 2, 28)).count()
+    early = jobs.gmv_change_only_snapshot(spark, root, dt.date(2021, 2, 28)).count()
+    lake(tmp_path, spark, dt.date(2021, 6, 1))
+    second = jobs.gmv_daily_snapshot(spark, root, dt.date(2021, 5, 31)).count()
+    stored = H.read_snapshots(spark, jobs.work_folder(spark, root, "daily_history"))
+    assert 0 < first < second and stored.count() == first + second
+    assert jobs.gmv_daily_snapshot(spark, root, dt.date(2021, 2, 28)).count() == first
+    later = jobs.gmv_change_only_snapshot(spark, root, dt.date(2021, 5, 31))
+    earlier = H.read_snapshots(spark, jobs.work_folder(spark, root, "change_only_history")).where("snapshot_date = '2021-02-28'")
+    lg = cdc.Logs.read(spark, root)
+    given = H.read_snapshots(spark, f"{root}/{S.SNAPSHOT}.parquet").unionByName(earlier)
+    want = Sn.changed_snapshot_rows(lg.purchases, lg.items, lg.extra, given, dt.date(2021, 5, 31))
+    assert early > 0
+    assert_same_rows(spark_rows(later), spark_rows(want))
+
+
+def test_copies_cut_short_are_written_again(spark, tmp_path):
+    root = lake(tmp_path, spark, dt.date(2021, 3, 1))
+    history = spark.read.parquet(f"{root}/{S.SNAPSHOT}.parquet")
+    history.limit(5).write.parquet(f"{jobs.copy_folder(spark, root, 'registered_history', [S.SNAPSHOT])}/stopped")
+    os.remove(f"{jobs.copy_folder(spark, root, 'registered_history', [S.SNAPSHOT])}/stopped/_SUCCESS".removeprefix("file:"))
+    assert jobs.snapshot_table_register(spark, root).count() == history.count()
+    assert jobs.snapshot_table_register(spark, root).count() == history.count()
+
+
+def test_streams_restart_after_a_first_write_cut_short(spark, scratch):
+    """And then read only what their tables hold."""
+    for part in ("versions/purchase", "gmv_deltas"):
+        cut_short(f"{scratch}/{part}".removeprefix("file:"))
+    root = f"{data_root()}/sf0.001"
+    lg = cdc.Logs.read(spark, root).by_table()
+    assert_same_rows(spark_rows(stream.run_gmv_stream(spark, root, scratch)), spark_rows(jobs.gmv_from_logs(spark, root)))
+    assert stream.current_versions(spark, scratch, S.PURCHASE).count() == St.latest_events(lg[S.PURCHASE], S.PURCHASE).count()
