@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegmv.llm.running import with_running_total
+from lakegmv.llm.tables import stored
 
 STEPS = 64  # exponents tried in one pass over the sources: six bisections at once
 PASSES = 4
@@ -80,7 +81,7 @@ def mix(docs: DataFrame, tokens: Column, key: str = "doc_id", source: str = "sou
     rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
                        F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1)).alias("tokens"))
     rows = rows.withColumn("place", F.xxhash64("key", F.lit(seed)))
-    sources = rows.groupBy("source").agg(F.sum("tokens").alias("tokens"))
+    sources = stored(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     found = find_temperature(sources, most_repeats, target_entropy)
     share = F.col("total") / F.lit(float(max(found.tokens, 1)))
     weights = (sources.select(F.col("source").alias("of"), F.col("tokens").alias("total"))
