@@ -14,14 +14,15 @@ looked at.
 from __future__ import annotations
 
 import hashlib
-import math
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegmv.llm.tables import stored
@@ -31,8 +32,10 @@ GRAM = 20
 CHOICES = LENGTH - GRAM + 1  # runs that a passage may have as its anchor
 SLICE = 1 << 20  # bytes of text worked on at once
 PLACE = np.uint64((1 << 21) - 1)  # low bits of a hash that give way to its place in the slice
-TAIL_BITS, BUCKET_BITS, FILTER_BITS = 32, 10, 29
-CHUNK_BYTES = 4_000_000  # text under one transform
+TAIL_BITS, BUCKET_BITS = 32, 10
+MOST_FILTER_BITS = 30  # 128 MB
+CHUNK_BYTES = 3_000_000  # pieces handed to a task at once
+TRANSFORM_BYTES = 500_000  # pieces under one transform
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -90,7 +93,8 @@ def pieces(texts: Iterable[bytes]) -> Iterator[tuple[bytes, np.ndarray, np.ndarr
         first, last = first[whole[first]], last[whole[first]]
         part = owner[first]
         text, offset = np.array([h[0] for h in held]), np.array([h[1] for h in held])
-        yield (data, text[part], first - (ends - lengths)[part] + offset[part], first, last + LENGTH, hashes[anchor[first]])
+        spread = hashes[anchor[first]] * np.uint64(0xD6E8FEB86659FD93)  # the smallest hashes all begin with zeros
+        yield data, text[part], first - (ends - lengths)[part] + offset[part], first, last + LENGTH, spread
 
     for number, text in enumerate(texts):
         for at in range(0, max(len(text) - LENGTH + 1, 0), SLICE // 2):
@@ -109,11 +113,11 @@ def _bodies(texts: pd.Series) -> list[bytes]:
 
 
 def shared_anchors(docs: DataFrame) -> tuple[Broadcast, int]:
-    """A bitmap of the anchors that two or more texts (column ``text``) have, and how many bits are set.
+    """A bitmap of the anchors that two or more texts (column ``text``) have, and how many there are.
 
-    It takes 64 MB whatever the corpus. Different anchors may share a bit: then pieces are sent that
-    meet no other, which costs time but changes no result. Each task first merges the anchors of
-    its own texts, so a passage that very many share is sent once per task.
+    It has sixteen bits for each and takes 128 MB at most. Different anchors may share a bit: then pieces are
+    sent that meet no other, which costs time but changes no result. Each task first merges the anchors
+    of its own texts, so a passage that very many share is sent once per task.
     """
 
     def marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,26 +140,36 @@ def shared_anchors(docs: DataFrame) -> tuple[Broadcast, int]:
 
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         tails = np.sort(np.frombuffer(b"".join(rows["tails"]), dtype=np.uint32))
-        twice = tails[1:][tails[1:] == tails[:-1]] >> np.uint32(TAIL_BITS + BUCKET_BITS - FILTER_BITS)
-        bits = np.zeros(1 << (FILTER_BITS - BUCKET_BITS), dtype=bool)
-        bits[twice] = True
-        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "bits": [np.packbits(bits).tobytes()], "n": [int(bits.sum())]})
+        twice = np.unique(tails[1:][tails[1:] == tails[:-1]])
+        return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "tails": [twice.tobytes()]})
 
     parts = stored(docs.select("text").mapInPandas(marks, "bucket int, tails binary").groupBy("bucket")
-                   .applyInPandas(merge, "bucket int, bits binary, n int"))
-    size = 1 << (FILTER_BITS - BUCKET_BITS - 3)
-    bitmap, count = bytearray(size << BUCKET_BITS), 0
-    for row in parts.toLocalIterator():
-        bitmap[row["bucket"] * size:(row["bucket"] + 1) * size] = row["bits"]
-        count += row["n"]
+                   .applyInPandas(merge, "bucket int, tails binary"))
+    count = (parts.agg(F.sum(F.octet_length("tails"))).first()[0] or 0) // 4
+    bits = min(max((16 * count).bit_length(), BUCKET_BITS + 3), MOST_FILTER_BITS)
+    size = 1 << (bits - BUCKET_BITS)
+
+    @F.pandas_udf("binary")
+    def bitmap_part(tails: pd.Series) -> pd.Series:
+        out = []
+        for part in tails:
+            held = np.zeros(size, dtype=bool)
+            held[np.frombuffer(part, dtype=np.uint32) >> np.uint32(TAIL_BITS + BUCKET_BITS - bits)] = True
+            out.append(np.packbits(held).tobytes())
+        return pd.Series(out)
+
+    bitmap = bytearray(1 << (bits - 3))
+    for row in parts.select("bucket", bitmap_part("tails").alias("part")).toLocalIterator():
+        bitmap[row["bucket"] * size // 8:(row["bucket"] + 1) * size // 8] = row["part"]
     return docs.sparkSession.sparkContext.broadcast(bytes(bitmap)), count
 
 
 def _shared_pieces(texts: pd.Series, bitmap: bytes):
     """As ``pieces``, without those whose anchor no other text has."""
     bits = np.frombuffer(bitmap, dtype=np.uint8)
+    unused = np.uint64(64 - (len(bits) * 8 - 1).bit_length())
     for data, number, start, first, last, anchor in pieces(_bodies(texts)):
-        bit = anchor >> np.uint64(64 - FILTER_BITS)
+        bit = anchor >> unused
         held = np.flatnonzero(bits[bit >> np.uint64(3)] >> (np.uint8(7) - (bit & np.uint64(7)).astype(np.uint8)) & 1)
         if len(held):
             yield data, number[held], start[held], first[held], last[held], anchor[held]
@@ -165,13 +179,43 @@ def _piece_id(piece: bytes) -> int:
     return xxhash.xxh3_64_intdigest(piece) - (1 << 63)
 
 
-def _per_text(rows: int, found: list[tuple[np.ndarray, list]]) -> pd.Series:
-    """Lists of entries by the number of the text that they belong to."""
-    out: list[list] = [[] for _ in range(rows)]
-    for numbers, entries in found:
-        for number, entry in zip(numbers.tolist(), entries):
-            out[number].append(entry)
-    return pd.Series(out)
+class Pieces(NamedTuple):
+    """Different pieces with the first and last document that has each, sorted by anchor."""
+
+    anchor: np.ndarray
+    lo: np.ndarray
+    hi: np.ndarray
+    text: list[bytes]
+
+    @classmethod
+    def merged(cls, anchor: np.ndarray, lo: np.ndarray, hi: np.ndarray, text: list[bytes]) -> Pieces:
+        number: dict[bytes, int] = {}
+        which = np.fromiter((number.setdefault(t, len(number)) for t in text), dtype=np.int64, count=len(text))
+        least, most = np.full(len(number), np.iinfo(np.int64).max), np.full(len(number), np.iinfo(np.int64).min)
+        np.minimum.at(least, which, lo)
+        np.maximum.at(most, which, hi)
+        own = np.empty(len(number), dtype=np.uint64)
+        own[which] = anchor
+        order, different = np.argsort(own, kind="stable"), list(number)
+        return cls(own[order], least[order], most[order], [different[i] for i in order])
+
+    def packed(self, start: int, end: int) -> bytes:
+        """A range of the pieces as compressed bytes, which take half as much as rows when shuffled."""
+        sizes = np.fromiter(map(len, self.text[start:end]), dtype=np.uint8, count=end - start)
+        columns = (self.anchor[start:end], self.lo[start:end], self.hi[start:end], sizes)
+        return zstandard.compress(b"".join([*(c.tobytes() for c in columns), *self.text[start:end]]), 1)
+
+    @classmethod
+    def unpacked(cls, parts: Iterable[tuple[int, bytes]]) -> Pieces:
+        """Pieces of several ranges, given with the number in each."""
+        columns, text = [], []
+        for n, packed in parts:
+            data = zstandard.decompress(packed)
+            columns.append((np.frombuffer(data, np.uint64, n), np.frombuffer(data, np.int64, n, 8 * n),
+                            np.frombuffer(data, np.int64, n, 16 * n)))
+            ends = np.cumsum(np.frombuffer(data, np.uint8, n, 24 * n), dtype=np.int64) + 25 * n
+            text += [data[i:j] for i, j in zip([25 * n, *ends.tolist()], ends.tolist())]
+        return cls.merged(*map(np.concatenate, zip(*columns)), text)
 
 
 def _sorted_suffixes(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -216,21 +260,20 @@ def common_passages(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.cumsum(apart) - 1
 
 
-def _inner_repeats(rows: pd.DataFrame) -> pd.DataFrame:
+def inner_repeats(pieces_: Pieces) -> list[list[dict]]:
     """For each piece, the parts that other pieces have whose first document is earlier."""
-    rows = rows.sort_values("anchor", kind="stable", ignore_index=True)
-    inner: list[list] = [[] for _ in range(len(rows))]
-    company = np.flatnonzero(rows["anchor"].duplicated(keep=False).to_numpy())
+    inner: list[list] = [[] for _ in pieces_.text]
+    anchors = pieces_.anchor
+    beside = anchors[1:] == anchors[:-1]
+    company = np.flatnonzero(np.r_[beside, False] | np.r_[False, beside])  # no other piece has the others' passages
+    sizes = np.fromiter((len(pieces_.text[i]) + 1 for i in company), dtype=np.int64, count=len(company))
     at = 0
     while at < len(company):  # transforms of bounded size that keep the pieces of one anchor together
-        to, size, anchors = at, 0, rows["anchor"].to_numpy()
-        while to < len(company) and (size < CHUNK_BYTES // 4 or anchors[company[to]] == anchors[company[to - 1]]):
-            size += len(rows["piece"].iloc[company[to]])
+        to = at + int(np.searchsorted(np.cumsum(sizes[at:]), TRANSFORM_BYTES)) + 1
+        while to < len(company) and anchors[company[to]] == anchors[company[to - 1]]:
             to += 1
-        held = company[at:to]
-        texts = [rows["piece"].iloc[i] for i in held]
-        lengths = np.array([len(t) + 1 for t in texts])
-        codes = np.frombuffer(b"\0".join(texts) + b"\0", dtype=np.uint8).astype(np.int64) + 1
+        held, lengths = company[at:to], sizes[at:to]
+        codes = np.frombuffer(b"".join(pieces_.text[i] + b"\0" for i in held), dtype=np.uint8).astype(np.int64) + 1
         starts = np.cumsum(lengths) - lengths
         codes[starts + lengths - 1] = 0  # ends a piece
         owner = np.repeat(np.arange(len(held)), lengths)
@@ -238,8 +281,7 @@ def _inner_repeats(rows: pd.DataFrame) -> pd.DataFrame:
         order, passage = common_passages(codes)
         keep = whole[order]
         order, passage = order[keep], passage[keep]
-        first_doc = rows["lo"].to_numpy()[held]
-        doc = first_doc[owner[order]]
+        doc = pieces_.lo[held][owner[order]]
         edges = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
         least = np.repeat(np.minimum.reduceat(doc, edges), np.diff(np.r_[edges, len(doc)]))
         for position in np.sort(order[least < doc]).tolist():
@@ -250,7 +292,7 @@ def _inner_repeats(rows: pd.DataFrame) -> pd.DataFrame:
             else:
                 parts.append({"from": start, "to": start + LENGTH})
         at = to
-    return pd.DataFrame({"id": rows["id"], "lo": rows["lo"], "hi": rows["hi"], "inner": inner})
+    return inner
 
 
 def without_spans(data: bytes, spans: Iterable[tuple[int, int]]) -> tuple[int, int, bytes]:
@@ -279,35 +321,40 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     bitmap, shared = shared_anchors(rows)
 
-    @F.pandas_udf("array<struct<anchor: long, piece: binary>>")
-    def with_text(texts: pd.Series) -> pd.Series:
-        return _per_text(len(texts), [
-            (number, [{"anchor": a, "piece": data[i:j]} for a, i, j in
-                      zip(anchor.view(np.int64).tolist(), first.tolist(), last.tolist())])
-            for data, number, _, first, last, anchor in _shared_pieces(texts, bitmap.value)])
-
-    @F.pandas_udf("array<struct<id: long, start: int, to: int>>")
-    def with_place(texts: pd.Series) -> pd.Series:
-        return _per_text(len(texts), [
-            (number, [{"id": _piece_id(data[i:j]), "start": s, "to": s + j - i} for s, i, j in
-                      zip(start.tolist(), first.tolist(), last.tolist())])
-            for data, number, start, first, last, _ in _shared_pieces(texts, bitmap.value)])
-
-    def exploded(found: Column) -> DataFrame:
-        return rows.select("doc", F.explode(found).alias("at")).select("doc", "at.*")
+    chunks = shared * 2 * LENGTH // CHUNK_BYTES + 1
 
-    distinct = exploded(with_text("text")).groupBy("anchor", "piece").agg(F.min("doc").alias("lo"), F.max("doc").alias("hi"))
-    chunks = math.ceil(shared * 2 * LENGTH / CHUNK_BYTES) + 1
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            docs_of, found = batch["doc"].to_numpy(np.int64), []
+            for data, number, _, first, last, anchor in _shared_pieces(batch["text"], bitmap.value):
+                found.append((anchor, docs_of[number], docs_of[number], [data[i:j] for i, j in zip(first.tolist(), last.tolist())]))
+            if found:
+                anchor, lo, hi, text = zip(*found)
+                merged = Pieces.merged(*map(np.concatenate, (anchor, lo, hi)), [t for part in text for t in part])
+                # Chunks are ranges of anchors.
+                edges = np.searchsorted(merged.anchor, np.array([(i << 64) // chunks for i in range(chunks)], dtype=np.uint64))
+                yield pd.DataFrame([(c, j - i, merged.packed(i, j)) for c, (i, j) in
+                                    enumerate(zip(edges, [*edges[1:], len(merged.text)])) if j > i],
+                                   columns=["chunk", "n", "pieces"])
 
     def repeats(chunk: pd.DataFrame) -> pd.DataFrame:
-        return _inner_repeats(chunk.assign(id=[_piece_id(p) for p in chunk["piece"]]))
+        held = Pieces.unpacked(zip(chunk["n"], chunk["pieces"]))
+        out = pd.DataFrame({"id": list(map(_piece_id, held.text)), "lo": held.lo, "hi": held.hi, "inner": inner_repeats(held)})
+        return out[(out["lo"] < out["hi"]) | (out["inner"].map(len) > 0)]
 
-    repeated = (distinct.filter(F.col("lo").isNotNull()).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(chunks)))
-                .applyInPandas(repeats, "id long, lo long, hi long, inner array<struct<from: int, to: int>>")
-                .filter((F.col("lo") < F.col("hi")) | (F.size("inner") > 0)))
-    places = exploded(with_place("text"))
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            docs_of = batch["doc"].to_numpy(np.int64)
+            for data, number, start, first, last, _ in _shared_pieces(batch["text"], bitmap.value):
+                ids = [_piece_id(data[i:j]) for i, j in zip(first.tolist(), last.tolist())]
+                yield pd.DataFrame({"doc": docs_of[number], "id": ids, "start": start, "at_to": start + last - first})
+
+    known = rows.filter(F.col("doc").isNotNull())
+    repeated = (known.mapInPandas(collect, "chunk int, n int, pieces binary").groupBy("chunk")
+                .applyInPandas(repeats, "id long, lo long, hi long, inner array<struct<from: int, to: int>>"))
+    places = known.mapInPandas(place, "doc long, id long, start int, at_to int")
     whole = F.array(F.struct(F.lit(0).alias("from"), (F.col("at_to") - F.col("start")).alias("to")))
-    spans = (places.withColumnRenamed("to", "at_to").join(repeated, "id")
+    spans = (places.join(repeated, "id")
              .select("doc", "start", F.explode(F.when(F.col("doc") > F.col("lo"), whole).otherwise(F.col("inner"))).alias("part"))
              .groupBy(F.col("doc").alias("of"))
              .agg(F.collect_list(F.struct((F.col("start") + F.col("part.from")).alias("from"),
@@ -316,10 +363,14 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
     def clean(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
         out = []
-        for data, parts in zip(_bodies(texts), removed):
+        for data, parts in zip(map(zstandard.decompress, texts), removed):
             gone, runs, kept = without_spans(data, [(p["from"], p["to"]) for p in parts] if parts is not None else [])
             out.append((len(data), gone, runs, kept, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return (rows.join(spans, F.col("doc") == F.col("of"), "left")
+    @F.pandas_udf("binary")
+    def compressed(texts: pd.Series) -> pd.Series:
+        return pd.Series([zstandard.compress(t, 1) for t in _bodies(texts)])
+
+    return (rows.select("doc", compressed("text").alias("text")).join(spans, F.col("doc") == F.col("of"), "left")
             .select(F.col("doc").alias(key), clean("text", "spans").alias("clean")).select(key, "clean.*"))
