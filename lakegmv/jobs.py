@@ -158,7 +158,7 @@ def gmv_daily_snapshot(spark: SparkSession, root: str,
     path = work_folder(spark, root, "daily_history")
     table = f"{work_database(spark, root)}.{S.SNAPSHOT}"
     Sn.run_daily_snapshot(spark, logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO],
-                          snapshot_date, path, table, quality_path=work_folder(spark, root, "daily_quality"))
+                          snapshot_date, path, table, quality_path=work_folder(spark, root, "run_quality"))
     return spark.table(table).where(F.col("snapshot_date") == F.lit(snapshot_date))
 
 
@@ -352,9 +352,22 @@ def top_products_per_producer(spark: SparkSession, root: str, n: int = TOP_PRODU
 
 # --- data quality ----------------------------------------------------------------------
 
-def quality_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per log: rows received, kept and rejected by validation, and the share invalid."""
-    return Q.quality_counts(_logs(spark, root))
+def quality_counts(spark: SparkSession, root: str, snapshot_date: dt.date = DAILY_SNAPSHOT_DATE) -> DataFrame:
+    """Per log: rows received, kept and rejected by validation, and the share invalid.
+
+    What the run of ``snapshot_date`` saw of the logs is recorded beside that date, once.
+    """
+    logs = _logs(spark, root)
+    Q.record_run_quality(spark, logs, [snapshot_date], work_folder(spark, root, "run_quality"))
+    return Q.quality_counts(logs)
+
+
+def recorded_run_quality(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Validation and deduplication counts of each run (default: weekly), stored with its date and read back."""
+    days = weekly_runs() if dates is None else dates
+    path = work_folder(spark, root, "run_quality")
+    Q.record_run_quality(spark, _logs(spark, root), days, path)
+    return Q.recorded_run_quality(spark, path).where(F.col("snapshot_date").isin(*map(F.lit, days)))
 
 
 def daily_arrival_volume(spark: SparkSession, root: str) -> DataFrame:
@@ -456,3 +469,37 @@ def missing_snapshot_runs(spark: SparkSession, root: str, calendar: list[dt.date
 def validation_counts_by_run(spark: SparkSession, root: str, calendar: list[dt.date] | None = None) -> DataFrame:
     """Per scheduled run date and log: events arrived by then, and how many were rejected."""
     return Q.validation_counts_by_run(_logs(spark, root), weekly_runs() if calendar is None else calendar)
+
+
+def purchase_state_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each purchase ever had, with its first and last day."""
+    logs = _logs(spark, root)
+    return Sn.purchase_state_periods(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO])
+
+
+def snapshot_history_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the given history anew with one row per purchase and run date (once), and read the new one."""
+    folder = copy_folder(spark, root, "compacted_history", [S.SNAPSHOT])
+    path = finished_copy(spark, folder)
+    if path is None:
+        path = new_copy(folder)
+        H.append_snapshot(Hr.one_row_per_run(_history(spark, root)), path)
+    return H.read_snapshots(spark, path)
+
+
+def gmv_current_rebuilt(spark: SparkSession, root: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """Current daily GMV of the history that runs on the given dates (default: weekly) should have written."""
+    logs = _logs(spark, root)
+    days = weekly_runs() if dates is None else dates
+    return G.gmv_current(Sn.snapshot_series(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days))
+
+
+def gmv_by_producer_month(spark: SparkSession, root: str) -> DataFrame:
+    """GMV per producer and order month, now and at the month's close."""
+    return Hr.gmv_by_producer_month(_history(spark, root), conform_purchase_log(spark, root))
+
+
+def item_value_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Item values that changed after their purchase was first stored in the history."""
+    return Hr.item_value_corrections(_history(spark, root), conform_purchase_log(spark, root),
+                                     conform_product_item_log(spark, root))

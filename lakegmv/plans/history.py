@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from lakegmv import schemas as S
 from lakegmv.functions.dates import to_date
 from lakegmv.functions.money import round_money, sum_money
-from lakegmv.functions.validation import gmv_eligible
-from lakegmv.operators.latest import latest_per_key
+from lakegmv.functions.validation import gmv_eligible, is_valid
+from lakegmv.operators.latest import latest_per_key, newest_struct
+from lakegmv.operators.versions import version_intervals
 from lakegmv.plans.gmv import known_as_of, latest_snapshot
+from lakegmv.plans.state import latest_events
 
 # Fields whose change between two stored states of a purchase is reported, in reporting order.
 TRACKED_FIELDS = ("order_date", "release_date", "purchase_status", "purchase_value", "subsidiary")
@@ -84,11 +86,13 @@ def snapshot_run_summary(history: DataFrame) -> DataFrame:
 
 def _run_totals(history: DataFrame) -> DataFrame:
     """One unordered row per stored run with its row count, purchases and GMV."""
-    rows = history.select(*S.SNAPSHOT_COLUMNS)
-    counts = rows.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("row_count"),
-                                               F.count_distinct("purchase_id").alias("purchases"))
-    gmv = one_row_per_run(rows).groupBy("snapshot_date").agg(sum_money("purchase_value").alias("gmv"))
-    return counts.join(gmv, "snapshot_date").select("snapshot_date", "row_count", "purchases", "gmv")
+    rows = history.select(*S.SNAPSHOT_COLUMNS).where(F.col("snapshot_date").isNotNull())
+    newest = newest_struct(rows, ["snapshot_date", "purchase_id"], S.SNAPSHOT_TIEBREAK, [])
+    per_purchase = (rows.groupBy("snapshot_date", "purchase_id")
+                    .agg(F.count(F.lit(1)).alias("_copies"), F.max(newest).alias("_newest")))
+    return per_purchase.groupBy("snapshot_date").agg(
+        F.sum("_copies").alias("row_count"), F.count("purchase_id").alias("purchases"),
+        sum_money(F.col("_newest.purchase_value")).alias("gmv"))
 
 
 def run_anomalies(history: DataFrame, threshold: float = 0.3) -> DataFrame:
@@ -179,3 +183,43 @@ def missing_snapshot_runs(history: DataFrame, calendar: Sequence[dt.date]) -> Da
     scheduled = spark.createDataFrame([(d,) for d in days], "snapshot_date date")
     stored = history.select("snapshot_date").distinct()
     return scheduled.join(stored, "snapshot_date", "left_anti").orderBy("snapshot_date")
+
+
+def gmv_by_producer_month(history: DataFrame, purchases: DataFrame) -> DataFrame:
+    """GMV per producer and order month as it stands now and as it stood when the month closed.
+
+    At close, a purchase counts with its newest row for that month stored by the month's last day. The producer is that of
+    the purchase's current event; purchases without one form a group of their own.
+    """
+    rows = history.select(*S.SNAPSHOT_COLUMNS, F.trunc("order_date", "month").alias("order_month"))
+    by_close = rows.where(F.col("snapshot_date") <= F.last_day("order_date"))
+    closed = latest_per_key(by_close, ["purchase_id", "order_month"], "snapshot_date", S.SNAPSHOT_TIEBREAK)
+    counted = (latest_snapshot(rows).withColumn("_now", F.lit(True))
+               .unionByName(closed.withColumn("_now", F.lit(False))))
+    producers = latest_events(purchases, S.PURCHASE).select("purchase_id", "producer_id")
+    now = F.col("_now")
+    totals = counted.join(producers, "purchase_id", "left").groupBy("producer_id", "order_month").agg(
+        sum_money(F.when(now, F.col("purchase_value"))).alias("gmv"),
+        sum_money(F.when(~now, F.col("purchase_value"))).alias("gmv_at_close"),
+        F.count(F.when(now, F.col("purchase_id"))).alias("purchase_count"),
+        F.count(F.when(~now, F.col("purchase_id"))).alias("count_at_close"))
+    change = F.coalesce("gmv", F.lit(0.0)) - F.coalesce("gmv_at_close", F.lit(0.0))
+    return totals.withColumn("gmv_change", round_money(change))
+
+
+def item_value_corrections(history: DataFrame, purchases: DataFrame, items: DataFrame) -> DataFrame:
+    """Days on which the item value of a purchase changed after the purchase was first stored.
+
+    Values are compared from one arrival day to the next, as rounded for the history. An item's first
+    value corrects nothing.
+    """
+    arrived = items.where(is_valid(S.PRODUCT_ITEM) & F.col(S.ARRIVAL_DATE).isNotNull())
+    by_day = Window.partitionBy("prod_item_id").orderBy("valid_from")
+    values = (version_intervals(arrived, "prod_item_id", S.ARRIVAL_DATE, S.ARRIVAL_TS, S.tiebreak_columns(S.PRODUCT_ITEM))
+              .select("prod_item_id", F.col("valid_from").alias("corrected_on"), round_money("purchase_value").alias("new_value"),
+                      F.lag(round_money("purchase_value")).over(by_day).alias("old_value")))
+    stored = history.groupBy("purchase_id").agg(F.min("snapshot_date").alias("first_stored"))
+    current = latest_events(purchases, S.PURCHASE).select("purchase_id", "prod_item_id")
+    return (stored.join(current, "purchase_id").join(values.where(F.col("old_value") != F.col("new_value")), "prod_item_id")
+            .where(F.col("corrected_on") > F.col("first_stored"))
+            .select("purchase_id", "prod_item_id", "first_stored", "corrected_on", "old_value", "new_value"))

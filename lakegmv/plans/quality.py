@@ -10,22 +10,24 @@ task.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegmv import schemas as S
 from lakegmv.functions.dates import distinct_sorted
 from lakegmv.functions.money import round_money, sum_rounded_money
 from lakegmv.functions.validation import exclusion_reason, gmv_eligible, is_valid, reject_reason
-from lakegmv.operators.latest import newest_struct
 from lakegmv.plans.gmv import latest_snapshot
 from lakegmv.plans.state import latest_events, purchase_state, valid_events
-from lakegmv.session import finished_copy, new_copy
+from lakegmv.session import finished_copy, new_copy, path_exists
 
 Tables = Mapping[str, DataFrame]
 
+COPIES_PER_PART = 1_000_000  # copies of one event that a task writes out at once
+RUN_COUNTS = "snapshot_date date, source_table string, received bigint, rejected bigint, superseded bigint"
+
 
 def _stack(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
@@ -37,9 +39,7 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
 def quality_counts(logs: Tables) -> DataFrame:
     """Per log: rows received, kept and rejected by validation, and the percentage invalid.
 
-    The daily run records these counts beside its snapshot date
-    (``run_daily_snapshot(quality_path=...)``, read back with
-    ``recorded_quality``), so each run's intake can be compared with the last.
+    ``record_run_quality`` stores what single runs saw, so each run's intake can be compared with the last.
     """
     frames = []
     for table in S.CDC_LOGS:
@@ -52,6 +52,51 @@ def quality_counts(logs: Tables) -> DataFrame:
     return _stack(frames)
 
 
+def run_quality(logs: Tables, dates: Sequence[str | dt.date]) -> DataFrame:
+    """Per run date and log: events that had arrived by then, those rejected, and those superseded.
+
+    All dates are answered in one pass. Each log is reduced to counts per arrival day, with a key counted on
+    the day of its first valid event, and the days are added up onto the run dates after them. Events without an
+    arrival date belong to no run.
+    """
+    days = distinct_sorted(dates)
+    spark = logs[S.PURCHASE].sparkSession
+    frames = [spark.createDataFrame([(d, t, 0, 0, 0) for d in days for t in S.CDC_LOGS], RUN_COUNTS)]
+    later_runs = F.explode(F.filter(F.array(*map(F.lit, days)).cast("array<date>"), lambda d: d >= F.col(S.ARRIVAL_DATE)))
+    for table in S.CDC_LOGS:
+        volume = logs[table].groupBy(S.ARRIVAL_DATE).agg(F.count(F.lit(1)).alias("received"),
+                                                         F.count_if(~is_valid(table)).alias("rejected"))
+        keys = (valid_events(logs[table], table).groupBy(S.BUSINESS_KEYS[table])
+                .agg(F.min(S.ARRIVAL_DATE).alias(S.ARRIVAL_DATE)).groupBy(S.ARRIVAL_DATE).agg(F.count(F.lit(1)).alias("keys")))
+        for counts, superseded in ((volume, F.col("received") - F.col("rejected")), (keys, -F.col("keys"))):
+            frames.append(counts.select(
+                later_runs.alias("snapshot_date"), F.lit(table).alias("source_table"),
+                *(F.col(c) if c in counts.columns else F.lit(0).cast("long").alias(c) for c in ("received", "rejected")),
+                superseded.alias("superseded")))
+    return (_stack(frames).groupBy("snapshot_date", "source_table")
+            .agg(*(F.sum(c).alias(c) for c in ("received", "rejected", "superseded"))))
+
+
+def record_run_quality(spark: SparkSession, logs: Tables, dates: Sequence[str | dt.date], path: str) -> None:
+    """Store the counts of each run beside its date, unless they are there already.
+
+    One call adds one file, with all counts or, if it is cut short, none.
+    """
+    stored = set()
+    if path_exists(spark, path):
+        stored = {r.snapshot_date for r in spark.read.schema(RUN_COUNTS).parquet(path)
+                  .select("snapshot_date").distinct().collect()}
+    if new := [d for d in distinct_sorted(dates) if d not in stored]:
+        run_quality(logs, new).coalesce(1).write.mode("append").parquet(path)
+
+
+def recorded_run_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The stored counts of all runs, one row per run and log, with the share invalid."""
+    return spark.read.schema(RUN_COUNTS).parquet(path).select(
+        "snapshot_date", "source_table", "received", (F.col("received") - F.col("rejected")).alias("kept"), "rejected",
+        "superseded", F.when(F.col("received") > 0, F.col("rejected") * 100.0 / F.col("received")).alias("pct_invalid"))
+
+
 def daily_arrival_volume(logs: Tables) -> DataFrame:
     """Rows received and rejected per log and arrival day; days without arrivals have no row."""
     frames = [logs[t].groupBy(F.lit(t).alias("source_table"), S.ARRIVAL_DATE)
@@ -142,39 +187,32 @@ def conflicting_events(logs: Tables) -> DataFrame:
 def superseded_events(logs: Tables) -> DataFrame:
     """Valid events that lost to a newer version of their key, or are extra copies of the winner.
 
-    Every valid row is compared with its key's winner (one row per key from a
-    map-side combined aggregate; skewed keys are split by adaptive execution).
-    Losing rows are emitted as they are. Copies of the winner are counted per
-    key and input partition, so even a group of copies holding a third of a
-    log is expanded by many tasks, each at most one input partition's worth;
-    exactly one copy per key (in its lowest partition) is held back.
+    A key's winner arrived at the key's newest time, so all rows but one of that time are superseded, and all
+    rows of earlier times. Rows are counted per key and time and written out again from the counts, in
+    parts of ``COPIES_PER_PART``. Keys, times and parts are shuffled together, so neither a key nor a group
+    of copies that holds a third of a log meets in one task.
     """
     frames = []
     for table in S.CDC_LOGS:
-        key = S.BUSINESS_KEYS[table]
-        cols = S.columns(table)
-        valid = valid_events(logs[table], table).select(*cols)
-        packed = newest_struct(valid, [key], [S.ARRIVAL_TS], S.tiebreak_columns(table))
-        winners = valid.groupBy(F.col(key).alias("_key")).agg(F.max(packed).alias("_winner"))
-        tagged = valid.select(F.col(key).alias("event_key"), S.ARRIVAL_TS, packed.alias("_row"),
-                              F.spark_partition_id().alias("_part"))
-        judged = tagged.join(winners, tagged.event_key == winners._key, "inner")
-        losers = judged.where(F.col("_row") != F.col("_winner")).select("event_key", S.ARRIVAL_TS)
-        copies = (judged.where(F.col("_row") == F.col("_winner"))
-                  .groupBy("event_key", S.ARRIVAL_TS, "_part").agg(F.count(F.lit(1)).alias("_n")))
-        first = Window.partitionBy("event_key")
-        extra_copies = (copies
-                        .withColumn("_n", F.col("_n") - F.when(F.col("_part") == F.min("_part").over(first), 1)
-                                    .otherwise(0))
-                        .where(F.col("_n") > 0)
-                        .select("event_key", S.ARRIVAL_TS,
-                                F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_one"))
-                        .drop("_one"))
-        frames.append(losers.unionByName(extra_copies)
-                      .select(F.lit(table).alias("source_table"), "event_key", S.ARRIVAL_TS))
+        counts = (valid_events(logs[table], table).groupBy(F.col(S.BUSINESS_KEYS[table]).alias("event_key"), S.ARRIVAL_TS)
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        newest = (counts.groupBy(F.col("event_key").alias("_key")).agg(F.max(F.struct(S.ARRIVAL_TS, "_n")).alias("_newest"))
+                  .select("_key", F.col(f"_newest.{S.ARRIVAL_TS}").alias("_time"), _last_part("_newest._n").alias("_winner_part")))
+        parts = counts.withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), _last_part("_n"))))
+        winner = ((F.col("event_key") == F.col("_key")) & F.col(S.ARRIVAL_TS).eqNullSafe(F.col("_time"))
+                  & (F.col("_part") == F.col("_winner_part")))
+        rows = F.least(F.col("_n") - F.col("_part") * COPIES_PER_PART, F.lit(COPIES_PER_PART))
+        lost = rows - F.when(F.col("_key").isNotNull(), 1).otherwise(0)
+        frames.append(parts.join(newest, winner, "left")
+                      .select(F.lit(table).alias("source_table"), "event_key", S.ARRIVAL_TS,
+                              F.explode(F.array_repeat(F.lit(1), lost.cast("int"))).alias("_one")).drop("_one"))
     return _stack(frames)
 
 
+def _last_part(rows: str) -> Column:
+    return F.floor((F.col(rows) - 1) / COPIES_PER_PART)
+
+
 def rejected_events(logs: Tables) -> DataFrame:
     """Every rejected log row, repeats kept, with its table and the first rule it breaks."""
     frames = [logs[t].where(~is_valid(t)).select(
@@ -310,7 +348,7 @@ def stale_gmv_purchases(history: DataFrame, logs: Tables) -> DataFrame:
 __all__ = [
     "business_indicators", "conflicting_events", "constraint_violations", "daily_arrival_volume",
     "dedup_counts", "exact_duplicate_events", "gmv_exclusion_reasons", "late_arrival_profile", "orphan_events",
-    "quality_counts", "quarantine_rows", "reject_rise_anomalies", "rejected_events", "required_null_counts",
+    "quality_counts", "quarantine_rows", "record_run_quality", "recorded_run_quality", "run_quality", "reject_rise_anomalies", "rejected_events", "required_null_counts",
     "stale_gmv_purchases", "superseded_events", "validation_counts_by_run", "write_quarantine",
 ]
 

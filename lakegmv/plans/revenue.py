@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lakegmv import schemas as S
 from lakegmv.functions.dates import year_bounds
 from lakegmv.functions.money import EXACT_PRECISION, EXACT_SCALE
-from lakegmv.operators.topn import rank_within, top_k, top_n_per_group
+from lakegmv.operators.topn import rank_in_bands, top_k, top_n_per_group
 from lakegmv.plans.state import latest_events
 
 
@@ -90,8 +90,7 @@ def producer_revenue_by_year(lines: DataFrame) -> DataFrame:
     """Revenue per producer and release year, ranked within the year (ties by producer id)."""
     yearly = (lines.groupBy("producer_id", F.year("release_date").alias("release_year"))
               .agg(exact_sum("purchase_value").alias("total_revenue")))
-    return yearly.withColumn("rank_in_year", F.row_number().over(
-        rank_within("release_year", "total_revenue", "producer_id")))
+    return rank_in_bands(yearly, "release_year", "total_revenue", "producer_id", "rank_in_year")
 
 
 def top_producers(purchases: DataFrame, items: DataFrame, year: int = 2021, k: int = 50) -> DataFrame:

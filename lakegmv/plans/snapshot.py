@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakegmv import schemas as S
@@ -19,7 +19,7 @@ from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid
 from lakegmv.operators.versions import explode_onto_dates, valid_on, version_intervals
 from lakegmv.plans.gmv import latest_snapshot
-from lakegmv.plans.quality import quality_counts
+from lakegmv.plans.quality import record_run_quality
 from lakegmv.plans.state import purchase_state
 from lakegmv.session import ensure_checkpoint_dir, path_exists
 from lakegmv.sources import history as H
@@ -143,17 +143,12 @@ def run_daily_snapshot(spark: SparkSession, purchases: DataFrame, items: DataFra
 
     Reruns of a date add no rows and never touch stored ones. With
     ``quality_path`` the run also records, beside its snapshot date, how many
-    events of each log it saw and rejected (a count pass that reads only the
-    columns validation needs). Returns True when this call wrote the run.
+    events of each log it saw, rejected and superseded. Returns True when this call wrote the run.
     """
     day = to_date(snapshot_date)
     pending = day not in H.committed_runs(spark, path)
     if pending and quality_path is not None:
-        # Recorded before the append: a run cut short records again, and readers keep one copy.
-        seen = {S.PURCHASE: purchases, S.PRODUCT_ITEM: items, S.EXTRA_INFO: extra}
-        counts = quality_counts({t: df.where(F.col(S.ARRIVAL_DATE) <= F.lit(day)) for t, df in seen.items()})
-        (counts.select(F.lit(day).alias("snapshot_date"), "source_table", "received", "rejected")
-         .coalesce(1).write.mode("append").parquet(quality_path))
+        record_run_quality(spark, {S.PURCHASE: purchases, S.PRODUCT_ITEM: items, S.EXTRA_INFO: extra}, [day], quality_path)
     written = pending and bool(H.append_snapshot_once(build_snapshot(purchases, items, extra, day), path, [day]))
     if table is not None:
         H.create_snapshot_table(spark, table, path)
@@ -161,14 +156,6 @@ def run_daily_snapshot(spark: SparkSession, purchases: DataFrame, items: DataFra
     return bool(written)
 
 
-def recorded_quality(spark: SparkSession, quality_path: str) -> DataFrame:
-    """Validation counts recorded by daily runs: one row per run and log, with the share invalid."""
-    rows = spark.read.parquet(quality_path).dropDuplicates(["snapshot_date", "source_table"])
-    return rows.select(
-        "snapshot_date", "source_table", "received", (F.col("received") - F.col("rejected")).alias("kept"),
-        "rejected", F.when(F.col("received") > 0, F.col("rejected") * 100.0 / F.col("received")).alias("pct_invalid"))
-
-
 def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFrame, extra: DataFrame,
                        dates: Sequence[str | dt.date], path: str, table: str | None = None,
                        dates_per_job: int = 26) -> list[dt.date]:
@@ -195,6 +182,45 @@ def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFra
     return written
 
 
+def purchase_state_periods(purchases: DataFrame, items: DataFrame, extra: DataFrame) -> DataFrame:
+    """Every purchase's states as spans of days, ``valid_from`` to ``valid_to`` (the last day; NULL if still valid).
+
+    On any day inside a span, the state is what ``purchase_state`` gives for that day as cutoff. Versions of the three
+    logs are joined where their days overlap, and neighbouring spans with equal states are merged.
+    """
+    def spans(df: DataFrame, table: str) -> DataFrame:
+        arrived = df.where(is_valid(table) & F.col(S.ARRIVAL_DATE).isNotNull())
+        return version_intervals(arrived, S.BUSINESS_KEYS[table], S.ARRIVAL_DATE, S.ARRIVAL_TS, S.tiebreak_columns(table))
+
+    def overlay(state: DataFrame, versions: DataFrame, key: str, value: str) -> DataFrame:
+        """Cut the state's spans where a value changes; before its first version it is NULL."""
+        known = versions.select(F.col(key).alias("_key"), F.col(value).alias("_value"), F.col("valid_from").alias("_from"),
+                                F.col("valid_to").alias("_to"))
+        pending = known.groupBy("_key").agg(F.min("_from").alias("_to")).select(
+            "_key", F.lit(None).cast(known.schema["_value"].dataType).alias("_value"),
+            F.lit(None).cast("date").alias("_from"), "_to")
+        overlap = ((F.col(key) == F.col("_key"))
+                   & (F.col("_from").isNull() | F.col("valid_to").isNull() | (F.col("_from") < F.col("valid_to")))
+                   & (F.col("_to").isNull() | (F.col("_to") > F.col("valid_from"))))
+        return (state.join(known.unionByName(pending), overlap, "left")
+                .withColumns({"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to"),
+                              value: F.col("_value")})
+                .drop("_key", "_value", "_from", "_to"))
+
+    state = spans(purchases, S.PURCHASE).select("purchase_id", "prod_item_id", "order_date", "release_date",
+                                                "purchase_status", "valid_from", "valid_to")
+    state = overlay(state, spans(extra, S.EXTRA_INFO), "purchase_id", "subsidiary")
+    state = overlay(state, spans(items, S.PRODUCT_ITEM), "prod_item_id", "purchase_value")
+    fields = ("order_date", "release_date", "purchase_status", "purchase_value", "subsidiary")
+    days = Window.partitionBy("purchase_id").orderBy("valid_from")
+    packed = state.select("purchase_id", "valid_from", F.struct(
+        *(round_money(c).alias(c) if c == "purchase_value" else F.col(c) for c in fields)).alias("_state"))
+    changed = (packed.withColumn("_before", F.lag("_state").over(days))
+               .where(F.col("_before").isNull() | ~F.col("_state").eqNullSafe(F.col("_before"))))
+    return changed.select("purchase_id", "valid_from", F.date_sub(F.lead("valid_from").over(days), 1).alias("valid_to"),
+                          *(F.col(f"_state.{c}").alias(c) for c in fields))
+
+
 def changed_snapshot_rows(purchases: DataFrame, items: DataFrame, extra: DataFrame, history: DataFrame,
                           snapshot_date: str | dt.date) -> DataFrame:
     """Rows a change-only run stores: eligible purchases whose state differs from their last stored row.

@@ -84,26 +84,31 @@ def append_snapshot(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-RUNS_FOLDER = "_runs"
+BEGUN_FOLDER, RUNS_FOLDER = "_begun", "_runs"
 
 
-def committed_runs(spark: SparkSession, path: str) -> set[dt.date]:
-    """Snapshot dates whose append finished, from the run markers kept beside the data.
+def _marked_runs(spark: SparkSession, path: str, folder: str) -> set[dt.date] | None:
+    """Snapshot dates marked in a folder beside the data, or None without such a folder.
 
-    The markers live in a folder starting with ``_``, which table and path
-    readers skip. One row per run: a calendar's worth, safe to collect.
+    Its name starts with ``_``, so table and path readers skip it. It has one row per run: a calendar's
+    worth, safe to collect.
     """
-    runs = f"{path.rstrip('/')}/{RUNS_FOLDER}"
-    if not path_exists(spark, runs):
-        return set()
-    marks = spark.read.schema("snapshot_date date").parquet(runs)  # a mark cut short leaves no file to infer from
-    return {r.snapshot_date for r in marks.distinct().collect()}
+    marks = f"{path.rstrip('/')}/{folder}"
+    if not path_exists(spark, marks):
+        return None
+    rows = spark.read.schema("snapshot_date date").parquet(marks)  # a mark cut short leaves no file to infer from
+    return {r.snapshot_date for r in rows.distinct().collect()}
+
+
+def committed_runs(spark: SparkSession, path: str) -> set[dt.date]:
+    """Snapshot dates whose append finished."""
+    return _marked_runs(spark, path, RUNS_FOLDER) or set()
 
 
-def mark_runs(spark: SparkSession, path: str, snapshot_dates: Sequence[dt.date]) -> None:
-    """Record that the appends of ``snapshot_dates`` completed."""
+def mark_runs(spark: SparkSession, path: str, snapshot_dates: Sequence[dt.date], folder: str = RUNS_FOLDER) -> None:
+    """Record that the appends of ``snapshot_dates`` completed (or, in ``BEGUN_FOLDER``, that they begin)."""
     marks = spark.createDataFrame([(d,) for d in snapshot_dates], "snapshot_date date")
-    marks.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{RUNS_FOLDER}")
+    marks.coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{folder}")
 
 
 def stored_dates(spark: SparkSession, path: str, snapshot_dates: Sequence[dt.date]) -> set[dt.date]:
@@ -119,9 +124,10 @@ def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.d
     """Append the rows of ``snapshot_dates`` unless already stored; returns the dates written.
 
     A date whose append completed is skipped outright, so a rerun adds nothing
-    and reads nothing. A date with rows but no completion mark (a run cut
+    and reads nothing. A date that was begun but not completed (a run cut
     short) is finished with an anti-join on ``(snapshot_date, purchase_id)``,
-    so no row is ever stored twice and no stored row changes. Assumes one
+    so no row is ever stored twice and no stored row changes. Only then, or on the first
+    call for a folder, are stored rows read. Assumes one
     writer at a time, as a daily schedule with a single active run gives.
     """
     spark = df.sparkSession
@@ -130,11 +136,13 @@ def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.d
     if not todo:
         return []
     rows = df.where(F.col("snapshot_date").isin(*[F.lit(d) for d in todo]))
-    partial = stored_dates(spark, path, todo)
+    begun = _marked_runs(spark, path, BEGUN_FOLDER)
+    partial = stored_dates(spark, path, todo if begun is None else sorted(begun.intersection(todo)))
     if partial:
         existing = (read_snapshots(spark, path).select("snapshot_date", "purchase_id")
                     .where(F.col("snapshot_date").isin(*[F.lit(d) for d in sorted(partial)])))
         rows = rows.join(existing, ["snapshot_date", "purchase_id"], "left_anti")
+    mark_runs(spark, path, todo, BEGUN_FOLDER)
     append_snapshot(rows, path)
     mark_runs(spark, path, todo)
     return todo

@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, duckdb_rows, spark_rows
 ORDERED = {"gmv_current_daily", "gmv_current_retractions", "gmv_as_of_period", "gmv_as_of_retractions",
            "gmv_restatement_diff", "purchase_audit_trail", "top_producers_by_year", "top_products_per_producer",
            "snapshot_run_summary", "run_anomalies", "gmv_from_logs", "gmv_as_of_rebuilt", "gmv_current_monthly",
-           "missing_snapshot_runs"}
+           "missing_snapshot_runs", "gmv_current_rebuilt"}
 SLOW = {"gmv_snapshot_backfill"}
 
 

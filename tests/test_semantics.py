@@ -10,6 +10,7 @@ from lakegmv import schemas as S
 from lakegmv.functions.money import round_money, sum_money, sum_rounded_money
 from lakegmv.operators.latest import latest_per_key
 from lakegmv.plans import gmv as G
+from lakegmv.plans import quality as Q
 from lakegmv.plans import revenue as R
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
@@ -316,7 +317,7 @@ def test_daily_run_records_its_validation_counts(spark, scratch):
     quality = f"{scratch}-quality"
     assert Sn.run_daily_snapshot(spark, p, i, x, D(2023, 1, 31), scratch, quality_path=quality)
     assert not Sn.run_daily_snapshot(spark, p, i, x, D(2023, 1, 31), scratch, quality_path=quality)
-    got = sorted((r.source_table, r.received, r.rejected) for r in Sn.recorded_quality(spark, quality).collect())
+    got = sorted((r.source_table, r.received, r.rejected) for r in Q.recorded_run_quality(spark, quality).collect())
     assert got == [("product_item", 1, 1), ("purchase", 2, 1), ("purchase_extra_info", 1, 0)]
 
 
