@@ -65,11 +65,16 @@ def new_copy(folder: str) -> str:
     return f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
 
 
-def finished_copy(spark: SparkSession, folder: str) -> str | None:
-    """The attempt in ``folder`` that was written to its end, or None; those cut short lack the marker."""
+def finished_copies(spark: SparkSession, folder: str) -> list[str]:
+    """The attempts in ``folder``, which may be a glob, that were written to their end; those cut short lack the marker."""
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/*/_SUCCESS")
     found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
-    return min((status.getPath().getParent().toString() for status in found or []), default=None)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
+def finished_copy(spark: SparkSession, folder: str) -> str | None:
+    """One finished attempt in ``folder``, always the same, or None."""
+    return next(iter(finished_copies(spark, folder)), None)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

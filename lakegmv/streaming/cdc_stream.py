@@ -10,15 +10,18 @@ State is kept in Parquet tables under an output folder, written only by a
 * ``versions/<log>``: per micro-batch, the newest valid event of every key the
   batch touched (the upsert). The current version of a key is its row from the
   highest batch, so reading the table gives one row per key: an upsert applied
-  on read, with no file ever rewritten. For the purchase-state stream the
-  merge itself runs in Spark's state store (a streaming ``max`` per key), so a
-  micro-batch costs the size of the batch.
+  on read, with no file ever rewritten. Every ``GENERATION`` batches, the
+  current versions are folded into the base of a new generation, and older files
+  are not read again. For the purchase-state stream the merge itself runs in
+  Spark's state store (a streaming ``max`` per key), so a micro-batch costs the
+  size of the batch.
 * ``gmv_deltas``: per micro-batch and (order date, subsidiary), what the batch
   added to and retracted from GMV: the eligible state of every affected
   purchase after the batch minus its eligible state before it.
 * ``purchase_state``: the current-state table keyed by ``purchase_id``; each
-  run appends the purchases whose assembled state changed, and a purchase's
-  current row is the one from its latest run.
+  run assembles the purchases touched since the last one and appends those that
+  changed, and a purchase's current row is the one from its latest run.
+  ``upserted`` records how far each log has been taken into it.
 * ``quality``: per micro-batch and log, rows received and rejected;
   ``quarantine/<log>``: the rejected rows, whole, with their reason.
 
@@ -26,7 +29,8 @@ Spark replays a micro-batch after a failure with the same id and the same
 input. Everything a batch writes is a pure function of the input up to that
 batch, tagged with its id, so a replay writes identical rows and every reader
 keeps one copy per batch id: a restart neither loses nor double-applies
-events. There is no watermark: an event of any lateness is applied, and an
+events. A micro-batch reads about ``BATCH_BYTES`` of each log at most, so a
+backlog is worked off in several. There is no watermark: an event of any lateness is applied, and an
 event older than the stored version never replaces it.
 """
 
@@ -34,6 +38,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +50,7 @@ from lakegmv.functions.validation import gmv_eligible, is_valid, reject_reason
 from lakegmv.operators.latest import latest_per_key, newest_struct
 from lakegmv.plans.gmv import order_report
 from lakegmv.plans.state import purchase_state
-from lakegmv.session import is_file, path_exists
+from lakegmv.session import finished_copies, finished_copy, is_file, new_copy, path_exists
 from lakegmv.sources import cdc
 
 SOURCE = "_source_table"
@@ -57,7 +62,11 @@ GMV_DELTAS = "gmv_deltas"
 QUALITY = "quality"
 QUARANTINE = "quarantine"
 STATE_TABLE = "purchase_state"
+UPSERTED = "upserted"
 RUN = "_run_id"
+BATCH_BYTES = 64 << 30
+#: Micro-batches between two folds of the stored versions. A store keeps the value it was begun with.
+GENERATION = 32
 
 
 def wide_columns() -> list[str]:
@@ -79,6 +88,8 @@ def read_log_stream(spark: SparkSession, path: str, table: str,
     reader = spark.readStream.schema(S.SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         stream = reader.option("pathGlobFilter", name).parquet(folder)
@@ -119,6 +130,42 @@ def _read_tagged(spark: SparkSession, path: str, schema: StructType, upto_batch:
     return df
 
 
+def _stored_versions(spark: SparkSession, out: str, table: str, upto_batch: int | None = None) -> DataFrame:
+    """Rows tagged with their batch, among them every key's version as of ``upto_batch`` (default: the last one).
+
+    Only the generation that the batch belongs to is read: its base and its batches.
+    """
+    folder = f"{out}/{VERSIONS}/{table}"
+    schema = _with(S.SCHEMAS[table], f"{BATCH} bigint")
+    if upto_batch is None:
+        generation = max((int(base.split("/")[-3]) for base in finished_copies(spark, f"{folder}/*/base")), default=0)
+    else:
+        generation = max(upto_batch, 0) // GENERATION
+    base = finished_copy(spark, f"{folder}/{generation}/base")
+    if generation and base is None:
+        raise FileNotFoundError(f"{folder}/{generation} has no base; was it begun with another GENERATION?")
+    parts = [spark.read.schema(schema).parquet(base)] if base else []
+    batches = _read_tagged(spark, f"{folder}/{generation}/batches", schema, upto_batch)
+    parts += [] if batches is None else [batches]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _append_versions(spark: SparkSession, rows: DataFrame, batch_id: int, out: str, table: str) -> None:
+    """Store a batch's versions, in a new generation if the last one is full.
+
+    The first batch of a generation writes its base before anything else. What it folds is
+    complete by then, so a repeated batch finds or makes the same base.
+    """
+    generation = batch_id // GENERATION
+    folder = f"{out}/{VERSIONS}/{table}/{generation}"
+    if generation and finished_copy(spark, f"{folder}/base") is None:
+        last = _stored_versions(spark, out, table, generation * GENERATION - 1)
+        (latest_per_key(last, S.BUSINESS_KEYS[table], [BATCH], S.columns(table))
+         .write.parquet(new_copy(f"{folder}/base")))
+    (rows.select(*S.columns(table), F.lit(batch_id).cast("bigint").alias(BATCH))
+     .write.mode("append").parquet(f"{folder}/batches"))
+
+
 def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int | None = None,
                      keys: DataFrame | None = None) -> DataFrame:
     """One row per key: its version from the latest batch (up to ``upto_batch``) that touched it.
@@ -129,10 +176,7 @@ def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int
     """
     cols = S.columns(table)
     key = S.BUSINESS_KEYS[table]
-    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{table}", _with(S.SCHEMAS[table], f"{BATCH} bigint"), upto_batch)
-    if tagged is None:
-        return spark.createDataFrame([], S.SCHEMAS[table])
-    tagged = tagged.select(*cols, BATCH)
+    tagged = _stored_versions(spark, out, table, upto_batch)
     if keys is not None:
         tagged = tagged.join(keys.select(F.col(keys.columns[0]).alias(key)).distinct(), key, "left_semi")
     return latest_per_key(tagged, key, [BATCH], cols).select(*cols)
@@ -156,12 +200,10 @@ def _upsert_versions(spark: SparkSession, batch: DataFrame, batch_id: int, out:
     """Merge the batch's newest valid event per key with the stored version; store the winners."""
     for table in S.CDC_LOGS:
         key = S.BUSINESS_KEYS[table]
-        cols = S.columns(table)
         incoming = _log_rows(batch, table).where(is_valid(table))
         stored = current_versions(spark, out, table, batch_id - 1, incoming.select(key))
         winners = latest_per_key(incoming.unionByName(stored), key, S.ARRIVAL_TS, S.tiebreak_columns(table))
-        (winners.select(*cols, F.lit(batch_id).cast("bigint").alias(BATCH))
-         .write.mode("append").parquet(f"{out}/{VERSIONS}/{table}"))
+        _append_versions(spark, winners, batch_id, out, table)
 
 
 def _affected_purchases(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
@@ -169,12 +211,9 @@ def _affected_purchases(spark: SparkSession, batch: DataFrame, out: str, batch_i
     direct = (batch.where(F.col(SOURCE).isin(S.PURCHASE, S.EXTRA_INFO) & F.col("purchase_id").isNotNull())
               .select("purchase_id"))
     items = batch.where((F.col(SOURCE) == S.PRODUCT_ITEM) & F.col("prod_item_id").isNotNull()).select("prod_item_id")
-    tagged = _read_tagged(spark, f"{out}/{VERSIONS}/{S.PURCHASE}", _with(S.SCHEMAS[S.PURCHASE], f"{BATCH} bigint"),
-                          batch_id)
-    if tagged is None:
-        return direct.distinct()
-    # Any purchase that ever pointed at a touched item; its current state is recomputed.
-    via_item = tagged.join(items.distinct(), "prod_item_id", "left_semi").select("purchase_id")
+    # Any purchase that points at a touched item, or did until this batch; its state is recomputed.
+    via_item = (_stored_versions(spark, out, S.PURCHASE, batch_id)
+                .join(items.distinct(), "prod_item_id", "left_semi").select("purchase_id"))
     return direct.unionByName(via_item).distinct()
 
 
@@ -251,9 +290,8 @@ def run_latest_versions_stream(spark: SparkSession, path: str, table: str, out:
                                                          S.tiebreak_columns(table))).alias("_v"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in cols],
-                      F.lit(batch_id).cast("bigint").alias(BATCH))
-         .write.mode("append").parquet(f"{out}/{VERSIONS}/{table}"))
+        versions = batch.select(*[F.col(key) if c == key else F.col(f"_v.{c}").alias(c) for c in cols])
+        _append_versions(spark, versions, batch_id, out, table)
 
     query = (newest.writeStream.queryName(f"latest_{table}")
              .outputMode("update")
@@ -291,20 +329,32 @@ def current_state_table(spark: SparkSession, out: str) -> DataFrame:
 def upsert_state_table(spark: SparkSession, out: str) -> None:
     """Append the purchases whose assembled state is new or differs from the table's row.
 
-    Rows are tagged with a run id that grows with time; a purchase's current
-    row is the one from its latest run, so an upsert repeated after a stop
-    only re-adds identical rows. Purchases never leave the state.
+    Only purchases are assembled that a batch has touched since the last upsert, by
+    themselves, their extra info or their item. Rows are tagged with a run id that grows
+    with time; a purchase's current row is the one from its latest run. How far the logs were taken in
+    is recorded last, so an upsert cut short is done again. Purchases never leave the state.
     """
     cols = list(S.STATE_COLUMNS)
-    current = state_from_versions(spark, out)
-    if path_exists(spark, f"{out}/{STATE_TABLE}"):
-        stored = current_state_table(spark, out).select("purchase_id", F.struct(*cols).alias("_stored"))
-        changed = (current.join(stored, "purchase_id", "left")
-                   .where(~F.struct(*cols).eqNullSafe(F.col("_stored"))).select(*cols))
-    else:
-        changed = current
+    progress = StructType.fromDDL(f"source_table string, {BATCH} bigint")
+    seen = _read_tagged(spark, f"{out}/{UPSERTED}", progress)
+    done = {} if seen is None else dict(seen.groupBy("source_table").agg(F.max(BATCH)).collect())
+    stored = {t: _stored_versions(spark, out, t) for t in S.CDC_LOGS}
+    latest = dict(reduce(DataFrame.unionByName, [
+        rows.agg(F.coalesce(F.max(BATCH), F.lit(-1)).alias(BATCH)).select(F.lit(t).alias("source_table"), BATCH)
+        for t, rows in stored.items()]).collect())
+    if all(done.get(t, -1) >= batch for t, batch in latest.items()):
+        return
+    fresh = {t: rows.where(F.col(BATCH) > done.get(t, -1)) for t, rows in stored.items()}
+    via_item = stored[S.PURCHASE].join(fresh[S.PRODUCT_ITEM].select("prod_item_id").distinct(), "prod_item_id", "left_semi")
+    touched = reduce(DataFrame.unionByName, [rows.select("purchase_id") for rows in
+                                             (fresh[S.PURCHASE], fresh[S.EXTRA_INFO], via_item)]).distinct()
+    held = current_state_table(spark, out).select("purchase_id", F.struct(*cols).alias("_stored"))
+    changed = (state_from_versions(spark, out, purchase_ids=touched).join(held, "purchase_id", "left")
+               .where(~F.struct(*cols).eqNullSafe(F.col("_stored"))).select(*cols))
     run_id = time.time_ns() // 1000
     changed.withColumn(RUN, F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{out}/{STATE_TABLE}")
+    (spark.createDataFrame([*latest.items()], progress).coalesce(1)
+     .write.mode("append").parquet(f"{out}/{UPSERTED}"))
 
 
 def run_gmv_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:

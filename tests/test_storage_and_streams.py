@@ -97,7 +97,9 @@ def publish(target: str, batch: list[tuple[str, str, str]]) -> None:
             shutil.copy(f, f"{target}/live/{table}.parquet/{m}-{i}.parquet")
 
 
-def test_streams_match_batch_results_across_restarts(spark, scratch):
+def test_streams_match_batch_results_across_restarts(spark, scratch, monkeypatch):
+    """Also when stored versions are folded every few batches; older files are not read again then."""
+    monkeypatch.setattr(stream, "GENERATION", 3)
     files = split_log_folders(spark, scratch)
     half = len(files) // 2
     publish(scratch, files[:half])
@@ -112,7 +114,11 @@ def test_streams_match_batch_results_across_restarts(spark, scratch):
     quality = stream.run_quality_stream(spark, live, out_quality, max_files_per_trigger=3)
     again = stream.run_gmv_stream(spark, live, out_gmv)
     full = cdc.Logs.read(spark, live)
-    assert len(glob.glob(f"{out_gmv}/_checkpoint/commits/*")) > 4
+    batches = len(glob.glob(f"{out_gmv}/_checkpoint/commits/*"))
+    assert batches > 4
+    for table in S.CDC_LOGS:
+        last = f"/{table}/{(batches - 1) // 3}/"
+        assert all(last in f for f in stream._stored_versions(spark, out_gmv, table).inputFiles())
     assert_same_rows(spark_rows(state), spark_rows(St.purchase_state(full.purchases, full.items, full.extra)))
     expected_gmv = spark_rows(G.gmv_from_logs(full.purchases, full.items, full.extra))
     assert_same_rows(spark_rows(gmv), expected_gmv, ordered=True)
@@ -305,7 +311,7 @@ def test_copies_cut_short_are_written_again(spark, tmp_path):
 
 def test_streams_restart_after_a_first_write_cut_short(spark, scratch):
     """And then read only what their tables hold."""
-    for part in ("versions/purchase", "gmv_deltas"):
+    for part in ("versions/purchase/0/batches", "gmv_deltas"):
         cut_short(f"{scratch}/{part}".removeprefix("file:"))
     root = f"{data_root()}/sf0.001"
     lg = cdc.Logs.read(spark, root).by_table()
