@@ -121,15 +121,19 @@ def train(docs: DataFrame, text: str = "text") -> RandomnessModel:
 
 
 def random_spans(text: str, known: list[Span], model: RandomnessModel, threshold: float) -> list[Span]:
-    """Long strings outside the known spans that look drawn at random.
+    """Long strings that look drawn at random and overlap none of the known spans, which are sorted by start.
 
     A string needs letters and digits: numbers alone are identifiers of another sort.
     """
-    taken = [(start, end) for start, end, _ in known]
-    return [(*m.span(), RANDOM) for m in CANDIDATE.finditer(text)
-            if re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-            and not any(start < m.end() and m.start() < end for start, end in taken)
-            and model.score(m[0]) > threshold]
+    found, passed, reached = [], 0, 0  # known spans that start before a string's end, and how far they go
+    for m in CANDIDATE.finditer(text):
+        while passed < len(known) and known[passed][0] < m.end():
+            reached = max(reached, known[passed][1])
+            passed += 1
+        if (reached <= m.start() and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
+                and model.score(m[0]) > threshold):
+            found.append((*m.span(), RANDOM))
+    return found
 
 
 def secret_spans(text: Column, model: RandomnessModel, threshold: float = 1.5) -> Column:
