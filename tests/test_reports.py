@@ -156,3 +156,50 @@ def test_stored_rows_are_read_only_after_a_run_cut_short(spark, scratch, monkeyp
     H.append_snapshot(run(third, 1), scratch)
     H.append_snapshot_once(run(third, 1, 2), scratch, [third])
     assert H.read_snapshots(spark, scratch).count() == 6
+
+
+def faulty_tables(spark):
+    """Purchase 1 twice with an item that exists, purchase 2 with one that doesn't, one event without keys; extra
+    info and costs that refer to a purchase 9 nobody has."""
+    at = TS(2023, 1, 10)
+    cost = {"purchase_id": 9, "transaction_datetime": at, "transaction_date": at.date()}
+    return {
+        S.PURCHASE: purchases(spark, [approved(1, at), approved(1, at), approved(2, at), approved(None, at, prod_item_id=None)]),
+        S.PRODUCT_ITEM: items(spark, [dict(prod_item_id=i, purchase_value=v, transaction_datetime=at)
+                                      for i, v in ((1001, 5.0), (1003, 5.0), (1003, 6.0))]),
+        S.EXTRA_INFO: extra(spark, [dict(purchase_id=i, subsidiary="nacional", transaction_datetime=at)
+                                    for i in (1, 9, 9, None)]),
+        S.TRANSACTION_COST: spark.createDataFrame([tuple(cost.get(c) for c in S.columns(S.TRANSACTION_COST))],
+                                                  S.SCHEMAS[S.TRANSACTION_COST])}
+
+
+def test_orphans_are_counted_per_missing_key(spark):
+    """References that are NULL point at nothing in particular and are no orphans."""
+    assert_same_rows(spark_rows(Q.orphan_events(faulty_tables(spark))), [
+        (S.PURCHASE, 1002, 1), (S.EXTRA_INFO, 9, 2), (S.TRANSACTION_COST, 9, 1)])
+
+
+def test_every_constraint_is_reported_even_if_kept(spark):
+    assert_same_rows(spark_rows(Q.constraint_violations(faulty_tables(spark))), [
+        (f"pk_{S.PURCHASE}", 1, 2), (f"pk_{S.PRODUCT_ITEM}", 1, 2),
+        ("fk_purchase_product_item", 1, 1), ("fk_extra_info_purchase", 1, 2), ("fk_cost_purchase", 1, 1),
+        (f"not_null_{S.PURCHASE}", 2, 1), (f"not_null_{S.PRODUCT_ITEM}", 0, 0), (f"not_null_{S.EXTRA_INFO}", 1, 1),
+        (f"not_null_{S.TRANSACTION_COST}", 0, 0)])
+
+
+def test_resends_are_told_from_conflicts(spark):
+    """Equal rows are resends; different rows of a key at one instant conflict."""
+    tables = faulty_tables(spark)
+    assert_same_rows(spark_rows(Q.exact_duplicate_events(tables)), [
+        (S.PURCHASE, 4, 3, 1), (S.PRODUCT_ITEM, 3, 3, 0), (S.EXTRA_INFO, 4, 3, 1), (S.TRANSACTION_COST, 1, 1, 0)])
+    assert_same_rows(spark_rows(Q.conflicting_events(tables)), [(S.PRODUCT_ITEM, 1003, TS(2023, 1, 10), 2)])
+
+
+def test_a_day_is_compared_with_the_last_day_that_had_arrivals(spark):
+    first, later = TS(2023, 1, 10), TS(2023, 1, 13)
+    p = purchases(spark, [approved(i, first) for i in range(1, 5)] + [approved(1, later), approved(None, later)])
+    logs = by_table(p, items(spark, []), extra(spark, []))
+    assert_same_rows(spark_rows(Q.daily_arrival_volume(logs)), [
+        (S.PURCHASE, first.date(), 4, 0), (S.PURCHASE, later.date(), 2, 1)])
+    assert_same_rows(spark_rows(Q.reject_rise_anomalies(logs)), [
+        (S.PURCHASE, later.date(), first.date(), 0.5, 0.0, 0.5, True, True)])
