@@ -26,7 +26,13 @@ FORMS = {
 }
 RANDOM = "random"  # the kind of spans that only the models find
 WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")  # strings long enough to judge
+LEAST_RANDOM = 16  # characters
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST_RANDOM},}}")  # strings long enough to judge
+VALUE = re.compile(r"[^=]+")  # what assignments consist of
+PART = re.compile(r"[^=/]+")  # and paths
+#: Least score of a random string. Of drawn 24-character keys, 0.2% with mixed case, 5% in lower case and 8% in base32
+#: score less (at 1.5: 5%, 22% and 31%). Of program identifiers that contain digits, 12% score more (at 1.5: 6%).
+THRESHOLD = 0.5
 IDENTIFIER = re.compile(r"[A-Za-z0-9_-]{6,}")
 EDGE = "^"  # stands before the first character
 
@@ -123,20 +129,47 @@ def train(docs: DataFrame, text: str = "text") -> RandomnessModel:
 def random_spans(text: str, known: list[Span], model: RandomnessModel, threshold: float) -> list[Span]:
     """Long strings that look drawn at random and overlap none of the known spans, which are sorted by start.
 
-    A string needs letters and digits: numbers alone are identifiers of another sort.
+    A string needs letters and digits: numbers alone are identifiers of another sort. Where it doesn't look random as a
+    whole, what stands between its ``=`` is judged by itself, then what stands between its ``/``, so neither a
+    variable's name nor a path hides the key behind it. Neighbouring random parts count as one: keys may hold slashes.
     """
-    found, passed, reached = [], 0, 0  # known spans that start before a string's end, and how far they go
+    found, passed, reached = [], 0, 0  # known spans that start before a part's end, and how far they go
     for m in CANDIDATE.finditer(text):
-        while passed < len(known) and known[passed][0] < m.end():
-            reached = max(reached, known[passed][1])
-            passed += 1
-        if (reached <= m.start() and re.search("[0-9]", m[0]) and re.search("[A-Za-z]", m[0])
-                and model.score(m[0]) > threshold):
+        if not _mixed(m[0]):
+            continue
+        values = []  # with their parts, as far as these are free of known spans
+        for value in VALUE.finditer(text, *m.span()):
+            free, parts = True, []
+            for part in PART.finditer(text, *value.span()):
+                while passed < len(known) and known[passed][0] < part.end():
+                    reached = max(reached, known[passed][1])
+                    passed += 1
+                if reached <= part.start():
+                    parts.append(part.span())
+                else:
+                    free = False
+            values.append((value.span(), free, parts))
+        if all(free for _, free, _ in values) and model.score(m[0]) > threshold:
             found.append((*m.span(), RANDOM))
+            continue
+        for (start, end), free, parts in values:
+            if free and model.score(text[start:end]) > threshold:
+                parts = [(start, end)]
+            joined: list[Span] = []
+            for start, end in parts:
+                if model.score(text[start:end]) > threshold:
+                    if joined and joined[-1][1] + 1 == start:
+                        start = joined.pop()[0]
+                    joined.append((start, end, RANDOM))
+            found += [s for s in joined if s[1] - s[0] >= LEAST_RANDOM and _mixed(text[s[0]:s[1]])]
     return found
 
 
-def secret_spans(text: Column, model: RandomnessModel, threshold: float = 1.5) -> Column:
+def _mixed(string: str) -> bool:
+    return bool(re.search("[0-9]", string) and re.search("[A-Za-z]", string))
+
+
+def secret_spans(text: Column, model: RandomnessModel, threshold: float = THRESHOLD) -> Column:
     """All spans of a text as an array of ``start``, ``end`` (exclusive, in code points) and ``kind``.
 
     Sorted by start, then by kind in the order of FORMS with ``random`` last. Known forms are always
