@@ -17,7 +17,7 @@ SHARDS = 24
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail quality rules, with leniency for hosts that hardly ever fail them."""
+    """Drop documents that fail quality rules, whose limits follow each host's record."""
     return quality_rules.keep_good(docs)
 
 
