@@ -7,11 +7,15 @@ failed run repeats one stage and not all of them.
 
 from __future__ import annotations
 
+import hashlib
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegmv.llm import decontamination, mixing, quality_rules, sharding, simhash
-from lakegmv.session import scratch_path
+from lakegmv.session import checkpoint_root, finished_copies, scratch_path
 
 SHARDS = 24
 
@@ -33,14 +37,24 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return docs.filter(F.size(leaks) == 0)
 
 
+def order_folder(spark: SparkSession, sf_dir: str) -> str:
+    """Where the training orders of a folder's documents are kept between stages, one for each time they were mixed."""
+    return f"{checkpoint_root(spark)}/lakegmv/order/{hashlib.sha256(sf_dir.encode()).hexdigest()[:16]}"
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of small sources, up to twice, so that sources near their target weights."""
-    return mixing.repeat_documents(docs, F.regexp_count("text", F.lit(r"\S+")))
+    """Repeat documents of small sources, up to twice, so that sources near their target weights.
+
+    Their order in training is stored for the next stage.
+    """
+    order_path = f"{order_folder(spark, sf_dir)}/{time.time_ns():020}-{uuid.uuid4().hex[:12]}"
+    return mixing.repeat_documents(docs, F.regexp_count("text", F.lit(r"\S+")), order_path=order_path)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Assign each document to a shard and a slot in it."""
-    return sharding.assign_shards(docs, SHARDS)
+    """Assign each document to a shard and a slot in it, in the order that the last mixing gave."""
+    order = spark.read.parquet(finished_copies(spark, order_folder(spark, sf_dir))[-1])
+    return sharding.assign_shards(docs, SHARDS, order=order)
 
 
 STAGES = [

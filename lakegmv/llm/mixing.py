@@ -102,9 +102,19 @@ def mix(docs: DataFrame, tokens: Column, key: str = "doc_id", source: str = "sou
                          (F.row_number().over(within) - 1).alias("position"))
 
 
-def repeat_documents(docs: DataFrame, tokens: Column, key: str = "doc_id", **settings) -> DataFrame:
-    """The documents, with all their columns, each as often as ``mix`` uses it."""
-    copies = mix(docs, tokens, key, **settings).groupBy(F.col(key).alias("_of")).agg(F.max("copy").alias("_last"))
+def repeat_documents(docs: DataFrame, tokens: Column, key: str = "doc_id", order_path: str | None = None,
+                     **settings) -> DataFrame:
+    """The documents, with all their columns, each as often as ``mix`` uses it.
+
+    Rows have no order. With ``order_path``, the training order is written there: ``key``, ``copy``, ``block``
+    and ``position``.
+    """
+    order = mix(docs, tokens, key, **settings)
+    if order_path:
+        order = order.select(key, "copy", "block", "position")
+        order.write.parquet(order_path)
+        order = docs.sparkSession.read.schema(order.schema).parquet(order_path)
+    copies = order.groupBy(F.col(key).alias("_of")).agg(F.max("copy").alias("_last"))
     row = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"))
     return (row.join(copies, F.col("_key").eqNullSafe(F.col("_of")))
             .select("_row", F.explode(F.sequence(F.lit(0), "_last"))).select("_row.*"))

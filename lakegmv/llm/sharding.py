@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegmv.llm.running import with_running_total
@@ -41,14 +41,30 @@ def shard_of(key: Column, shards: int) -> Column:
     return jump(F.xxhash64(key))
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _places(rows: DataFrame, order: DataFrame, key: str) -> DataFrame:
+    """Replace ``place`` by the row's place in a training order; rows that it lacks follow after all others.
+
+    The nth row of a key takes the nth place that the order has for it. Blocks divide the numbers up to 2^62 evenly.
+    """
+    blocks = (order.agg(F.max("block")).first()[0] or 0) + 1
+    places = order.select(F.col(key).alias("_of"), (F.col("block") * F.lit(2**62 // blocks) + F.col("position")).alias("_place"))
+    places = places.withColumn("_nth", F.row_number().over(Window.partitionBy("_of").orderBy("_place")))
+    rows = rows.withColumn("_row", F.row_number().over(Window.partitionBy("key").orderBy("place")))
+    return (rows.join(places, F.col("key").eqNullSafe(F.col("_of")) & (F.col("_row") == F.col("_nth")), "left")
+            .withColumn("place", F.coalesce("_place", F.lit(2**62) + F.shiftrightunsigned("place", 2)))
+            .drop("_of", "_place", "_nth", "_row"))
+
+
+def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
+                  order: DataFrame | None = None) -> DataFrame:
     """Each row's shard, its size and checksum, and its gapless slot inside the shard.
 
     Returns ``key``, ``size`` (UTF-8 bytes of the text plus 8 for the key), ``text_crc32``,
     ``shard``, ``slot`` and ``grown_shard``, the shard it would have with one more.
     A null text has no bytes and the checksum of an empty one. Rows that repeat a key
     share its shard and get slots of their own. Other columns are left out, so their
-    names can't clash. Slots follow a hash of key and text. They are numbered in many
+    names can't clash. Slots follow ``order`` (``key``, ``block`` and ``position``) if given, else a hash of key and
+    text. They are numbered in many
     small ranges whose counts are then added up, so no task sorts a whole shard.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -62,5 +78,7 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
         shard_of(F.col("key"), shards + 1).alias("grown_shard"),
         F.xxhash64("key", "text_crc32", "size").alias("place"),
     )
+    if order is not None:
+        rows = _places(rows, order, key)
     numbered = with_running_total(rows, "shard", "place", F.lit(1), "slot", ties=["key", "size", "text_crc32"])
     return numbered.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot", "grown_shard")

@@ -84,6 +84,24 @@ def test_slots_are_gapless(spark, docs, no_docs):
     assert sharding.assign_shards(no_docs, 24).count() == 0
 
 
+def test_slots_follow_the_training_order(spark, tmp_path):
+    """Both copies of a repeated document are as far apart in their shard as in the mixture."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "if(id < 2000, 'big', 'small') AS source")
+    path = str(tmp_path / "order")
+    mixed = mixing.repeat_documents(docs, F.lit(20), order_path=path, block_tokens=2000)
+    order = spark.read.parquet(path)
+    rows = sharding.assign_shards(mixed, 4, order=order).collect()
+    shards, want = defaultdict(list), defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.slot):
+        shards[r.shard].append(r.doc_id)
+    shard = {r.doc_id: r.shard for r in rows}
+    for r in order.sort("block", "position").collect():
+        want[shard[r.doc_id]].append(r.doc_id)
+    assert shards == want and len(rows) == 4000
+    late = sharding.assign_shards(docs, 1, order=order.filter("doc_id < 10")).collect()
+    assert {r.doc_id for r in late if r.slot < 10} == set(range(10)) and len(late) == 3000
+
+
 def plain_line_dedup(texts):
     def key(line):
         line = re.sub(r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "", line)
