@@ -1,8 +1,8 @@
 """Mix sources to target weights by temperature.
 
 Each source's share of all tokens is raised to an exponent between 0 and 1 and normalised again. At 1,
-sources keep their natural shares; at 0, all weigh the same. The exponent is the smallest, so the mix
-the most even, that respects the limits given.
+sources keep their natural shares; at 0, all weigh the same. The exponent is bisected to a target entropy. No source
+repeats more often than allowed: what a small one would weigh beyond that is spread over the rest.
 """
 
 from __future__ import annotations
@@ -24,38 +24,45 @@ class Temperature(NamedTuple):
     """The exponent chosen and the totals that turn a source's share into its weight."""
 
     exponent: float
-    norm: float  # sum of the shares, each raised to the exponent
+    norm: float  # tokens used, as a multiple of all tokens
     largest: float  # largest share
     tokens: int
 
 
-def find_temperature(sources: DataFrame, most_repeats: float, target_entropy: float | None) -> Temperature:
-    """Smallest exponent at which no source repeats more than ``most_repeats`` times and the weights'
-    entropy, in nats, is at most ``target_entropy``.
+def passes(share: Column, largest: float, exponent: float, most_repeats: float) -> Column:
+    """How often a source is used when the largest passes once."""
+    return F.least(F.lit(float(most_repeats)), F.pow(F.lit(largest) / share, F.lit(1 - exponent)))
+
+
+def find_temperature(sources: DataFrame, most_repeats: float, target_entropy: float | None,
+                     evenness: float = 0.9) -> Temperature:
+    """Smallest exponent at which the weights' entropy, in nats, is at most ``target_entropy``.
+
+    Without a target, it lies ``evenness`` of the way from the entropy of the natural shares to that of the most even
+    mix which ``most_repeats`` allows. Tiny sources add little to either, so they hardly change the others' weights.
 
     ``sources`` has one row of ``tokens`` for each source. They stay in Spark: every pass sums
     the weights for a row of exponents and narrows the bracket to one step.
     """
-    size = sources.agg(F.sum("tokens").alias("tokens"), F.max("tokens").alias("largest"),
-                       F.min("tokens").alias("least")).first()
+    size = sources.agg(F.sum("tokens").alias("tokens"), F.max("tokens").alias("largest")).first()
     if not size["tokens"]:
         return Temperature(1.0, 1.0, 1.0, 0)
     share = F.col("tokens") / F.lit(float(size["tokens"]))
-    largest, least = size["largest"] / size["tokens"], size["least"] / size["tokens"]
+    largest = size["largest"] / size["tokens"]
 
     def sums(exponents: list[float]) -> list[tuple[float, float]]:
         """Norm and entropy at each exponent."""
-        row = sources.agg(*(F.sum(x) for e in exponents for x in (F.pow(share, F.lit(e)),
-                                                                  F.pow(share, F.lit(e)) * F.log(share) * e))).first()
+        used = [share * passes(share, largest, e, most_repeats) for e in exponents]
+        row = sources.agg(*(F.sum(x) for u in used for x in (u, u * F.log(u)))).first()
         return [(row[2 * i], _entropy(row[2 * i], row[2 * i + 1])) for i in range(len(exponents))]
 
     low, high = 0.0, 1.0
     for _ in range(PASSES):
         tried = [low + (high - low) * i / STEPS for i in range(STEPS + 1)]
-        # The largest source passes once, so the smallest repeats (largest / least) ** (1 - exponent) times.
-        fits = [(largest / least) ** (1 - e) <= most_repeats + 1e-9
-                and (target_entropy is None or entropy <= target_entropy + 1e-9)
-                for e, (_, entropy) in zip(tried, sums(tried))]
+        entropies = [entropy for _, entropy in sums(tried)]
+        if target_entropy is None:
+            target_entropy = entropies[-1] + evenness * (entropies[0] - entropies[-1])
+        fits = [entropy <= target_entropy + 1e-9 for entropy in entropies]
         first = fits.index(True) if True in fits else STEPS
         low, high = tried[max(first - 1, 0)], tried[first]
     return Temperature(high, sums([high])[0][0], largest, size["tokens"])
@@ -67,7 +74,8 @@ def _entropy(norm: float, weighted_logs: float) -> float:
 
 
 def mix(docs: DataFrame, tokens: Column, key: str = "doc_id", source: str = "source", most_repeats: float = 2.0,
-        target_entropy: float | None = None, block_tokens: int = 1_000_000, seed: int = 42) -> DataFrame:
+        target_entropy: float | None = None, evenness: float = 0.9, block_tokens: int = 1_000_000,
+        seed: int = 42) -> DataFrame:
     """A training order in which each block holds every source in proportion to its weight.
 
     The budget is what the weights need for the largest source to pass once. Every document therefore
@@ -82,12 +90,12 @@ def mix(docs: DataFrame, tokens: Column, key: str = "doc_id", source: str = "sou
                        F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1)).alias("tokens"))
     rows = rows.withColumn("place", F.xxhash64("key", F.lit(seed)))
     sources = stored(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")))
-    found = find_temperature(sources, most_repeats, target_entropy)
+    found = find_temperature(sources, most_repeats, target_entropy, evenness)
     share = F.col("total") / F.lit(float(max(found.tokens, 1)))
+    times = passes(share, found.largest, found.exponent, most_repeats)
     weights = (sources.select(F.col("source").alias("of"), F.col("tokens").alias("total"))
-               .withColumns({"weight": F.pow(share, F.lit(found.exponent)) / found.norm,
-                             "passes": F.pow(found.largest / share, F.lit(1 - found.exponent))}))
-    budget = found.tokens * found.norm * found.largest ** (1 - found.exponent)
+               .withColumns({"weight": share * times / found.norm, "passes": times}))
+    budget = found.tokens * found.norm
     blocks = max(1, round(budget / block_tokens))
     placed = with_running_total(rows, "source", "place", F.col("tokens"), "before", ties=["key", "tokens"])
     start = F.col("before") / F.col("total")

@@ -88,7 +88,7 @@ def test_slots_follow_the_training_order(spark, tmp_path):
     """Both copies of a repeated document are as far apart in their shard as in the mixture."""
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "if(id < 2000, 'big', 'small') AS source")
     path = str(tmp_path / "order")
-    mixed = mixing.repeat_documents(docs, F.lit(20), order_path=path, block_tokens=2000)
+    mixed = mixing.repeat_documents(docs, F.lit(20), order_path=path, block_tokens=2000, evenness=1.0)
     order = spark.read.parquet(path)
     rows = sharding.assign_shards(mixed, 4, order=order).collect()
     shards, want = defaultdict(list), defaultdict(list)
@@ -260,6 +260,16 @@ def test_entropy_target_raises_the_exponent(spark):
     assert -(weights * np.log(weights)).sum() == pytest.approx(0.9, abs=1e-4)
 
 
+def test_a_tiny_source_leaves_the_weights_of_others(spark):
+    sizes = [("hot", 333_000_000)] + [(f"s{i}", 33_300_000) for i in range(20)]
+    for more in ([], [("tiny", 100)]):
+        sources = spark.createDataFrame(sizes + more, "source string, tokens long")
+        found = mixing.find_temperature(sources, 2.0, None)
+        share = F.col("tokens") / found.tokens
+        times = dict(sources.select("source", mixing.passes(share, found.largest, found.exponent, 2.0)).collect())
+        assert times["hot"] == pytest.approx(1) and 1.8 < times["s0"] <= 2 and times.get("tiny", 2.0) == 2.0
+
+
 def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, tmp_path):
     spark.createDataFrame([(1, "Some question here? Some answer.")], "item_id long, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
