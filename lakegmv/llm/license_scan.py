@@ -9,6 +9,7 @@ matches are chained in template order, so a notice with a few words changed stil
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -34,12 +35,23 @@ class Place(NamedTuple):
     label: str
 
 
+class Notice(NamedTuple):
+    """A stretch of a text that follows a template: words covered, their share of the template, and where it lies."""
+
+    covered: int
+    share: float
+    start: int
+    end: int
+    label: str
+
+
 class Scan(NamedTuple):
-    """What a text holds: its word count, phrase places, and the covered share of each template."""
+    """What a text holds: its word count, phrase places, the covered share of each template, and all notices."""
 
     n_words: int
     places: list[Place]
     coverage: dict[str, float]
+    notices: list[Notice]
 
 
 class LicenseAutomaton:
@@ -133,23 +145,53 @@ class LicenseAutomaton:
                 places += [Place(at + 1 - n, label) for n, label in self._phrases[state] if n <= size]
         if size >= self._least:
             matches.append((len(words), size, state))
-        return Scan(len(words), sorted(places), self._chain(matches))
+        return Scan(len(words), sorted(places), *self._chain(matches))
 
-    def _chain(self, matches: list[tuple[int, int, int]]) -> dict[str, float]:
-        """Best share of each template that matches cover in order and close together.
+    def _chain(self, matches: list[tuple[int, int, int]]) -> tuple[dict[str, float], list[Notice]]:
+        """Best share of each template that matches cover in order and close together, and every such chain.
 
         Matches are ``(end, size, state)`` by their end in the text. Overlapping parts count once.
         """
         best: dict[str, float] = {}
-        chains: dict[str, tuple[int, int, int]] = {}  # end in the text, end in the template, words covered
+        chains: dict[str, tuple[int, int, int, int]] = {}  # end in the text, end in the template, words covered, start
+        done: list[Notice] = []
+
+        def finish(label: str) -> None:
+            end, _, covered, start = chains[label]
+            done.append(Notice(covered, covered / self._sizes[label], start, end, label))
+            best[label] = max(best.get(label, 0.0), done[-1].share)
+
         for end, size, state in matches:
             for label, to in self._ends[state].items():
-                text_end, template_end, covered = chains.get(label, (0, 0, 0))
-                fits = covered and end - size <= text_end + self._gap and to > template_end
-                new = min(size, end - text_end, to - template_end) if fits else size
-                chains[label] = (end, to, (covered if fits else 0) + new)
-                best[label] = max(best.get(label, 0.0), chains[label][2] / self._sizes[label])
-        return best
+                text_end, template_end, covered, start = chains.get(label, (0, 0, 0, 0))
+                if covered and end - size <= text_end + self._gap and to > template_end:
+                    chains[label] = (end, to, covered + min(size, end - text_end, to - template_end), start)
+                else:
+                    if covered:
+                        finish(label)
+                    chains[label] = (end, to, size, end - size)
+        for label in chains:
+            finish(label)
+        return best, done
+
+
+def best_labels(notices: list[Notice], least_coverage: float) -> set[str]:
+    """Labels of the notices that cover enough of their template, without those that overlap a better one.
+
+    Related licences share most of their wording. The notice that covers more words is the better
+    one, then the one that covers more of its template.
+    """
+    starts: list[int] = []
+    ends: list[int] = []
+    labels = set()
+    for notice in sorted((n for n in notices if n.share >= least_coverage), reverse=True):
+        at = bisect_left(starts, notice.end)  # kept notices before this one start before its end
+        if at and ends[at - 1] > notice.start:
+            continue
+        starts.insert(at, notice.start)
+        ends.insert(at, notice.end)
+        labels.add(notice.label)
+    return labels
 
 
 def license_scan(text: Column, automaton: LicenseAutomaton, least_coverage: float = 0.5) -> Column:
@@ -157,7 +199,8 @@ def license_scan(text: Column, automaton: LicenseAutomaton, least_coverage: floa
 
     ``n_words``; ``n_base``, how often any phrase stands in it; ``first_word`` and ``last_word``, the
     first and last word at which one starts (null without any); ``base_labels`` of those phrases;
-    ``labels``, with those of templates covered to at least ``least_coverage``; ``score``, 1 with
+    ``labels``, with those of templates covered to at least ``least_coverage``, the best one where several
+    cover the same words; ``score``, 1 with
     a phrase, else the best coverage. Labels are distinct, sorted and joined by commas.
     Null and empty texts have no words, no labels and score 0.
     """
@@ -169,7 +212,7 @@ def license_scan(text: Column, automaton: LicenseAutomaton, least_coverage: floa
         for body in texts:
             found = automaton.scan(body)
             base = {p.label for p in found.places}
-            more = {label for label, share in found.coverage.items() if share >= least_coverage}
+            more = best_labels(found.notices, least_coverage)
             rows.append((found.n_words, len(found.places), found.places[0].start if base else None,
                          found.places[-1].start if base else None, ",".join(sorted(base)), ",".join(sorted(base | more)),
                          1.0 if base else max(found.coverage.values(), default=0.0)))

@@ -24,7 +24,8 @@ TEMPLATES = {
     "gpl": """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation, either version 3 of the License, or (at
         your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
-        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+        ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+        General Public License for more details.""",
     "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided
         that the following conditions are met: Redistributions of source code must retain the above copyright notice,
         this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
@@ -34,6 +35,22 @@ TEMPLATES = {
         hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
     "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
         was not distributed with this file, You can obtain one at.""",
-    "cc-by": """This work is licensed under a Creative Commons Attribution 4.0 International License. To view a copy of
-        this license, visit.""",
 }
+
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} General
+    Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+    any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+    even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {} General Public
+    License for more details."""
+_CREATIVE_COMMONS = """This work is licensed under a Creative Commons {} 4.0 International License. To view a copy of
+    this license, visit."""
+
+TEMPLATES |= {"lgpl": _GNU.format("Lesser", "Lesser"), "agpl": _GNU.format("Affero", "Affero")}
+TEMPLATES |= {label: _CREATIVE_COMMONS.format(terms) for label, terms in {
+    "cc-by": "Attribution",
+    "cc-by-sa": "Attribution-ShareAlike",
+    "cc-by-nd": "Attribution-NoDerivatives",
+    "cc-by-nc": "Attribution-NonCommercial",
+    "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}.items()}
