@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegmv.llm import (decontamination, license_scan, license_templates, line_dedup, mixing, quality_rules,
-                         repeated_passages, secret_scan, sharding, simhash, token_counts)
+from lakegmv.llm import (conversation_trie, decontamination, fill_in_middle, license_scan, license_templates, line_dedup, mixing,
+                         quality_classifier, quality_rules, repeated_passages, secret_scan, sharding, simhash, token_counts)
 
 TOKENIZER = "piece_bpe_32k.model"  # in the folder that the environment variable TOKENIZER_DIR names
 CONTEXT_TOKENS = 4096
@@ -91,3 +91,36 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.FORMS]
     return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*secret_scan.FORMS)), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def conversation_prefixes(conversations: DataFrame, is_turn: Column | None = None) -> DataFrame:
+    """Every beginning that conversations share, and the words saved by processing each beginning once."""
+    places = conversation_trie.prefixes(conversations, is_turn=is_turn)
+    endings = conversation_trie.ending_conversations(places)
+    return (conversation_trie.trie(places).join(endings, "node", "left").drop("node")
+            .withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256))))
+
+
+def conversation_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """``conversation_prefixes`` of the conversations in a folder."""
+    return conversation_prefixes(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document would be labelled good, by a model fitted to two thirds of the labels.
+
+    The others are held out, so that scores can be compared with labels that the model never saw.
+    """
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_classifier.train(docs, labels.filter(~held_out), "quality")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_classifier.quality_score(spark, F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut for filling in the middle, as digests of the new text and of the one rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(documents(spark, folder))
+    rebuilt = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(rebuilt, 256).alias("restored_sha256"))

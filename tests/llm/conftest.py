@@ -1,12 +1,13 @@
 import pytest
 
-#: Texts made up for these tests: odd ones first, then copies, near copies, shared lines and a licence.
+#: Texts made up for these tests: odd ones first, then copies, near copies, shared lines, a licence and a very long one.
 PROSE = " ".join(f"w{i * 7 % 101}x{i % 13}" for i in range(120))
 LINE = "This line of more than forty characters is in many documents."
 TEXTS = [
     None, "", " \n\t ", "one", "Ünï¢ödé ▁ text\x00with 二 odd 😀 characters", PROSE, PROSE, PROSE.replace("w7x1 ", "w7x2 ", 1),
     PROSE + "\n" + LINE, LINE + "\nother " + PROSE[::-1], "a\n " + LINE.upper() + " \nb", LINE, LINE + "\n" + LINE,
     "Released under the MIT License. cc BY-nc", "no space " * 30 + "x" * 5000, "$$$ word " * 60,
+    " ".join(f"v{i * i % 9973}é" for i in range(60_000)),
 ]
 
 
