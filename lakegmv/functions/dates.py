@@ -47,6 +47,13 @@ def weekly(start: str | dt.date, end: str | dt.date, step_days: int = 7) -> list
     return out
 
 
+def monthly(start: str | dt.date, end: str | dt.date) -> list[dt.date]:
+    """The first day of every month from that of ``start`` to that of ``end``."""
+    first, last = to_date(start), to_date(end)
+    count = 12 * (last.year - first.year) + last.month - first.month
+    return [dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1) for i in range(count + 1)]
+
+
 def distinct_sorted(dates: Iterable[str | dt.date]) -> list[dt.date]:
     """A run-date list with repeats removed, in calendar order."""
     return sorted({to_date(d) for d in dates})

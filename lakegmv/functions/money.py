@@ -23,10 +23,14 @@ def round_money(col: str | Column, scale: int = 2) -> Column:
     return F.round(as_col(col), scale)
 
 
+def exact_money(col: str | Column) -> Column:
+    """The stored value as a DECIMAL that sums without rounding errors."""
+    return as_col(col).cast(f"decimal({EXACT_PRECISION},{EXACT_SCALE})")
+
+
 def sum_money(col: str | Column, scale: int = 2) -> Column:
     """Exact sum of the values as stored, rounded half-up once at the end; NULL if all NULL."""
-    exact = as_col(col).cast(f"decimal({EXACT_PRECISION},{EXACT_SCALE})")
-    return F.round(F.sum(exact), scale).cast("double")
+    return F.round(F.sum(exact_money(col)), scale).cast("double")
 
 
 def sum_rounded_money(col: str | Column, scale: int = 2) -> Column:

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from lakegmv import __version__
 from lakegmv import schemas as S
-from lakegmv.functions.dates import weekly
+from lakegmv.functions.dates import monthly, weekly
+from lakegmv.plans import divergence
 from lakegmv.plans import gmv as G
 from lakegmv.plans import history as Hr
 from lakegmv.plans import quality as Q
 from lakegmv.plans import revenue as R
+from lakegmv.plans import revisions as Rv
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
 from lakegmv.session import checkpoint_root, fingerprint, finished_copy, new_copy
@@ -81,9 +83,9 @@ def copy_folder(spark: SparkSession, root: str, purpose: str, tables: Sequence[s
     return f"{checkpoint_root(spark)}/lakegmv/{purpose}/{_tag(root.rstrip('/'), state)}"
 
 
-def work_database(spark: SparkSession, root: str) -> str:
-    """A catalog database private to one lake root, so tables never collide."""
-    name = f"lakegmv_{_tag(root.rstrip('/'))}"
+def work_database(spark: SparkSession, *owner: str) -> str:
+    """A catalog database private to one lake root (and one job, if given), so tables never collide."""
+    name = f"lakegmv_{_tag(*(part.rstrip('/') for part in owner))}"
     location = f"{checkpoint_root(spark)}/lakegmv/warehouse/{name}".replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
@@ -194,19 +196,36 @@ def gmv_change_only_snapshot(spark: SparkSession, root: str,
     return H.read_snapshots(spark, path).where(F.col("snapshot_date") == F.lit(snapshot_date))
 
 
-def snapshot_table_register(spark: SparkSession, root: str) -> DataFrame:
-    """Lay the given history out by order date, declare it as a table, register partitions, read it."""
-    folder = copy_folder(spark, root, "registered_history", [S.SNAPSHOT])
+def partitioned_history(spark: SparkSession, root: str, purpose: str) -> str:
+    """Where a copy of the given history lies, laid out by order date for one purpose; made if there is none yet."""
+    folder = copy_folder(spark, root, purpose, [S.SNAPSHOT])
     path = finished_copy(spark, folder)
     if path is None:
         path = new_copy(folder)
         H.append_snapshot(_history(spark, root), path)
-    table = f"{work_database(spark, root)}.{S.SNAPSHOT}_{_tag(path)}"
+    return path
+
+
+def snapshot_table_register(spark: SparkSession, root: str) -> DataFrame:
+    """Lay the given history out by order date, declare it as a table, register partitions, read it.
+
+    The table is named ``gmv_purchase_snapshot``, in a database of its own.
+    """
+    path = partitioned_history(spark, root, "registered_history")
+    table = f"{work_database(spark, root, path)}.{S.SNAPSHOT}"
     H.create_snapshot_table(spark, table, path)
     H.recover_partitions(spark, table)
     return spark.table(table)
 
 
+def gmv_history_corrections(spark: SparkSession, root: str, snapshot_date: dt.date = DAILY_SNAPSHOT_DATE) -> DataFrame:
+    """Append what changed in stored purchases by ``snapshot_date``, refunds included, to a copy of the given history."""
+    logs = cdc.Logs.read(spark, root)
+    path = partitioned_history(spark, root, "corrected_history")
+    Sn.run_history_corrections(logs.purchases, logs.items, logs.extra, snapshot_date, path)
+    return Sn.history_corrections(logs.purchases, logs.items, logs.extra, H.read_snapshots(spark, path), snapshot_date)
+
+
 # --- GMV reports ------------------------------------------------------------------------
 
 def current_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -503,3 +522,33 @@ def item_value_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Item values that changed after their purchase was first stored in the history."""
     return Hr.item_value_corrections(_history(spark, root), conform_purchase_log(spark, root),
                                      conform_product_item_log(spark, root))
+
+
+def gmv_revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """Publish daily GMV with the dates between which each figure was the known one, as table ``gmv_revision_history``."""
+    folder = copy_folder(spark, root, "gmv_revisions", [S.SNAPSHOT])
+    path = finished_copy(spark, folder)
+    if path is None:
+        path = new_copy(folder)
+        Rv.gmv_revisions(_history(spark, root)).write.parquet(path)
+    table = f"{work_database(spark, root)}.gmv_revision_history"
+    H.publish_table(spark, table, path)
+    return spark.table(table)
+
+
+def instalments_due_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Instalment money falling due per month and subsidiary, of purchases that count in GMV now."""
+    return G.instalments_due(conform_transaction_cost_log(spark, root), conform_purchase_log(spark, root),
+                             conform_extra_info_log(spark, root))
+
+
+def gmv_completion_forecast(spark: SparkSession, root: str, first_month: dt.date = dt.date(2020, 10, 1),
+                            last_month: dt.date = dt.date(2022, 3, 1)) -> DataFrame:
+    """What each month's GMV was forecast to become at each month's end, beside what it has become."""
+    return Rv.gmv_completion_forecast(purchase_state_periods(spark, root), monthly(first_month, last_month))
+
+
+def history_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """Where the stored history differs from what its runs should have written according to the logs."""
+    logs = cdc.Logs.read(spark, root)
+    return divergence.history_divergence(_history(spark, root), logs.purchases, logs.items, logs.extra)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from lakegmv import schemas as S
 from lakegmv.functions.dates import to_date
-from lakegmv.functions.money import sum_money, sum_rounded_money
+from lakegmv.functions.money import exact_money, sum_money, sum_rounded_money
 from lakegmv.functions.validation import gmv_eligible
 from lakegmv.operators.latest import latest_per_key
-from lakegmv.plans.state import purchase_state
+from lakegmv.plans.state import latest_events, purchase_state
 
 REPORT_ORDER = ("transaction_date", "subsidiary")
 
@@ -146,3 +146,22 @@ def gmv_current_monthly(history: DataFrame) -> DataFrame:
     monthly = (newest.groupBy(F.trunc("order_date", "month").alias("order_month"), "subsidiary")
                .agg(sum_money("purchase_value").alias("gmv"), F.count("purchase_id").alias("purchase_count")))
     return order_report(monthly, ("order_month", "subsidiary"))
+
+
+def instalments_due(costs: DataFrame, purchases: DataFrame, extra: DataFrame) -> DataFrame:
+    """Instalment money falling due per month and subsidiary, of purchases that count in GMV now.
+
+    Exact repeats of an instalment count once. Instalments without a date form a month of their own, and those without
+    a value are counted but add nothing. Instalments are summed per purchase first, which makes the purchases distinct.
+    """
+    counted = (latest_events(purchases, S.PURCHASE).select("purchase_id", "release_date", "purchase_status")
+               .join(latest_events(extra, S.EXTRA_INFO).select("purchase_id", "subsidiary"), "purchase_id")
+               .where(gmv_eligible()).select("purchase_id", "subsidiary"))
+    value = exact_money("order_transaction_cost_installment_value")
+    per_purchase = (costs.select(*S.columns(S.TRANSACTION_COST)).distinct()
+                    .groupBy("purchase_id", F.trunc("order_transaction_cost_date", "month").alias("due_month"))
+                    .agg(F.sum(value).alias("_value"), F.count(F.lit(1)).alias("_instalments")))
+    due = (per_purchase.join(counted, "purchase_id").groupBy("due_month", "subsidiary")
+           .agg(F.round(F.sum("_value"), 2).cast("double").alias("amount_due"), F.sum("_instalments").alias("instalments"),
+                F.count(F.lit(1)).alias("purchases")))
+    return order_report(due, ("due_month", "subsidiary"))

@@ -257,3 +257,31 @@ def run_change_only_snapshot(spark: SparkSession, purchases: DataFrame, items: D
     else:
         rows = changed_snapshot_rows(purchases, items, extra, history, day)
     H.append_snapshot_once(rows, path, [day])
+
+
+def history_corrections(purchases: DataFrame, items: DataFrame, extra: DataFrame, history: DataFrame,
+                        snapshot_date: str | dt.date) -> DataFrame:
+    """Current rows, stamped ``snapshot_date``, of stored purchases whose state in the logs has changed since.
+
+    Compared are the newest row stored before that date and the state of that day, eligible for GMV or not: a refund is
+    what a daily run never stores. Purchases that were never stored or that the logs don't know give no row.
+    """
+    day = to_date(snapshot_date)
+    before = history.select(*S.SNAPSHOT_COLUMNS).where(F.col("snapshot_date") < F.lit(day))
+    stored = latest_snapshot(before).select("purchase_id", *[F.col(c).alias(f"_stored_{c}") for c in S.SNAPSHOT_TIEBREAK[:-1]])
+    differs = F.lit(False)
+    for c in S.SNAPSHOT_TIEBREAK[:-1]:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"_stored_{c}"))
+    current = project_snapshot(purchase_state(purchases, items, extra, day), day)
+    return current.join(stored, "purchase_id").where(differs).select(*S.SNAPSHOT_COLUMNS)
+
+
+def run_history_corrections(purchases: DataFrame, items: DataFrame, extra: DataFrame, snapshot_date: str | dt.date,
+                            path: str) -> None:
+    """Append ``history_corrections`` to the history at ``path``, once for each date; stored rows stay as they are.
+
+    A daily run of the same date may have stored some of these rows already; they aren't stored again.
+    """
+    history = H.read_snapshots(purchases.sparkSession, path)
+    rows = history_corrections(purchases, items, extra, history, snapshot_date)
+    H.append_snapshot_once(rows, path, [to_date(snapshot_date)], job="corrections")

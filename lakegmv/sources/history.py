@@ -120,9 +120,12 @@ def stored_dates(spark: SparkSession, path: str, snapshot_dates: Sequence[dt.dat
     return {r.snapshot_date for r in rows.collect()}
 
 
-def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.date]) -> list[dt.date]:
+def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.date], job: str = "") -> list[dt.date]:
     """Append the rows of ``snapshot_dates`` unless already stored; returns the dates written.
 
+    Jobs of different kinds that write to one history each give their name as ``job``, as one having written a date doesn't
+    mean that the other has.
+
     A date whose append completed is skipped outright, so a rerun adds nothing
     and reads nothing. A date that was begun but not completed (a run cut
     short) is finished with an anti-join on ``(snapshot_date, purchase_id)``,
@@ -131,20 +134,21 @@ def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.d
     writer at a time, as a daily schedule with a single active run gives.
     """
     spark = df.sparkSession
-    done = committed_runs(spark, path)
+    begun_folder, runs_folder = (f"{folder}_{job}" if job else folder for folder in (BEGUN_FOLDER, RUNS_FOLDER))
+    done = _marked_runs(spark, path, runs_folder) or set()
     todo = sorted({d for d in snapshot_dates} - done)
     if not todo:
         return []
     rows = df.where(F.col("snapshot_date").isin(*[F.lit(d) for d in todo]))
-    begun = _marked_runs(spark, path, BEGUN_FOLDER)
+    begun = _marked_runs(spark, path, begun_folder)
     partial = stored_dates(spark, path, todo if begun is None else sorted(begun.intersection(todo)))
     if partial:
         existing = (read_snapshots(spark, path).select("snapshot_date", "purchase_id")
                     .where(F.col("snapshot_date").isin(*[F.lit(d) for d in sorted(partial)])))
         rows = rows.join(existing, ["snapshot_date", "purchase_id"], "left_anti")
-    mark_runs(spark, path, todo, BEGUN_FOLDER)
+    mark_runs(spark, path, todo, begun_folder)
     append_snapshot(rows, path)
-    mark_runs(spark, path, todo)
+    mark_runs(spark, path, todo, runs_folder)
     return todo
 
 
@@ -160,3 +164,14 @@ def insert_snapshot_rows(spark: SparkSession, df: DataFrame, name: str) -> None:
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a completed write left its ``_SUCCESS`` marker in ``path``."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def publish_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let the table ``name`` show the Parquet files at ``path``, whether or not it showed others before.
+
+    Those others stay where they are, so queries that still read them can finish.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING PARQUET LOCATION {_sql_string(path)}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_sql_string(path)}")
+    spark.catalog.refreshTable(name)
