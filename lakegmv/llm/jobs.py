@@ -19,22 +19,23 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def tokenizer() -> str:
+    """The tokenizer's file."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context of 4,096 tokens."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     counted = documents(spark, folder).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_counts.token_count(spark, F.col("text"), model).alias("n_tokens"))
+        token_counts.token_count(spark, F.col("text"), tokenizer()).alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and how much of it is there."""
     items = decontamination.split_items(spark.read.parquet(f"{folder}/benchmark.parquet"))
-    indexes = decontamination.build_indexes(items)
-    return (documents(spark, folder)
-            .select("doc_id", F.explode(decontamination.leaks(spark, F.col("text"), indexes)).alias("leak"))
-            .select("doc_id", "leak.*"))
+    return decontamination.find_leaks(documents(spark, folder), decontamination.build_indexes(items))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,8 +73,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Training order of all documents with sources mixed by temperature, by words as tokens."""
-    return mixing.mix(documents(spark, folder), F.regexp_count("text", F.lit(r"\S+")))
+    """Training order of all documents with sources mixed by temperature, by their tokens."""
+    return mixing.mix(documents(spark, folder), token_counts.token_count(spark, F.col("text"), tokenizer()))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakegmv.llm.running import with_running_total
 from lakegmv.llm.tables import stored
+from lakegmv.session import finished_copy, new_copy
 
 STEPS = 64  # exponents tried in one pass over the sources: six bisections at once
 PASSES = 4
@@ -84,10 +85,10 @@ def mix(docs: DataFrame, tokens: Column, key: str = "doc_id", source: str = "sou
 
     Returns ``key``, ``source``, ``copy`` (from 0), ``tokens``, ``weight`` of the source, ``block`` and
     ``position`` (from 0 in its block). A null source is a source. Documents without tokens count as
-    one token, so they are kept. Repeated rows each pass. Only the named columns are read.
+    one token, so they are kept. Repeated rows each pass. Only the named columns are read, and tokens are counted once.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
-                       F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1)).alias("tokens"))
+    rows = stored(docs.select(F.col(key).alias("key"), F.col(source).alias("source"),
+                              F.greatest(F.coalesce(tokens.cast("long"), F.lit(1)), F.lit(1)).alias("tokens")))
     rows = rows.withColumn("place", F.xxhash64("key", F.lit(seed)))
     sources = stored(rows.groupBy("source").agg(F.sum("tokens").alias("tokens")))
     found = find_temperature(sources, most_repeats, target_entropy, evenness)
@@ -110,19 +111,30 @@ def mix(docs: DataFrame, tokens: Column, key: str = "doc_id", source: str = "sou
                          (F.row_number().over(within) - 1).alias("position"))
 
 
-def repeat_documents(docs: DataFrame, tokens: Column, key: str = "doc_id", order_path: str | None = None,
+def order_name(rows: DataFrame, key: str) -> str:
+    """A name for the order of these rows: how many there are, and a sum over hashes of their keys."""
+    size = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(key).cast("decimal(38,0)"))).first()
+    return f"{size[0]}_{size[1] or 0}"
+
+
+def repeat_documents(docs: DataFrame, tokens: Column, key: str = "doc_id", order_folder: str | None = None,
                      **settings) -> DataFrame:
     """The documents, with all their columns, each as often as ``mix`` uses it.
 
-    Rows have no order. With ``order_path``, the training order is written there: ``key``, ``copy``, ``block``
-    and ``position``.
+    Rows have no order. With ``order_folder``, the training order is written there: ``key``, ``copy``, ``block``
+    and ``position``. ``order_of`` finds it again for the rows returned.
     """
-    order = mix(docs, tokens, key, **settings)
-    if order_path:
-        order = order.select(key, "copy", "block", "position")
-        order.write.parquet(order_path)
-        order = docs.sparkSession.read.schema(order.schema).parquet(order_path)
+    order = stored(mix(docs, tokens, key, **settings).select(key, "copy", "block", "position"))
+    if order_folder:
+        order.write.parquet(new_copy(f"{order_folder}/{order_name(order, key)}"))
     copies = order.groupBy(F.col(key).alias("_of")).agg(F.max("copy").alias("_last"))
     row = docs.select(F.struct("*").alias("_row"), F.col(key).alias("_key"))
     return (row.join(copies, F.col("_key").eqNullSafe(F.col("_of")))
             .select("_row", F.explode(F.sequence(F.lit(0), "_last"))).select("_row.*"))
+
+
+def order_of(docs: DataFrame, order_folder: str, key: str = "doc_id") -> DataFrame | None:
+    """The training order that ``repeat_documents`` stored with exactly these rows, or None if they weren't mixed."""
+    spark = docs.sparkSession
+    path = finished_copy(spark, f"{order_folder}/{order_name(docs, key)}")
+    return spark.read.parquet(path) if path else None

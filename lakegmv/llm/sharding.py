@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from lakegmv.llm.running import with_running_total
 
+SLOTS_A_TASK = 50_000  # neighbouring slots that are written together
+
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each 64-bit key (Lamping and Veach, 2014).
@@ -55,6 +57,25 @@ def _places(rows: DataFrame, order: DataFrame, key: str) -> DataFrame:
             .drop("_of", "_place", "_nth", "_row"))
 
 
+def _placements(rows: DataFrame, shards: int, order: DataFrame | None, key: str) -> DataFrame:
+    """``key``, ``size`` and ``text_crc32`` of each row, its shard, its slot and the shard it would have with one more."""
+    rows = rows.select(
+        "key", "size", "text_crc32",
+        shard_of(F.col("key"), shards).alias("shard"),
+        shard_of(F.col("key"), shards + 1).alias("grown_shard"),
+        F.xxhash64("key", "text_crc32", "size").alias("place"),
+    )
+    if order is not None:
+        rows = _places(rows, order, key)
+    return with_running_total(rows, "shard", "place", F.lit(1), "slot", ties=["key", "size", "text_crc32"]).drop("place")
+
+
+def _measured(docs: DataFrame, key: str, text: str) -> DataFrame:
+    body = F.coalesce(F.col(text), F.lit(""))
+    return docs.select(F.col(key).alias("key"), (F.octet_length(body) + 8).cast("long").alias("size"), F.crc32(body).alias("text_crc32"),
+                       F.struct("*").alias("row"))
+
+
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
                   order: DataFrame | None = None) -> DataFrame:
     """Each row's shard, its size and checksum, and its gapless slot inside the shard.
@@ -67,18 +88,27 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     text. They are numbered in many
     small ranges whose counts are then added up, so no task sorts a whole shard.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(
-        F.col(key).alias("key"),
-        (F.octet_length(body) + 8).cast("long").alias("size"),
-        F.crc32(body).alias("text_crc32"),
-    ).select(
-        "*",
-        shard_of(F.col("key"), shards).alias("shard"),
-        shard_of(F.col("key"), shards + 1).alias("grown_shard"),
-        F.xxhash64("key", "text_crc32", "size").alias("place"),
-    )
-    if order is not None:
-        rows = _places(rows, order, key)
-    numbered = with_running_total(rows, "shard", "place", F.lit(1), "slot", ties=["key", "size", "text_crc32"])
-    return numbered.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot", "grown_shard")
+    placed = _placements(_measured(docs, key, text).drop("row"), shards, order, key)
+    return placed.select(F.col("key").alias(key), "size", "text_crc32", "shard", "slot", "grown_shard")
+
+
+def into_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
+                order: DataFrame | None = None) -> DataFrame:
+    """The documents with all their columns, moved to their shards and sorted by slot there.
+
+    The other columns are those of ``assign_shards``; where a document has one of the same name, it is replaced. Slots are
+    found for keys and checksums alone. The nth row of a key and text then takes their nth slot, so texts move
+    twice, once to their slots and once to their shards. A task writes neighbouring slots of one shard.
+    """
+    alike = Window.partitionBy("key", "size", "text_crc32")
+    rows = _measured(docs, key, text).withColumn("nth", F.row_number().over(alike.orderBy(F.lit(1))))
+    placed = (_placements(_measured(docs, key, text).drop("row"), shards, order, key)
+              .withColumn("_nth", F.row_number().over(alike.orderBy("slot")))
+              .select(F.col("key").alias("_key"), F.col("size").alias("_size"), F.col("text_crc32").alias("_crc32"), "_nth",
+                      "shard", "slot", "grown_shard"))
+    same = (F.col("key").eqNullSafe(F.col("_key")) & (F.col("size") == F.col("_size")) & (F.col("text_crc32") == F.col("_crc32"))
+            & (F.col("nth") == F.col("_nth")))
+    added = ["size", "text_crc32", "shard", "slot", "grown_shard"]
+    kept = [F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added]
+    return (rows.join(placed, same).repartition("shard", F.floor(F.col("slot") / SLOTS_A_TASK)).sortWithinPartitions("shard", "slot")
+            .select(*kept, *added))

@@ -195,9 +195,10 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     marked = stored(docs.select(F.col(key).alias("key"), fingerprint(F.col(text), shingle_words).alias("print")))
     prints = marked.groupBy("print").agg(F.min("key").alias("first"))
     roots = connected_components(near_links(prints.select("print"), distance))
-    rooted = (prints.join(roots, F.col("print") == F.col("member"), "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    rooted = stored(prints.join(roots, F.col("print") == F.col("member"), "left")
+                    .select("print", "first", F.coalesce("root", "print").alias("root")))
+    # Both sides of the next join are tables, so Spark can split the task that a giant group makes.
+    names = stored(rooted.groupBy("root").agg(F.min("first").alias("component_id")))
     named = rooted.join(names, "root").select(F.col("print").alias("of"), "component_id")
     return (marked.join(named, F.col("print") == F.col("of"))
             .select(F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),

@@ -6,10 +6,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakegmv.llm import components, decontamination, line_dedup, mixing, repeated_passages, sharding, simhash
+from lakegmv.llm import components, decontamination, line_dedup, mixing, repeated_passages, sharding, simhash, words
+from lakegmv.llm.words import word_hashes
 
 
 def grouped(links, members):
@@ -87,9 +90,9 @@ def test_slots_are_gapless(spark, docs, no_docs):
 def test_slots_follow_the_training_order(spark, tmp_path):
     """Both copies of a repeated document are as far apart in their shard as in the mixture."""
     docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('word ', 20) AS text", "if(id < 2000, 'big', 'small') AS source")
-    path = str(tmp_path / "order")
-    mixed = mixing.repeat_documents(docs, F.lit(20), order_path=path, block_tokens=2000, evenness=1.0)
-    order = spark.read.parquet(path)
+    folder = str(tmp_path / "order")
+    mixed = mixing.repeat_documents(docs, F.lit(20), order_folder=folder, block_tokens=2000, evenness=1.0)
+    order = mixing.order_of(mixed, folder)
     rows = sharding.assign_shards(mixed, 4, order=order).collect()
     shards, want = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: r.slot):
@@ -100,6 +103,32 @@ def test_slots_follow_the_training_order(spark, tmp_path):
     assert shards == want and len(rows) == 4000
     late = sharding.assign_shards(docs, 1, order=order.filter("doc_id < 10")).collect()
     assert {r.doc_id for r in late if r.slot < 10} == set(range(10)) and len(late) == 3000
+    assert mixing.order_of(docs, folder) is None
+
+
+def test_shards_by_a_plain_jump_hash():
+    def plain(key, shards):
+        at, following = -1, 0
+        while following < shards:
+            at = following
+            key = (key * 2862933555777941757 + 1) % 2**64
+            following = int((at + 1) * (2**31 / ((key >> 33) + 1)))
+        return at
+
+    keys = np.r_[np.random.default_rng(1).integers(-2**63, 2**63, 500), 0, -1, 2**63 - 1]
+    for shards in (1, 2, 24, 25, 1000):
+        assert sharding.jump_hash(keys, shards).tolist() == [plain(int(k) % 2**64, shards) for k in keys]
+
+
+def test_documents_move_to_their_shards(docs, no_docs):
+    moved = sharding.into_shards(docs, 5)
+    added = ["size", "text_crc32", "shard", "slot", "grown_shard"]
+    assert moved.columns == [c for c in docs.columns if c not in added] + added
+    rows, placed = moved.collect(), sharding.assign_shards(docs, 5).collect()
+    assert sorted((r.doc_id, r.text or "", r.source or "", r.key) for r in rows) == sorted(
+        (r.doc_id, r.text or "", r.source or "", r.key) for r in docs.collect())
+    assert Counter(tuple(r[c] for c in ["doc_id", *added]) for r in rows) == Counter(tuple(r) for r in placed)
+    assert sharding.into_shards(no_docs, 5).count() == 0
 
 
 def plain_line_dedup(texts):
@@ -199,30 +228,69 @@ ITEMS = [(1, "which metal is liquid at room temperature and used in old thermome
          (3, None, None), (4, "short one", ""), (2, "a second item under the same number with other words in it", "yes")]
 
 
-def test_leaked_items_are_found(spark):
+def test_leaked_items_are_found(spark, docs, no_docs):
     items = spark.createDataFrame(ITEMS, "item_id long, question string, answer string")
     filler = " ".join(f"filler{i}" for i in range(90))
     texts = [f"{filler} {ITEMS[0][1].upper()}?! Mercury, of course it is. {filler}", f"{ITEMS[1][1]} the amazon", None, "",
              f"{filler} {ITEMS[1][1]}: the nile", filler, "which metal is liquid at " + filler, f"{ITEMS[4][1]} yes " + filler * 50]
-    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    made = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     indexes = decontamination.build_indexes(items)
-    rows = docs.select("doc_id", F.explode(decontamination.leaks(spark, F.col("text"), indexes)).alias("l")).collect()
-    assert {(r.doc_id, r.l.item_id) for r in rows} - {(1, 2)} == {(0, 1), (4, 2), (7, 2)}
+    rows = decontamination.find_leaks(made, indexes).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} - {(1, 2)} == {(0, 1), (4, 2), (7, 2)}
+    assert {r.doc_id for r in decontamination.without_leaks(made, indexes).collect()} == set(range(8)) - {r.doc_id for r in rows}
     none = decontamination.build_indexes(items.limit(0))
-    assert docs.filter(F.size(decontamination.leaks(spark, F.col("text"), none)) > 0).count() == 0
+    assert decontamination.find_leaks(made, none).count() == 0 and decontamination.without_leaks(made, none).count() == 8
+    odd = decontamination.build_indexes(docs.selectExpr("doc_id AS item_id", "text AS question", "cast(null AS string) AS answer"))
+    found = Counter((r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, odd).collect())
+    assert {(5, 5), (5, 6), (6, 5), (8, 5), (3, 3), (4, 4)} <= set(found) and found[16, 16] == 2
+    assert not {doc for doc, _ in found} & {0, 1, 2} and decontamination.without_leaks(docs, odd).columns == docs.columns
+    assert decontamination.find_leaks(no_docs, indexes).count() == 0
+
+
+def test_a_long_item_leaves_the_leaks_of_others(spark):
+    """The text has a question and its answer 3,000 words apart, which is no leak however long other items are."""
+    items = spark.createDataFrame(ITEMS[:2], "item_id long, question string, answer string")
+    other = spark.createDataFrame([(9, " ".join(f"o{i}" for i in range(4000)), "end")], items.schema)
+    between = " ".join(f"b{i}" for i in range(3000))
+    texts = [f"{ITEMS[0][1]} {between} {ITEMS[0][2]}", f"{between} {ITEMS[0][1]} {ITEMS[0][2]}"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    for held in (items, items.unionByName(other)):
+        assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, decontamination.build_indexes(held)).collect()] == [(1, 1)]
 
 
-def test_bounds_never_hide_an_item_above_the_threshold(spark):
-    """Skipping blocks finds what scoring every item in every passage finds."""
+@pytest.mark.parametrize(("long_list", "at_once"), [(decontamination.LONG_LIST, 1 << 20), (2, 100)])
+def test_the_index_finds_what_scoring_every_item_finds(spark, monkeypatch, long_list, at_once):
+    """Also with a pivot that puts most words off, and with texts searched a few stretches at a time."""
+    monkeypatch.setattr(decontamination, "LONG_LIST", long_list)
+    monkeypatch.setattr(decontamination, "WORDS_AT_ONCE", at_once)
     rng = np.random.default_rng(6)
-    items = [(i, " ".join(f"v{w}" for w in rng.zipf(1.3, 20) % 300), "") for i in range(60)]
-    index, = decontamination.build_indexes(spark.createDataFrame(items, "item_id long, question string, answer string"),
-                                           threshold=0.5, least_overlap=0.0)
-    text = " ".join(f"v{w}" for w in rng.zipf(1.3, 900) % 300) + " " + items[7][1] + " " + items[9][1][:40]
-    words, size = text.split(), index._stretch
-    passages = [set(words[at:at + 2 * size]) for at in range(0, len(words), size)]
-    want = {i.item_id for i in index._items for p in passages if sum(i.weights[w] for w in i.weights if w in p) >= 0.5}
-    assert {leak.item_id for leak in index.search([text])[0]} == want and 7 in want
+    questions = [" ".join(f"v{w}" for w in rng.zipf(1.3, rng.integers(5, 33)) % 300) for _ in range(60)]
+    held = []
+    for i, text in enumerate(questions):
+        hashes = word_hashes([text])[0]
+        weights = rng.random(len(set(hashes.tolist())))
+        held.append(decontamination.Item(i, decontamination.Part.of(hashes), decontamination.Part.of(hashes[:0]), np.unique(hashes),
+                                         weights / weights.sum()))
+    index = decontamination.ItemIndex(held, 32, threshold=0.5, least_overlap=0.0)
+    texts = ["", *(" ".join(f"v{w}" for w in rng.zipf(1.3, rng.integers(0, 300)) % 300) + " " + questions[i] for i in range(40)), ""]
+    hashes, sizes = word_hashes(texts)
+    for text, leaks in zip(np.split(hashes, np.cumsum(sizes)[:-1]), index.search(hashes, sizes)):
+        passages = [text[at:at + 64] for at in range(0, len(text), 32)]
+        best = {i.item_id: max((i.weights[np.isin(i.words, p)].sum() for p in passages), default=0) for i in held}
+        assert {leak.item_id: leak.score for leak in leaks} == pytest.approx({i: s for i, s in best.items() if s >= 0.5}, abs=1e-5)
+
+
+@settings(deadline=None)
+@given(texts=st.lists(st.text(st.sampled_from("aB1_é二 .,\n’«\u3000"), max_size=30), min_size=1, max_size=5), size=st.sampled_from([7, 1 << 16]))
+def test_words_are_hashed_alike_everywhere(texts, size):
+    """Two words have one hash exactly if they are equal but for case."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(words, "SLICE", max(size, 64))
+        hashes, sizes = words.word_hashes(texts)
+    plain = [re.findall(r"\w+", t.lower()) for t in texts]
+    assert sizes.tolist() == [len(p) for p in plain]
+    flat = [w for p in plain for w in p]
+    assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
 
 
 def test_items_stored_as_one_text_are_split(spark):
@@ -270,11 +338,43 @@ def test_a_tiny_source_leaves_the_weights_of_others(spark):
         assert times["hot"] == pytest.approx(1) and 1.8 < times["s0"] <= 2 and times.get("tiny", 2.0) == 2.0
 
 
-def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, tmp_path):
+@pytest.fixture()
+def corpus(spark, docs, tmp_path):
     spark.createDataFrame([(1, "Some question here? Some answer.")], "item_id long, text string").write.parquet(
         str(tmp_path / "benchmark.parquet"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    return str(tmp_path)
+
+
+def test_pipeline_stages_keep_the_columns(spark, docs, no_docs, corpus):
     for frame in (docs, no_docs):
         for name, stage in corpus_pipeline.STAGES[:-1]:
-            assert stage(spark, frame, str(tmp_path)).columns == docs.columns, name
-    docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {5, 7, 8, 9}
+            assert stage(spark, frame, corpus).columns == docs.columns, name
+    assert corpus_pipeline.shard(spark, no_docs, corpus).count() == 0
+
+
+def test_a_pipeline_goes_on_where_it_stopped(spark, docs, texts, corpus, monkeypatch):
+    """It stops in its fourth stage; the next run doesn't repeat the first three, and the result has whole texts."""
+    done = []
+
+    def counted(name, stage, fails):
+        def run(*args):
+            done.append(name)
+            if fails:
+                raise RuntimeError("stopped for the test")
+            return stage(*args)
+        return name, run
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(*s, fails=i == 3) for i, s in enumerate(stages)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, corpus)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [counted(*s, fails=False) for s in stages])
+    rows = corpus_pipeline.run(spark, corpus).collect()
+    names = [name for name, _ in stages]
+    assert done == names[:4] + names[3:]
+    assert {r.doc_id for r in rows} == {5, 7, 8, 9} and all(r.text == texts[r.doc_id] for r in rows)
+    slots = defaultdict(list)
+    for r in rows:
+        slots[r.shard].append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
