@@ -24,6 +24,7 @@ from lakegmv.functions.dates import monthly, weekly
 from lakegmv.plans import divergence
 from lakegmv.plans import gmv as G
 from lakegmv.plans import history as Hr
+from lakegmv.plans import lifecycle as L
 from lakegmv.plans import quality as Q
 from lakegmv.plans import revenue as R
 from lakegmv.plans import revisions as Rv
@@ -552,3 +553,14 @@ def history_divergence(spark: SparkSession, root: str) -> DataFrame:
     """Where the stored history differs from what its runs should have written according to the logs."""
     logs = cdc.Logs.read(spark, root)
     return divergence.history_divergence(_history(spark, root), logs.purchases, logs.items, logs.extra)
+
+
+def status_path_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases whose status took a step that it mustn't, such as from refunded back to approved."""
+    return L.status_path_violations(conform_purchase_log(spark, root))
+
+
+def pending_wait_profile(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """How long purchases wait for their item and their subsidiary, counting those still waiting."""
+    logs = cdc.Logs.read(spark, root)
+    return L.pending_wait_profile(logs.purchases, logs.items, logs.extra, as_of)
