@@ -278,7 +278,7 @@ def gmv_as_of_rebuilt(spark: SparkSession, root: str, dates: list[dt.date] | Non
     """
     logs = _logs(spark, root)
     days = [d for d in (weekly_runs() if dates is None else dates) if d <= as_of]
-    rebuilt = Sn.snapshot_series(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days)
+    rebuilt = Sn.last_rows_of_series(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days)
     return G.gmv_as_of(rebuilt, as_of, start, end)
 
 
@@ -511,7 +511,7 @@ def gmv_current_rebuilt(spark: SparkSession, root: str, dates: list[dt.date] | N
     """Current daily GMV of the history that runs on the given dates (default: weekly) should have written."""
     logs = _logs(spark, root)
     days = weekly_runs() if dates is None else dates
-    return G.gmv_current(Sn.snapshot_series(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days))
+    return G.gmv_current(Sn.last_rows_of_series(logs[S.PURCHASE], logs[S.PRODUCT_ITEM], logs[S.EXTRA_INFO], days))
 
 
 def gmv_by_producer_month(spark: SparkSession, root: str) -> DataFrame:

@@ -88,3 +88,20 @@ def explode_onto_dates(intervals: DataFrame, dates: Sequence, date_col: str = "s
     runs = F.when(lo <= hi, F.sequence(F.date_add(first, lo * step), F.date_add(first, hi * step),
                                        F.expr(f"INTERVAL {step} DAYS")))
     return intervals.withColumn(date_col, F.explode(runs))
+
+
+def last_date_within(dates: Sequence, start: Column, end: Column) -> Column:
+    """The last of the listed dates from ``start`` to ``end``, both included, or NULL; an ``end`` of NULL is open.
+
+    For a regular calendar it is computed, so its length doesn't matter.
+    """
+    days = sorted(set(dates))
+    if not days:
+        return F.lit(None).cast("date")
+    step = _regular_step(days) if len(days) > 1 else 1
+    if step is None:
+        return F.array_max(F.filter(F.array(*[F.lit(d) for d in days]), lambda d: (d >= start) & (end.isNull() | (d <= end))))
+    first, last = F.lit(days[0]), F.lit(days[-1])
+    runs = F.floor(F.datediff(F.least(F.coalesce(end, last), last), first) / step).cast("int")
+    found = F.date_add(first, runs * step)
+    return F.when((runs >= 0) & (found >= start), found)

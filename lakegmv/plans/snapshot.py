@@ -17,10 +17,10 @@ from lakegmv import schemas as S
 from lakegmv.functions.dates import distinct_sorted, snapshot_date_for, to_date
 from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid
-from lakegmv.operators.versions import explode_onto_dates, valid_on, version_intervals
+from lakegmv.operators.versions import explode_onto_dates, last_date_within, valid_on, version_intervals
 from lakegmv.plans.gmv import latest_snapshot
 from lakegmv.plans.quality import record_run_quality
-from lakegmv.plans.state import purchase_state
+from lakegmv.plans.state import arrived_by, purchase_state
 from lakegmv.session import ensure_checkpoint_dir, path_exists
 from lakegmv.sources import history as H
 
@@ -221,6 +221,19 @@ def purchase_state_periods(purchases: DataFrame, items: DataFrame, extra: DataFr
                           *(F.col(f"_state.{c}").alias(c) for c in fields))
 
 
+def last_rows_of_series(purchases: DataFrame, items: DataFrame, extra: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
+    """Of the rows that runs on ``dates`` would have written, the last one of each unbroken state of a purchase.
+
+    Reports that take a purchase's newest row need no other. There is at most one row for each change of a purchase,
+    however many runs the calendar has.
+    """
+    days = distinct_sorted(dates)
+    until = days[-1] if days else dt.date(1970, 1, 1)
+    periods = purchase_state_periods(*(arrived_by(df, until) for df in (purchases, items, extra)))
+    rows = periods.where(gmv_eligible()).withColumn("snapshot_date", last_date_within(days, F.col("valid_from"), F.col("valid_to")))
+    return project_snapshot(rows.where(F.col("snapshot_date").isNotNull()), None)
+
+
 def changed_snapshot_rows(purchases: DataFrame, items: DataFrame, extra: DataFrame, history: DataFrame,
                           snapshot_date: str | dt.date) -> DataFrame:
     """Rows a change-only run stores: eligible purchases whose state differs from their last stored row.

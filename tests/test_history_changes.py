@@ -160,3 +160,14 @@ def test_published_tables_keep_their_names(spark):
     assert jobs.snapshot_table_register(spark, root).count() == H.read_snapshots(spark, f"{root}/gmv_purchase_snapshot.parquet").count()
     revisions = jobs.gmv_revision_history(spark, root)
     assert spark.table(f"{jobs.work_database(spark, root)}.gmv_revision_history").count() == revisions.count() > 0
+
+
+def test_rebuilt_reports_need_one_row_for_each_state(spark):
+    """On weekly, irregular, single and missing runs, reports over the last row of each state equal those over all rows."""
+    logs = cdc.Logs.read(spark, f"{data_root()}/odd")
+    events = (logs.purchases, logs.items, logs.extra)
+    weekly = jobs.weekly_runs()
+    for days in (weekly, [weekly[3], weekly[9], weekly[60]], weekly[40:41], []):
+        rows = Sn.last_rows_of_series(*events, days)
+        assert_same_rows(spark_rows(G.gmv_current(rows)), spark_rows(G.gmv_current(Sn.snapshot_series(*events, days))))
+    assert Sn.last_rows_of_series(*events, weekly).count() < Sn.snapshot_series(*events, weekly).count() / 5
