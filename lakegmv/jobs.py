@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from lakegmv import __version__
 from lakegmv import schemas as S
 from lakegmv.functions.dates import monthly, weekly
+from lakegmv.plans import buyers as B
 from lakegmv.plans import divergence
 from lakegmv.plans import gmv as G
 from lakegmv.plans import history as Hr
@@ -28,10 +29,11 @@ from lakegmv.plans import lifecycle as L
 from lakegmv.plans import quality as Q
 from lakegmv.plans import revenue as R
 from lakegmv.plans import revisions as Rv
+from lakegmv.plans import runs
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
 from lakegmv.session import checkpoint_root, fingerprint, finished_copy, new_copy
-from lakegmv.sources import cdc
+from lakegmv.sources import cdc, compaction
 from lakegmv.sources import history as H
 from lakegmv.streaming import cdc_stream as stream
 
@@ -45,6 +47,8 @@ REVENUE_YEAR = 2021
 TOP_PRODUCERS = 50
 TOP_PRODUCTS = 2
 ANOMALY_THRESHOLD = 0.3
+DRIFT_THRESHOLD = 0.1
+BUYER_PERIODS = (1, 7, 30, 365)
 
 
 def weekly_runs() -> list[dt.date]:
@@ -564,3 +568,41 @@ def pending_wait_profile(spark: SparkSession, root: str, as_of: dt.date | None =
     """How long purchases wait for their item and their subsidiary, counting those still waiting."""
     logs = cdc.Logs.read(spark, root)
     return L.pending_wait_profile(logs.purchases, logs.items, logs.extra, as_of)
+
+
+def gmv_change_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Why each order month's GMV differs now from its value at close."""
+    return Rv.gmv_change_causes(purchase_state_periods(spark, root))
+
+
+def cdc_log_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three logs anew with only the events that can still affect a day's state (once), and list those."""
+    new = compaction.compact_logs(spark, root, copy_folder(spark, root, "compacted_logs", S.CDC_LOGS))
+    return compaction.logged_events(spark, new)
+
+
+def buyers_by_period(spark: SparkSession, root: str, lengths: Sequence[int] = BUYER_PERIODS) -> DataFrame:
+    """Purchases and active buyers of the 1, 7, 30 and 365 days up to each order date, from stored daily summaries."""
+    folder = copy_folder(spark, root, "daily_buyers", [S.PURCHASE, S.EXTRA_INFO])
+    path = finished_copy(spark, folder)
+    if path is None:
+        path = new_copy(folder)
+        B.daily_buyers(conform_purchase_log(spark, root), conform_extra_info_log(spark, root)).write.parquet(path)
+    return B.buyers_by_period(spark.read.parquet(path), lengths)
+
+
+def buyer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many buyers come back, and what they spend, in the months after their first purchase."""
+    logs = cdc.Logs.read(spark, root)
+    return B.buyer_cohort_retention(logs.purchases, logs.items, logs.extra)
+
+
+def value_drift_between_runs(spark: SparkSession, root: str, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+    """Stored runs whose spread of purchase values shifted against the previous run."""
+    summaries = runs.stored_value_summaries(spark, _history(spark, root), work_folder(spark, root, "run_values"))
+    return runs.value_drift(summaries, threshold)
+
+
+def run_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Slow drifts in the volume or GMV of stored runs."""
+    return runs.run_level_shifts(_history(spark, root))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakegmv import schemas as S
 from lakegmv.functions.dates import to_date
 from lakegmv.functions.money import exact_money, round_money
-from lakegmv.functions.validation import gmv_eligible
+from lakegmv.functions.validation import exclusion_reason, gmv_eligible
 from lakegmv.operators.versions import version_intervals
 
 
@@ -96,3 +96,41 @@ def gmv_completion_forecast(periods: DataFrame, months: Sequence[str | dt.date])
     return forecast.select(F.last_day("close_month").alias("forecast_on"), F.col("first_day").alias("order_month"),
                            round_money("gmv").alias("known_gmv"), round_money("_forecast").alias("forecast_gmv"),
                            round_money("gmv_now").alias("gmv_now"), round_money(error).alias("error_pct"))
+
+
+def gmv_change_causes(periods: DataFrame) -> DataFrame:
+    """Why each order month's GMV differs now from its value at the end of the month.
+
+    ``periods`` holds the purchases' states with their days, as ``purchase_state_periods`` gives them. A purchase that counts
+    now and didn't then has ``entered``, with what kept it out then; one that no longer counts has ``left``, with what keeps
+    it out now. One whose order date has moved to another month leaves one month and enters the other. The states
+    of a purchase meet in one row, at most one for each day on which an event of it arrived.
+    """
+    state = F.struct("valid_from", "valid_to", "purchase_value", F.trunc("order_date", "month").alias("month"),
+                     exclusion_reason().alias("reason"))
+    states = periods.groupBy("purchase_id").agg(F.collect_list(state).alias("_states"))
+
+    def holds_at_close(s: Column, month: Column) -> Column:
+        close = F.last_day(month)
+        return (s["valid_from"] <= close) & (s["valid_to"].isNull() | (s["valid_to"] >= close))
+
+    counting = F.filter("_states", lambda s: s["reason"].isNull() & (s["valid_to"].isNull() | holds_at_close(s, s["month"])))
+    month = F.col("order_month")
+    both = (states.select("_states", F.explode(F.array_distinct(F.transform(counting, lambda s: s["month"]))).alias("order_month"))
+            .select("order_month", F.get(F.filter("_states", lambda s: holds_at_close(s, month)), F.lit(0)).alias("_then"),
+                    F.get(F.filter("_states", lambda s: s["valid_to"].isNull()), F.lit(0)).alias("_now")))
+
+    def kept_out(side: str) -> Column:
+        s = F.col(side)
+        return (F.when(s.isNull(), "not_arrived").when(s["reason"].isNotNull(), s["reason"])
+                .when(s["month"] != month, "other_month"))
+
+    def value(side: str) -> Column:
+        return F.when(F.col(f"{side}_out").isNull(), F.coalesce(exact_money(F.col(f"{side}.purchase_value")), F.lit(0))).otherwise(0)
+
+    same_value = F.col("_then.purchase_value").eqNullSafe(F.col("_now.purchase_value"))
+    then_out, now_out = F.col("_then_out"), F.col("_now_out")
+    return (both.withColumns({"_then_out": kept_out("_then"), "_now_out": kept_out("_now")})
+            .groupBy("order_month", F.when(then_out.isNotNull(), "entered").when(now_out.isNotNull(), "left").otherwise("stayed").alias("movement"),
+                     F.coalesce(then_out, now_out, F.when(same_value, "unchanged").otherwise("value_changed")).alias("reason"))
+            .agg(F.count(F.lit(1)).alias("purchases"), F.round(F.sum(value("_now") - value("_then")), 2).cast("double").alias("gmv_change")))
