@@ -22,11 +22,6 @@ def snapshot_date_for(run_date: str | dt.date) -> dt.date:
     return to_date(run_date) - dt.timedelta(days=1)
 
 
-def snapshot_date_col(run_date: str | dt.date) -> Column:
-    """D-1 of ``run_date`` as a DATE literal column."""
-    return F.lit(snapshot_date_for(run_date))
-
-
 def year_bounds(year: int) -> tuple[dt.date, dt.date]:
     """1 January and 31 December of ``year``; a range on a raw date column prunes row groups."""
     return dt.date(year, 1, 1), dt.date(year, 12, 31)

@@ -31,10 +31,6 @@ def _rules(table: str) -> tuple[tuple[str, Column], ...]:
     raise ValueError(f"no validation rules for {table}")
 
 
-def reject_rules(table: str) -> tuple[tuple[str, Column], ...]:
-    return _rules(table)
-
-
 def is_valid(table: str) -> Column:
     """TRUE for an event fit for processing. Never NULL, so it also counts cleanly."""
     if table == S.PURCHASE:

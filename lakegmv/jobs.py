@@ -430,10 +430,8 @@ def superseded_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_events_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Write each log's rejected rows to its quarantine table (once per root) and list them."""
-    logs = _logs(spark, root)
-    Q.write_quarantine(logs, copy_folder(spark, root, "quarantine", S.CDC_LOGS))
-    return Q.rejected_events(logs)
+    """Write each log's rejected rows to its quarantine table, going on with files not read yet, and list them all."""
+    return stream.run_quarantine_stream(spark, root, work_folder(spark, root, "quarantine"))
 
 
 def orphan_events(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from lakegmv.functions.money import round_money, sum_rounded_money
 from lakegmv.functions.validation import exclusion_reason, gmv_eligible, is_valid, reject_reason
 from lakegmv.plans.gmv import latest_snapshot
 from lakegmv.plans.state import latest_events, purchase_state, valid_events
-from lakegmv.session import finished_copy, new_copy, path_exists
+from lakegmv.session import path_exists
 
 Tables = Mapping[str, DataFrame]
 
@@ -226,23 +226,6 @@ def quarantine_rows(log: DataFrame, table: str) -> DataFrame:
     return log.where(~is_valid(table)).select(*log.columns, reject_reason(table).alias("reject_reason"))
 
 
-def write_quarantine(logs: Tables, root: str) -> list[str]:
-    """Write each log's rejected rows, whole and with their reason, to ``<root>/<table>`` once.
-
-    A log whose quarantine was already written completely is skipped, so a rerun writes only the
-    missing ones. A write that was cut short stays beside the new one and is never read:
-    ``finished_copy`` names the complete one. Returns the logs written by this call.
-    """
-    written = []
-    for table in S.CDC_LOGS:
-        target = f"{root}/{table}"
-        spark = logs[table].sparkSession
-        if finished_copy(spark, target) is None:
-            quarantine_rows(logs[table], table).write.parquet(new_copy(target))
-            written.append(table)
-    return written
-
-
 def _orphans(tables: Tables, child: str, col: str, parent: str, parent_col: str) -> DataFrame:
     """Referring values of one foreign key that no row of the parent has, with their row counts.
 
@@ -349,7 +332,7 @@ __all__ = [
     "business_indicators", "conflicting_events", "constraint_violations", "daily_arrival_volume",
     "dedup_counts", "exact_duplicate_events", "gmv_exclusion_reasons", "late_arrival_profile", "orphan_events",
     "quality_counts", "quarantine_rows", "record_run_quality", "recorded_run_quality", "run_quality", "reject_rise_anomalies", "rejected_events", "required_null_counts",
-    "stale_gmv_purchases", "superseded_events", "validation_counts_by_run", "write_quarantine",
+    "stale_gmv_purchases", "superseded_events", "validation_counts_by_run",
 ]
 
 

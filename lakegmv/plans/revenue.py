@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegmv import schemas as S
-from lakegmv.functions.dates import year_bounds
+from lakegmv.functions.dates import release_year, year_bounds
 from lakegmv.functions.money import EXACT_PRECISION, EXACT_SCALE
 from lakegmv.operators.topn import rank_in_bands, top_k, top_n_per_group
 from lakegmv.plans.state import latest_events
@@ -88,7 +88,7 @@ def revenue_by_producer_product(lines: DataFrame) -> DataFrame:
 
 def producer_revenue_by_year(lines: DataFrame) -> DataFrame:
     """Revenue per producer and release year, ranked within the year (ties by producer id)."""
-    yearly = (lines.groupBy("producer_id", F.year("release_date").alias("release_year"))
+    yearly = (lines.groupBy("producer_id", release_year("release_date").alias("release_year"))
               .agg(exact_sum("purchase_value").alias("total_revenue")))
     return rank_in_bands(yearly, "release_year", "total_revenue", "producer_id", "rank_in_year")
 

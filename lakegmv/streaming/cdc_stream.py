@@ -36,7 +36,6 @@ event older than the stored version never replaces it.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from functools import reduce
 
@@ -49,6 +48,7 @@ from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid, reject_reason
 from lakegmv.operators.latest import latest_per_key, newest_struct
 from lakegmv.plans.gmv import order_report
+from lakegmv.plans.quality import quarantine_rows
 from lakegmv.plans.state import purchase_state
 from lakegmv.session import finished_copies, finished_copy, is_file, new_copy, path_exists
 from lakegmv.sources import cdc
@@ -330,8 +330,8 @@ def upsert_state_table(spark: SparkSession, out: str) -> None:
     """Append the purchases whose assembled state is new or differs from the table's row.
 
     Only purchases are assembled that a batch has touched since the last upsert, by
-    themselves, their extra info or their item. Rows are tagged with a run id that grows
-    with time; a purchase's current row is the one from its latest run. How far the logs were taken in
+    themselves, their extra info or their item. Rows are tagged with a number that grows
+    from run to run; a purchase's current row is the one from its latest run. How far the logs were taken in
     is recorded last, so an upsert cut short is done again. Purchases never leave the state.
     """
     cols = list(S.STATE_COLUMNS)
@@ -351,7 +351,8 @@ def upsert_state_table(spark: SparkSession, out: str) -> None:
     held = current_state_table(spark, out).select("purchase_id", F.struct(*cols).alias("_stored"))
     changed = (state_from_versions(spark, out, purchase_ids=touched).join(held, "purchase_id", "left")
                .where(~F.struct(*cols).eqNullSafe(F.col("_stored"))).select(*cols))
-    run_id = time.time_ns() // 1000
+    earlier = _read_tagged(spark, f"{out}/{STATE_TABLE}", StructType.fromDDL(f"{RUN} bigint"))
+    run_id = 1 + (0 if earlier is None else earlier.agg(F.coalesce(F.max(RUN), F.lit(0))).first()[0])
     changed.withColumn(RUN, F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{out}/{STATE_TABLE}")
     (spark.createDataFrame([*latest.items()], progress).coalesce(1)
      .write.mode("append").parquet(f"{out}/{UPSERTED}"))
@@ -416,3 +417,22 @@ def quarantined_rows(spark: SparkSession, out: str, table: str) -> DataFrame | N
     if rows is None:
         return None
     return rows.dropDuplicates([SOURCE_FILE, SOURCE_ROW]).select(*S.columns(table), "reject_reason")
+
+
+def run_quarantine_stream(spark: SparkSession, root: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Set the rejected rows of each log aside, whole and with their reason, and list them all.
+
+    Each log has a quarantine table of its own at ``<out>/<log>``. Files read before aren't read again, and Spark's file sink
+    adds each row once, also when a batch is repeated.
+    """
+    listed = []
+    for table in S.CDC_LOGS:
+        events = read_log_stream(spark, cdc.table_path(root, table), table, max_files_per_trigger)
+        query = (quarantine_rows(events.select(*S.columns(table)), table).writeStream.queryName(f"quarantine_{table}")
+                 .option("checkpointLocation", f"{out}/_checkpoint/{table}").trigger(availableNow=True)
+                 .format("parquet").start(f"{out}/{table}"))
+        query.awaitTermination()
+        stored = spark.read.schema(_with(S.SCHEMAS[table], "reject_reason string")).parquet(f"{out}/{table}")
+        listed.append(stored.select(F.lit(table).alias("source_table"), F.col("reject_reason").alias("reason"),
+                                    F.col(S.BUSINESS_KEYS[table]).alias("event_key"), S.ARRIVAL_TS))
+    return reduce(DataFrame.unionByName, listed)

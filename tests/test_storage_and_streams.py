@@ -14,7 +14,6 @@ from lakegmv import schemas as S
 from lakegmv.plans import gmv as G
 from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
-from lakegmv.session import finished_copy
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
 from lakegmv.streaming import cdc_stream as stream
@@ -140,16 +139,27 @@ def test_daily_job_reads_back_its_run(spark):
     assert_same_rows(spark_rows(again), spark_rows(expected))
 
 
-def test_quarantine_is_written_once_per_log(spark, scratch):
+def test_quarantine_takes_in_only_new_files(spark, scratch):
     from lakegmv.plans import quality as Q
 
-    lg = logs(spark).by_table()
-    assert Q.write_quarantine(lg, scratch) == list(S.CDC_LOGS)
-    assert Q.write_quarantine(lg, scratch) == []
-    stored = sum(spark.read.parquet(finished_copy(spark, f"{scratch}/{t}")).count() for t in S.CDC_LOGS)
-    assert stored == Q.rejected_events(lg).count()
-    first = spark.read.parquet(finished_copy(spark, f"{scratch}/{S.PURCHASE}"))
-    assert first.columns == S.columns(S.PURCHASE) + ["reject_reason"]
+    files = split_log_folders(spark, scratch)
+    half, out = len(files) // 2, f"{scratch}/quarantine"
+
+    def parts():
+        return set(glob.glob(f"{out}/*/*.parquet"))
+
+    publish(scratch, files[:half])
+    stream.run_quarantine_stream(spark, f"{scratch}/live", out)
+    before = {f: os.path.getmtime(f) for f in parts()}
+    publish(scratch, files[half:])
+    found = stream.run_quarantine_stream(spark, f"{scratch}/live", out, max_files_per_trigger=2)
+    full = cdc.Logs.read(spark, f"{scratch}/live").by_table()
+    assert_same_rows(spark_rows(found), spark_rows(Q.rejected_events(full)))
+    assert before == {f: os.path.getmtime(f) for f in before} and parts() > set(before)
+    again = parts()
+    assert stream.run_quarantine_stream(spark, f"{scratch}/live", out).count() == found.count()
+    assert parts() == again
+    assert spark.read.parquet(f"{out}/{S.PURCHASE}").columns == S.columns(S.PURCHASE) + ["reject_reason"]
 
 
 def _write_stage(spark, live: str, stage: int, purchases=(), items=(), extra=()):
