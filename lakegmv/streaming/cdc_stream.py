@@ -8,13 +8,12 @@ State is kept in Parquet tables under an output folder, written only by a
 ``foreachBatch`` sink and always tagged with the micro-batch id:
 
 * ``versions/<log>``: per micro-batch, the newest valid event of every key the
-  batch touched (the upsert). The current version of a key is its row from the
-  highest batch, so reading the table gives one row per key: an upsert applied
-  on read, with no file ever rewritten. Every ``GENERATION`` batches, the
-  current versions are folded into the base of a new generation, and older files
-  are not read again. For the purchase-state stream the merge itself runs in
+  batch touched (the upsert), in a ``VersionStore`` bucketed by key: a batch
+  reads the buckets of its own keys. For the purchase-state stream the merge itself runs in
   Spark's state store (a streaming ``max`` per key), so a micro-batch costs the
   size of the batch.
+* ``versions/purchases_of_item``: the item of every stored purchase, bucketed by item,
+  to find the purchases that a changed item concerns.
 * ``gmv_deltas``: per micro-batch and (order date, subsidiary), what the batch
   added to and retracted from GMV: the eligible state of every affected
   purchase after the batch minus its eligible state before it.
@@ -50,13 +49,13 @@ from lakegmv.operators.latest import latest_per_key, newest_struct
 from lakegmv.plans.gmv import order_report
 from lakegmv.plans.quality import quarantine_rows
 from lakegmv.plans.state import purchase_state
-from lakegmv.session import finished_copies, finished_copy, is_file, new_copy, path_exists
+from lakegmv.session import is_file
 from lakegmv.sources import cdc
+from lakegmv.streaming.versions import BATCH, VersionStore, read_tagged, with_columns
 
 SOURCE = "_source_table"
 SOURCE_FILE = "_source_file"
 SOURCE_ROW = "_source_row"
-BATCH = "_batch_id"
 VERSIONS = "versions"
 GMV_DELTAS = "gmv_deltas"
 QUALITY = "quality"
@@ -65,8 +64,6 @@ STATE_TABLE = "purchase_state"
 UPSERTED = "upserted"
 RUN = "_run_id"
 BATCH_BYTES = 64 << 30
-#: Micro-batches between two folds of the stored versions. A store keeps the value it was begun with.
-GENERATION = 32
 
 
 def wide_columns() -> list[str]:
@@ -113,57 +110,23 @@ def _log_rows(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col(SOURCE) == table).select(*S.columns(table))
 
 
-def _with(columns: StructType, more: str) -> StructType:
-    return StructType([*columns.fields, *StructType.fromDDL(more).fields])
+def version_store(spark: SparkSession, out: str, table: str) -> VersionStore:
+    """The stored versions of one log."""
+    return VersionStore(spark, f"{out}/{VERSIONS}/{table}", S.SCHEMAS[table], S.BUSINESS_KEYS[table])
 
 
-def _read_tagged(spark: SparkSession, path: str, schema: StructType, upto_batch: int | None = None) -> DataFrame | None:
-    """A table that batches append to, or None before the first one.
-
-    The schema is given, because a first write that was cut short leaves a folder without a readable file.
-    """
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.schema(schema).parquet(path)
-    if upto_batch is not None:
-        df = df.where(F.col(BATCH) <= upto_batch)
-    return df
-
-
-def _stored_versions(spark: SparkSession, out: str, table: str, upto_batch: int | None = None) -> DataFrame:
-    """Rows tagged with their batch, among them every key's version as of ``upto_batch`` (default: the last one).
-
-    Only the generation that the batch belongs to is read: its base and its batches.
-    """
-    folder = f"{out}/{VERSIONS}/{table}"
-    schema = _with(S.SCHEMAS[table], f"{BATCH} bigint")
-    if upto_batch is None:
-        generation = max((int(base.split("/")[-3]) for base in finished_copies(spark, f"{folder}/*/base")), default=0)
-    else:
-        generation = max(upto_batch, 0) // GENERATION
-    base = finished_copy(spark, f"{folder}/{generation}/base")
-    if generation and base is None:
-        raise FileNotFoundError(f"{folder}/{generation} has no base; was it begun with another GENERATION?")
-    parts = [spark.read.schema(schema).parquet(base)] if base else []
-    batches = _read_tagged(spark, f"{folder}/{generation}/batches", schema, upto_batch)
-    parts += [] if batches is None else [batches]
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+def purchases_of_item(spark: SparkSession, out: str) -> VersionStore:
+    """The item that each stored purchase points at, looked up by item."""
+    return VersionStore(spark, f"{out}/{VERSIONS}/purchases_of_item",
+                        StructType.fromDDL("prod_item_id bigint, purchase_id bigint"), "purchase_id", by="prod_item_id")
 
 
 def _append_versions(spark: SparkSession, rows: DataFrame, batch_id: int, out: str, table: str) -> None:
-    """Store a batch's versions, in a new generation if the last one is full.
-
-    The first batch of a generation writes its base before anything else. What it folds is
-    complete by then, so a repeated batch finds or makes the same base.
-    """
-    generation = batch_id // GENERATION
-    folder = f"{out}/{VERSIONS}/{table}/{generation}"
-    if generation and finished_copy(spark, f"{folder}/base") is None:
-        last = _stored_versions(spark, out, table, generation * GENERATION - 1)
-        (latest_per_key(last, S.BUSINESS_KEYS[table], [BATCH], S.columns(table))
-         .write.parquet(new_copy(f"{folder}/base")))
-    (rows.select(*S.columns(table), F.lit(batch_id).cast("bigint").alias(BATCH))
-     .write.mode("append").parquet(f"{folder}/batches"))
+    """Store a batch's versions of one log, and where purchases point."""
+    store = version_store(spark, out, table)
+    store.append(rows, batch_id)
+    if table == S.PURCHASE:
+        purchases_of_item(spark, out).append(store.batch(batch_id).where(F.col("prod_item_id").isNotNull()), batch_id)
 
 
 def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int | None = None,
@@ -171,15 +134,10 @@ def current_versions(spark: SparkSession, out: str, table: str, upto_batch: int
     """One row per key: its version from the latest batch (up to ``upto_batch``) that touched it.
 
     With ``keys`` (a one-column frame of business keys) only those keys are
-    resolved: the stored versions are semi-joined to them before the per-key
-    ranking, so a micro-batch shuffles work proportional to what it touched.
+    resolved: their buckets are read and semi-joined to them before the per-key
+    ranking, so a micro-batch reads and shuffles work proportional to what it touched.
     """
-    cols = S.columns(table)
-    key = S.BUSINESS_KEYS[table]
-    tagged = _stored_versions(spark, out, table, upto_batch)
-    if keys is not None:
-        tagged = tagged.join(keys.select(F.col(keys.columns[0]).alias(key)).distinct(), key, "left_semi")
-    return latest_per_key(tagged, key, [BATCH], cols).select(*cols)
+    return version_store(spark, out, table).current(upto_batch, keys)
 
 
 def state_from_versions(spark: SparkSession, out: str, upto_batch: int | None = None,
@@ -212,8 +170,7 @@ def _affected_purchases(spark: SparkSession, batch: DataFrame, out: str, batch_i
               .select("purchase_id"))
     items = batch.where((F.col(SOURCE) == S.PRODUCT_ITEM) & F.col("prod_item_id").isNotNull()).select("prod_item_id")
     # Any purchase that points at a touched item, or did until this batch; its state is recomputed.
-    via_item = (_stored_versions(spark, out, S.PURCHASE, batch_id)
-                .join(items.distinct(), "prod_item_id", "left_semi").select("purchase_id"))
+    via_item = purchases_of_item(spark, out).rows(batch_id, items).select("purchase_id")
     return direct.unionByName(via_item).distinct()
 
 
@@ -319,7 +276,7 @@ def run_purchase_state_stream(spark: SparkSession, root: str, out: str,
 def current_state_table(spark: SparkSession, out: str) -> DataFrame:
     """The current-state table: for each ``purchase_id``, its row from the latest upsert."""
     empty = state_from_versions(spark, out).limit(0)
-    rows = _read_tagged(spark, f"{out}/{STATE_TABLE}", _with(empty.schema, f"{RUN} bigint"))
+    rows = read_tagged(spark, f"{out}/{STATE_TABLE}", with_columns(empty.schema, f"{RUN} bigint"))
     if rows is None:
         return empty
     cols = list(S.STATE_COLUMNS)
@@ -336,22 +293,22 @@ def upsert_state_table(spark: SparkSession, out: str) -> None:
     """
     cols = list(S.STATE_COLUMNS)
     progress = StructType.fromDDL(f"source_table string, {BATCH} bigint")
-    seen = _read_tagged(spark, f"{out}/{UPSERTED}", progress)
+    seen = read_tagged(spark, f"{out}/{UPSERTED}", progress)
     done = {} if seen is None else dict(seen.groupBy("source_table").agg(F.max(BATCH)).collect())
-    stored = {t: _stored_versions(spark, out, t) for t in S.CDC_LOGS}
+    stored = {t: version_store(spark, out, t).rows() for t in S.CDC_LOGS}
     latest = dict(reduce(DataFrame.unionByName, [
         rows.agg(F.coalesce(F.max(BATCH), F.lit(-1)).alias(BATCH)).select(F.lit(t).alias("source_table"), BATCH)
         for t, rows in stored.items()]).collect())
     if all(done.get(t, -1) >= batch for t, batch in latest.items()):
         return
     fresh = {t: rows.where(F.col(BATCH) > done.get(t, -1)) for t, rows in stored.items()}
-    via_item = stored[S.PURCHASE].join(fresh[S.PRODUCT_ITEM].select("prod_item_id").distinct(), "prod_item_id", "left_semi")
+    via_item = purchases_of_item(spark, out).rows(values=fresh[S.PRODUCT_ITEM].select("prod_item_id"))
     touched = reduce(DataFrame.unionByName, [rows.select("purchase_id") for rows in
                                              (fresh[S.PURCHASE], fresh[S.EXTRA_INFO], via_item)]).distinct()
     held = current_state_table(spark, out).select("purchase_id", F.struct(*cols).alias("_stored"))
     changed = (state_from_versions(spark, out, purchase_ids=touched).join(held, "purchase_id", "left")
                .where(~F.struct(*cols).eqNullSafe(F.col("_stored"))).select(*cols))
-    earlier = _read_tagged(spark, f"{out}/{STATE_TABLE}", StructType.fromDDL(f"{RUN} bigint"))
+    earlier = read_tagged(spark, f"{out}/{STATE_TABLE}", StructType.fromDDL(f"{RUN} bigint"))
     run_id = 1 + (0 if earlier is None else earlier.agg(F.coalesce(F.max(RUN), F.lit(0))).first()[0])
     changed.withColumn(RUN, F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{out}/{STATE_TABLE}")
     (spark.createDataFrame([*latest.items()], progress).coalesce(1)
@@ -370,7 +327,7 @@ def run_gmv_stream(spark: SparkSession, root: str, out: str, max_files_per_trigg
 
 def gmv_from_deltas(spark: SparkSession, out: str) -> DataFrame:
     """Current GMV: the sum of all batches' deltas, one copy per batch; emptied groups vanish."""
-    deltas = _read_tagged(spark, f"{out}/{GMV_DELTAS}", StructType.fromDDL(
+    deltas = read_tagged(spark, f"{out}/{GMV_DELTAS}", StructType.fromDDL(
         f"transaction_date date, subsidiary string, value decimal(38,2), valued bigint, purchases bigint, {BATCH} bigint"))
     if deltas is None:
         return spark.createDataFrame([], "transaction_date date, subsidiary string, gmv double, purchase_count bigint")
@@ -394,7 +351,7 @@ def run_quality_stream(spark: SparkSession, root: str, out: str,
 def quality_from_batches(spark: SparkSession, out: str) -> DataFrame:
     """Running validation counts per log: the sum over batches, one copy per batch id."""
     logs = spark.createDataFrame([(t,) for t in S.CDC_LOGS], "source_table string")
-    counts = _read_tagged(spark, f"{out}/{QUALITY}", StructType.fromDDL(
+    counts = read_tagged(spark, f"{out}/{QUALITY}", StructType.fromDDL(
         f"source_table string, received bigint, rejected bigint, {BATCH} bigint"))
     if counts is None:
         totals = logs.withColumn("received", F.lit(0).cast("bigint")).withColumn("rejected", F.lit(0).cast("bigint"))
@@ -412,7 +369,7 @@ def quality_from_batches(spark: SparkSession, out: str) -> DataFrame:
 
 def quarantined_rows(spark: SparkSession, out: str, table: str) -> DataFrame | None:
     """The rejected rows of one log set aside by the stream: each source row once, with its reason."""
-    rows = _read_tagged(spark, f"{out}/{QUARANTINE}/{table}", _with(
+    rows = read_tagged(spark, f"{out}/{QUARANTINE}/{table}", with_columns(
         S.SCHEMAS[table], f"reject_reason string, {SOURCE_FILE} string, {SOURCE_ROW} bigint, {BATCH} bigint"))
     if rows is None:
         return None
@@ -432,7 +389,7 @@ def run_quarantine_stream(spark: SparkSession, root: str, out: str, max_files_pe
                  .option("checkpointLocation", f"{out}/_checkpoint/{table}").trigger(availableNow=True)
                  .format("parquet").start(f"{out}/{table}"))
         query.awaitTermination()
-        stored = spark.read.schema(_with(S.SCHEMAS[table], "reject_reason string")).parquet(f"{out}/{table}")
+        stored = spark.read.schema(with_columns(S.SCHEMAS[table], "reject_reason string")).parquet(f"{out}/{table}")
         listed.append(stored.select(F.lit(table).alias("source_table"), F.col("reject_reason").alias("reason"),
                                     F.col(S.BUSINESS_KEYS[table]).alias("event_key"), S.ARRIVAL_TS))
     return reduce(DataFrame.unionByName, listed)

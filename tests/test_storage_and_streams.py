@@ -7,7 +7,9 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakegmv import jobs
 from lakegmv import schemas as S
@@ -17,6 +19,7 @@ from lakegmv.plans import state as St
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
 from lakegmv.streaming import cdc_stream as stream
+from lakegmv.streaming import versions
 from tests.conftest import data_root
 from tests.support import assert_same_rows, spark_rows
 
@@ -98,7 +101,8 @@ def publish(target: str, batch: list[tuple[str, str, str]]) -> None:
 
 def test_streams_match_batch_results_across_restarts(spark, scratch, monkeypatch):
     """Also when stored versions are folded every few batches; older files are not read again then."""
-    monkeypatch.setattr(stream, "GENERATION", 3)
+    monkeypatch.setattr(versions, "GENERATION", 3)
+    monkeypatch.setattr(versions, "BUCKET_BYTES", 20_000)
     files = split_log_folders(spark, scratch)
     half = len(files) // 2
     publish(scratch, files[:half])
@@ -117,7 +121,7 @@ def test_streams_match_batch_results_across_restarts(spark, scratch, monkeypatch
     assert batches > 4
     for table in S.CDC_LOGS:
         last = f"/{table}/{(batches - 1) // 3}/"
-        assert all(last in f for f in stream._stored_versions(spark, out_gmv, table).inputFiles())
+        assert all(last in f for f in stream.version_store(spark, out_gmv, table).rows().inputFiles())
     assert_same_rows(spark_rows(state), spark_rows(St.purchase_state(full.purchases, full.items, full.extra)))
     expected_gmv = spark_rows(G.gmv_from_logs(full.purchases, full.items, full.extra))
     assert_same_rows(spark_rows(gmv), expected_gmv, ordered=True)
@@ -327,3 +331,28 @@ def test_streams_restart_after_a_first_write_cut_short(spark, scratch):
     lg = cdc.Logs.read(spark, root).by_table()
     assert_same_rows(spark_rows(stream.run_gmv_stream(spark, root, scratch)), spark_rows(jobs.gmv_from_logs(spark, root)))
     assert stream.current_versions(spark, scratch, S.PURCHASE).count() == St.latest_events(lg[S.PURCHASE], S.PURCHASE).count()
+
+
+@pytest.mark.parametrize("by", ["purchase", "item"])
+def test_only_buckets_of_the_asked_values_are_read(spark, scratch, monkeypatch, by):
+    """Whether rows are looked up by their key or by another column, which many of them share."""
+    monkeypatch.setattr(versions, "GENERATION", 2)
+    monkeypatch.setattr(versions, "BUCKET_BYTES", 1_000)
+    store = versions.VersionStore(spark, scratch, StructType.fromDDL("item bigint, purchase bigint"), "purchase", by)
+    expected = {}
+    for batch, ids in enumerate((range(3000), range(0, 3000, 10), range(5))):  # the third one folds the others
+        items = {p: 7 if p % 3 == 0 else p + 10_000 * batch for p in ids}
+        store.append(spark.createDataFrame([(i, p) for p, i in items.items()], "item bigint, purchase bigint"), batch)
+        expected |= items
+    assert {r.purchase: r.item for r in store.current().collect()} == expected
+    wanted = [7, 10_010, None, 10**9]
+    held = {str(n) for n, in spark.createDataFrame([(w,) for w in wanted], "w bigint").select(
+        versions.bucket_of("w", int(glob.glob(f"{scratch}/1/base/*")[0].split("/")[-1]))).collect()}
+    files = glob.glob(f"{scratch}/1/base/*/*/{versions.BUCKET}=*/*.parquet")
+    others = [f for f in files if f.split(f"{versions.BUCKET}=")[1].split("/")[0] not in held]
+    assert len(others) > 10
+    for file in others:  # damaged on purpose: reading one would fail
+        with open(file, "wb") as damaged:
+            damaged.write(b"not a table")
+    found = store.rows(values=spark.createDataFrame([(w,) for w in wanted], "w bigint")).collect()
+    assert {r.purchase for r in found} == {p for p, i in expected.items() if (p if by == "purchase" else i) in wanted}
