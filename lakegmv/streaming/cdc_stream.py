@@ -17,9 +17,8 @@ State is kept in Parquet tables under an output folder, written only by a
 * ``gmv_deltas``: per micro-batch and (order date, subsidiary), what the batch
   added to and retracted from GMV: the eligible state of every affected
   purchase after the batch minus its eligible state before it.
-* ``purchase_state``: the current-state table keyed by ``purchase_id``; each
-  run assembles the purchases touched since the last one and appends those that
-  changed, and a purchase's current row is the one from its latest run.
+* ``purchase_state``: the current-state table, in a ``VersionStore`` bucketed by ``purchase_id``; each
+  run assembles the purchases touched since the last one and appends those that changed.
   ``upserted`` records how far each log has been taken into it.
 * ``quality``: per micro-batch and log, rows received and rejected;
   ``quarantine/<log>``: the rejected rows, whole, with their reason.
@@ -62,7 +61,6 @@ QUALITY = "quality"
 QUARANTINE = "quarantine"
 STATE_TABLE = "purchase_state"
 UPSERTED = "upserted"
-RUN = "_run_id"
 BATCH_BYTES = 64 << 30
 
 
@@ -273,22 +271,22 @@ def run_purchase_state_stream(spark: SparkSession, root: str, out: str,
     return current_state_table(spark, out)
 
 
+def state_table(spark: SparkSession, out: str) -> VersionStore:
+    """The stored rows of the current-state table, with the number of the upsert that wrote them."""
+    return VersionStore(spark, f"{out}/{STATE_TABLE}", state_from_versions(spark, out).schema, "purchase_id")
+
+
 def current_state_table(spark: SparkSession, out: str) -> DataFrame:
     """The current-state table: for each ``purchase_id``, its row from the latest upsert."""
-    empty = state_from_versions(spark, out).limit(0)
-    rows = read_tagged(spark, f"{out}/{STATE_TABLE}", with_columns(empty.schema, f"{RUN} bigint"))
-    if rows is None:
-        return empty
-    cols = list(S.STATE_COLUMNS)
-    return latest_per_key(rows.select(*cols, RUN), "purchase_id", [RUN], cols).select(*cols)
+    return state_table(spark, out).current()
 
 
 def upsert_state_table(spark: SparkSession, out: str) -> None:
     """Append the purchases whose assembled state is new or differs from the table's row.
 
     Only purchases are assembled that a batch has touched since the last upsert, by
-    themselves, their extra info or their item. Rows are tagged with a number that grows
-    from run to run; a purchase's current row is the one from its latest run. How far the logs were taken in
+    themselves, their extra info or their item, and only their buckets of the table are read. Upserts are
+    numbered, and a purchase's current row is the one from the latest. How far the logs were taken in
     is recorded last, so an upsert cut short is done again. Purchases never leave the state.
     """
     cols = list(S.STATE_COLUMNS)
@@ -304,13 +302,14 @@ def upsert_state_table(spark: SparkSession, out: str) -> None:
     fresh = {t: rows.where(F.col(BATCH) > done.get(t, -1)) for t, rows in stored.items()}
     via_item = purchases_of_item(spark, out).rows(values=fresh[S.PRODUCT_ITEM].select("prod_item_id"))
     touched = reduce(DataFrame.unionByName, [rows.select("purchase_id") for rows in
-                                             (fresh[S.PURCHASE], fresh[S.EXTRA_INFO], via_item)]).distinct()
-    held = current_state_table(spark, out).select("purchase_id", F.struct(*cols).alias("_stored"))
+                                             (fresh[S.PURCHASE], fresh[S.EXTRA_INFO], via_item)]).distinct().persist()
+    table = state_table(spark, out)
+    held = table.current(values=touched).select("purchase_id", F.struct(*cols).alias("_stored"))
     changed = (state_from_versions(spark, out, purchase_ids=touched).join(held, "purchase_id", "left")
                .where(~F.struct(*cols).eqNullSafe(F.col("_stored"))).select(*cols))
-    earlier = read_tagged(spark, f"{out}/{STATE_TABLE}", StructType.fromDDL(f"{RUN} bigint"))
-    run_id = 1 + (0 if earlier is None else earlier.agg(F.coalesce(F.max(RUN), F.lit(0))).first()[0])
-    changed.withColumn(RUN, F.lit(run_id).cast("bigint")).write.mode("append").parquet(f"{out}/{STATE_TABLE}")
+    last = table.rows().agg(F.max(BATCH)).first()[0]
+    table.append(changed, 0 if last is None else last + 1)
+    touched.unpersist()
     (spark.createDataFrame([*latest.items()], progress).coalesce(1)
      .write.mode("append").parquet(f"{out}/{UPSERTED}"))
 

@@ -239,9 +239,9 @@ def test_state_stream_upserts_and_ignores_older_late_events(spark, scratch):
         assert_same_rows(spark_rows(got), spark_rows(St.purchase_state(seen.purchases, seen.items, seen.extra)))
         statuses.append([(r.purchase_id, r.purchase_status, r.purchase_value) for r in got.collect()])
     assert statuses == [[(1, "APROVADA", None)], [(1, "REEMBOLSADA", 99.5)], [(1, "REEMBOLSADA", 99.5)]]
-    stored_rows = spark.read.parquet(f"{out}/{stream.STATE_TABLE}").count()
+    stored_rows = stream.state_table(spark, out).rows().count()
     stream.run_purchase_state_stream(spark, live, out)
-    assert spark.read.parquet(f"{out}/{stream.STATE_TABLE}").count() == stored_rows == 2
+    assert stream.state_table(spark, out).rows().count() == stored_rows == 2
 
 
 def _wide_batch(spark):
