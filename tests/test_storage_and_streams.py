@@ -102,7 +102,7 @@ def publish(target: str, batch: list[tuple[str, str, str]]) -> None:
 def test_streams_match_batch_results_across_restarts(spark, scratch, monkeypatch):
     """Also when stored versions are folded every few batches; older files are not read again then."""
     monkeypatch.setattr(versions, "GENERATION", 3)
-    monkeypatch.setattr(versions, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(versions, "BUCKET_BYTES", 60_000)
     files = split_log_folders(spark, scratch)
     half = len(files) // 2
     publish(scratch, files[:half])
