@@ -2,18 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from lakegmv.session import stored
 
-from lakegmv.session import scratch_path
-
-
-def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to a new table under the shared checkpoint folder and read them from there.
-
-    What was written outlives the executors that made it and is computed once. Unlike a
-    checkpoint, a table also tells the optimizer its true size. It can be deleted as soon as the
-    results that were made from it are written.
-    """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+__all__ = ["stored"]

@@ -17,11 +17,11 @@ from lakegmv import schemas as S
 from lakegmv.functions.dates import distinct_sorted, snapshot_date_for, to_date
 from lakegmv.functions.money import round_money
 from lakegmv.functions.validation import gmv_eligible, is_valid
-from lakegmv.operators.versions import explode_onto_dates, last_date_within, valid_on, version_intervals
+from lakegmv.operators.versions import explode_onto_dates, last_date_within, version_intervals
 from lakegmv.plans.gmv import latest_snapshot
 from lakegmv.plans.quality import record_run_quality
 from lakegmv.plans.state import arrived_by, purchase_state
-from lakegmv.session import ensure_checkpoint_dir, path_exists
+from lakegmv.session import path_exists, stored
 from lakegmv.sources import history as H
 
 
@@ -56,61 +56,21 @@ def build_snapshot(purchases: DataFrame, items: DataFrame, extra: DataFrame,
     return project_snapshot(state, snapshot_date)
 
 
-class VersionSpans:
-    """Winning versions of each log with the arrival days they stay current for.
+def eligible_periods(purchases: DataFrame, items: DataFrame, extra: DataFrame, until: str | dt.date) -> DataFrame:
+    """The states in which purchases count in GMV, as runs up to ``until`` see them, with the days that each holds.
 
-    ``purchases`` holds only approved, released versions (the only ones a
-    snapshot can use), ``extra`` the subsidiary versions, ``items`` the value
-    versions. Built once, they answer any number of snapshot dates.
+    A run on any day from ``valid_from`` to the day before ``valid_to`` (NULL: still valid) stores that state. There is
+    one row for each change of a purchase, however many runs there are, so move these rows rather than those of the runs.
     """
+    periods = purchase_state_periods(*(arrived_by(df, until) for df in (purchases, items, extra)))
+    return periods.where(gmv_eligible()).withColumn("valid_to", F.date_add("valid_to", 1))
+
 
-    def __init__(self, purchases: DataFrame, items: DataFrame, extra: DataFrame):
-        self.purchases = purchases
-        self.items = items
-        self.extra = extra
-
-    @classmethod
-    def build(cls, purchases: DataFrame, items: DataFrame, extra: DataFrame,
-              until: str | dt.date | None = None) -> "VersionSpans":
-        def spans(df: DataFrame, table: str) -> DataFrame:
-            visible = df.where(is_valid(table))
-            if until is not None:
-                visible = visible.where(F.col(S.ARRIVAL_DATE) <= F.lit(to_date(until)))
-            return version_intervals(visible, S.BUSINESS_KEYS[table], S.ARRIVAL_DATE, S.ARRIVAL_TS,
-                                     S.tiebreak_columns(table))
-
-        p = (spans(purchases, S.PURCHASE)
-             .where(F.col("release_date").isNotNull() & (F.col("purchase_status") == S.STATUS_APPROVED))
-             .select("purchase_id", "prod_item_id", "order_date", "release_date", "purchase_status",
-                     "valid_from", "valid_to"))
-        x = (spans(extra, S.EXTRA_INFO)
-             .select(F.col("purchase_id").alias("x_purchase_id"), "subsidiary",
-                     F.col("valid_from").alias("x_from"), F.col("valid_to").alias("x_to")))
-        i = (spans(items, S.PRODUCT_ITEM)
-             .select(F.col("prod_item_id").alias("i_prod_item_id"), "purchase_value",
-                     F.col("valid_from").alias("i_from"), F.col("valid_to").alias("i_to")))
-        return cls(p, i, x)
-
-    def checkpoint(self) -> "VersionSpans":
-        """Materialise the spans in the shared checkpoint folder, cutting the lineage to the logs."""
-        return VersionSpans(self.purchases.checkpoint(), self.items.checkpoint(), self.extra.checkpoint())
-
-    def snapshots_on(self, dates: Sequence[str | dt.date]) -> DataFrame:
-        """Snapshot rows for each listed date, as the single-date run would write them."""
-        days = distinct_sorted(dates)
-        p = explode_onto_dates(self.purchases, days or [dt.date(1970, 1, 1)])
-        p = p.drop("valid_from", "valid_to")
-        if not days:
-            p = p.where(F.lit(False))
-        x = self.extra
-        with_sub = p.join(
-            x, (p.purchase_id == x.x_purchase_id) & valid_on(p.snapshot_date, x.x_from, x.x_to), "inner"
-        ).where(F.col("subsidiary").isNotNull())
-        i = self.items
-        with_item = with_sub.join(
-            i, (with_sub.prod_item_id == i.i_prod_item_id)
-            & valid_on(with_sub.snapshot_date, i.i_from, i.i_to), "left")
-        return project_snapshot(with_item, None)
+def snapshots_on(periods: DataFrame, dates: Sequence[str | dt.date]) -> DataFrame:
+    """Snapshot rows for each listed date, as the single-date run would write them, from ``eligible_periods``."""
+    days = distinct_sorted(dates)
+    rows = explode_onto_dates(periods, days or [dt.date(1970, 1, 1)])
+    return project_snapshot(rows if days else rows.where(F.lit(False)), None)
 
 
 def clock_snapshot(purchases: DataFrame, items: DataFrame, extra: DataFrame, now: dt.datetime) -> DataFrame:
@@ -126,14 +86,12 @@ def snapshot_series(purchases: DataFrame, items: DataFrame, extra: DataFrame,
     """The rows runs on each of ``dates`` would have written, computed in one pass.
 
     Equals the union of :func:`build_snapshot` over the dates. Instead of
-    re-reading and re-deduplicating the logs per date, each log is turned once
-    into validity intervals of its winning versions; purchase versions are
-    expanded onto the listed dates inside their interval and joined to the
-    subsidiary and item version valid on that date.
+    re-reading and re-deduplicating the logs per date, the logs are turned once
+    into the periods in which each state held, and only those are expanded onto
+    the listed dates.
     """
     days = distinct_sorted(dates)
-    until = days[-1] if days else None
-    return VersionSpans.build(purchases, items, extra, until).snapshots_on(days)
+    return snapshots_on(eligible_periods(purchases, items, extra, days[-1] if days else dt.date(1970, 1, 1)), days)
 
 
 def run_daily_snapshot(spark: SparkSession, purchases: DataFrame, items: DataFrame, extra: DataFrame,
@@ -163,7 +121,7 @@ def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFra
 
     Dates whose append completed are skipped, so a backfill stopped part way
     resumes where it left off, and a date cut short is finished without
-    duplicates. The version intervals are computed once and checkpointed to
+    duplicates. The periods of each state are computed once and stored in
     the shared checkpoint folder; dates are then appended in groups of
     ``dates_per_job``, each committing on its own, which bounds the work lost
     to a failure. Returns the dates written by this call.
@@ -171,11 +129,10 @@ def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFra
     days = [d for d in distinct_sorted(dates) if d not in H.committed_runs(spark, path)]
     written: list[dt.date] = []
     if days:
-        ensure_checkpoint_dir(spark)
-        spans = VersionSpans.build(purchases, items, extra, days[-1]).checkpoint()
+        periods = stored(eligible_periods(purchases, items, extra, days[-1]))
         for start in range(0, len(days), dates_per_job):
             group = days[start:start + dates_per_job]
-            written += H.append_snapshot_once(spans.snapshots_on(group), path, group)
+            written += H.append_snapshot_once(snapshots_on(periods, group), path, group)
     if table is not None and H.is_committed(spark, path):
         H.create_snapshot_table(spark, table, path)
         H.recover_partitions(spark, table)

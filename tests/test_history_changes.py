@@ -139,6 +139,18 @@ def test_only_differing_branches_are_compared(spark):
         (999, "missing", None, None, 1.0)])
 
 
+def test_periods_are_compared_like_the_rows_of_their_runs(spark):
+    logs = cdc.Logs.read(spark, f"{data_root()}/odd")
+    events, days = (logs.purchases, logs.items, logs.extra), jobs.weekly_runs()[::7]
+    periods = Sn.eligible_periods(*events, days[-1]).withColumn("transaction_date", F.col("order_date"))
+    rows = Sn.snapshot_series(*events, days)
+    other = (rows.where("purchase_id % 5 <> 0").withColumn("purchase_value", F.expr("if(purchase_id % 3 = 0, 0, purchase_value)"))
+             .unionByName(stored(spark, (days[2], -1, ORDER, 1.0, "nacional"))))
+    found = spark_rows(Dv.differing_rows(other, periods, days))
+    assert {r[2] for r in found} == {"missing", "extra", "changed"}
+    assert_same_rows(found, spark_rows(Dv.differing_rows(other, rows)))
+
+
 def test_a_history_that_runs_wrote_has_no_divergence(spark):
     logs = cdc.Logs.read(spark, f"{data_root()}/sf0.001")
     days = [D(2021, 3, 7), D(2021, 9, 5), D(2022, 9, 25)]
