@@ -24,6 +24,8 @@ from lakegmv.plans.state import arrived_by, purchase_state
 from lakegmv.session import path_exists, stored
 from lakegmv.sources import history as H
 
+ROWS_PER_TASK = 2_000_000  # of a backfill; they are sorted by order date in memory
+
 
 def project_snapshot(state: DataFrame, snapshot_date: str | dt.date | None) -> DataFrame:
     """The eight history columns: stamp the date, round the value, copy the order date.
@@ -124,7 +126,9 @@ def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFra
     duplicates. The periods of each state are computed once and stored in
     the shared checkpoint folder; dates are then appended in groups of
     ``dates_per_job``, each committing on its own, which bounds the work lost
-    to a failure. Returns the dates written by this call.
+    to a failure. Periods are brought together by order date before they are
+    expanded, so the many rows of the runs are written where they are made.
+    Returns the dates written by this call.
     """
     days = [d for d in distinct_sorted(dates) if d not in H.committed_runs(spark, path)]
     written: list[dt.date] = []
@@ -132,7 +136,11 @@ def backfill_snapshots(spark: SparkSession, purchases: DataFrame, items: DataFra
         periods = stored(eligible_periods(purchases, items, extra, days[-1]))
         for start in range(0, len(days), dates_per_job):
             group = days[start:start + dates_per_job]
-            written += H.append_snapshot_once(snapshots_on(periods, group), path, group)
+            seen = periods.where((F.col("valid_from") <= F.lit(group[-1]))
+                                 & (F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(group[0]))))
+            tasks = max(spark.sparkContext.defaultParallelism, -(-seen.count() * len(group) // ROWS_PER_TASK))
+            by_date = seen.repartitionByRange(tasks, "order_date", "purchase_id").sortWithinPartitions("order_date", "purchase_id")
+            written += H.append_snapshot_once(snapshots_on(by_date, group), path, group, clustered=True)
     if table is not None and H.is_committed(spark, path):
         H.create_snapshot_table(spark, table, path)
         H.recover_partitions(spark, table)

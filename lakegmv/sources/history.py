@@ -69,15 +69,18 @@ def read_snapshots(spark: SparkSession, source: str) -> DataFrame:
     return df.select(*S.SNAPSHOT_COLUMNS)
 
 
-def append_snapshot(df: DataFrame, path: str) -> None:
+def append_snapshot(df: DataFrame, path: str, clustered: bool = False) -> None:
     """Append rows as Snappy Parquet partitioned by ``transaction_date``; old rows stay untouched.
 
     The rebalance hint asks adaptive execution for output partitions of a
     sensible size clustered by date: few files per date, and a date holding a
     large share of the rows is split over several writers instead of one.
+    Rows that already lie together by date (``clustered``) are written where they are.
     """
-    (df.select(*S.SNAPSHOT_COLUMNS)
-       .hint("rebalance", PARTITION_COLUMN)
+    rows = df.select(*S.SNAPSHOT_COLUMNS)
+    if not clustered:
+        rows = rows.hint("rebalance", PARTITION_COLUMN)
+    (rows
        .write.mode("append")
        .option("compression", COMPRESSION)
        .partitionBy(PARTITION_COLUMN)
@@ -120,11 +123,12 @@ def stored_dates(spark: SparkSession, path: str, snapshot_dates: Sequence[dt.dat
     return {r.snapshot_date for r in rows.collect()}
 
 
-def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.date], job: str = "") -> list[dt.date]:
+def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.date], job: str = "",
+                         clustered: bool = False) -> list[dt.date]:
     """Append the rows of ``snapshot_dates`` unless already stored; returns the dates written.
 
     Jobs of different kinds that write to one history each give their name as ``job``, as one having written a date doesn't
-    mean that the other has.
+    mean that the other has. ``clustered`` says that the rows already lie together by order date.
 
     A date whose append completed is skipped outright, so a rerun adds nothing
     and reads nothing. A date that was begun but not completed (a run cut
@@ -147,7 +151,7 @@ def append_snapshot_once(df: DataFrame, path: str, snapshot_dates: Sequence[dt.d
                     .where(F.col("snapshot_date").isin(*[F.lit(d) for d in sorted(partial)])))
         rows = rows.join(existing, ["snapshot_date", "purchase_id"], "left_anti")
     mark_runs(spark, path, todo, begun_folder)
-    append_snapshot(rows, path)
+    append_snapshot(rows, path, clustered and not partial)
     mark_runs(spark, path, todo, runs_folder)
     return todo
 

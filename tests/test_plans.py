@@ -10,6 +10,7 @@ import pytest
 from lakegmv import jobs
 from lakegmv import schemas as S
 from lakegmv.plans import gmv as G
+from lakegmv.plans import snapshot as Sn
 from lakegmv.plans import state as St
 from lakegmv.sources import cdc
 from lakegmv.sources import history as H
@@ -46,6 +47,16 @@ def test_state_join_reuses_the_purchase_partitioning(spark, no_broadcast):
     assert text.count("SortMergeJoin LeftOuter") == 2
 
 
+def test_backfill_moves_periods_instead_of_the_rows_of_runs(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(H, "append_snapshot", lambda rows, path, clustered=False: written.append((plan(spark, rows), clustered)))
+    logs = cdc.Logs.read(spark, f"{data_root()}/sf0.001")
+    Sn.backfill_snapshots(spark, logs.purchases, logs.items, logs.extra, jobs.weekly_runs()[:5], scratch)
+    [(text, clustered)] = written
+    assert clustered  # so they aren't shuffled again before they are written
+    assert text.index("Generate (") < text.index("Exchange (")  # the plan begins with its last step
+
+
 def test_history_reads_prune_partitions_and_push_the_knowledge_cut(spark, scratch):
     hist = H.read_snapshots(spark, cdc.table_path(f"{data_root()}/sf0.001", S.SNAPSHOT))
     H.append_snapshot(hist, scratch)
