@@ -275,7 +275,7 @@ def constraint_violations(tables: Tables) -> DataFrame:
 
 def late_arrival_profile(logs: Tables) -> DataFrame:
     """How many days after the order the item and the subsidiary first arrive, per lag."""
-    current = latest_events(logs[S.PURCHASE], S.PURCHASE).select("purchase_id", "prod_item_id", "order_date")
+    current = latest_events(logs[S.PURCHASE], S.PURCHASE, only=("purchase_id", "prod_item_id", "order_date"))
     item_first = (valid_events(logs[S.PRODUCT_ITEM], S.PRODUCT_ITEM)
                   .groupBy("prod_item_id").agg(F.min(S.ARRIVAL_DATE).alias("_first")))
     extra_first = (valid_events(logs[S.EXTRA_INFO], S.EXTRA_INFO)

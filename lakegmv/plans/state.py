@@ -9,6 +9,7 @@ eligibility filter means an old approval can never outlive a later refund.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +47,23 @@ def valid_extra_info(df: DataFrame) -> DataFrame:
     return valid_events(df, S.EXTRA_INFO)
 
 
-def latest_events(df: DataFrame, table: str, cutoff: str | dt.date | None = None) -> DataFrame:
+def latest_events(df: DataFrame, table: str, cutoff: str | dt.date | None = None,
+                  only: Sequence[str] | None = None) -> DataFrame:
     """Newest valid event per business key of ``table``, taken whole.
 
     Newest means greatest ``transaction_datetime``; equal times are broken by
     the other columns in table order, each descending, NULLs last.
+
+    With ``only``, just these columns of it. Ties are then broken no further than the last of them, as what follows
+    can't change them, so the rows to sort are shorter.
     """
-    return latest_per_key(valid_events(arrived_by(df, cutoff), table), S.BUSINESS_KEYS[table],
-                          S.ARRIVAL_TS, S.tiebreak_columns(table))
+    key, ties = S.BUSINESS_KEYS[table], S.tiebreak_columns(table)
+    events = valid_events(arrived_by(df, cutoff), table)
+    if only is not None:
+        ties = ties[:max((ties.index(c) + 1 for c in only if c in ties), default=0)]
+        events = events.select(key, S.ARRIVAL_TS, *ties)
+    newest = latest_per_key(events, key, S.ARRIVAL_TS, ties)
+    return newest if only is None else newest.select(*only)
 
 
 def attach_subsidiary(purchases: DataFrame, extra: DataFrame) -> DataFrame:

@@ -57,6 +57,11 @@ def test_backfill_moves_periods_instead_of_the_rows_of_runs(spark, scratch, monk
     assert text.index("Generate (") < text.index("Exchange (")  # the plan begins with its last step
 
 
+def test_lateness_sorts_short_rows(spark):
+    text = plan(spark, jobs.late_arrival_profile(spark, f"{data_root()}/sf0.001"))
+    assert "order_date" in text and "release_date" not in text and "purchase_total_value" not in text
+
+
 def test_history_reads_prune_partitions_and_push_the_knowledge_cut(spark, scratch):
     hist = H.read_snapshots(spark, cdc.table_path(f"{data_root()}/sf0.001", S.SNAPSHOT))
     H.append_snapshot(hist, scratch)
