@@ -360,11 +360,12 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
              .agg(F.collect_list(F.struct((F.col("start") + F.col("part.from")).alias("from"),
                                           (F.col("start") + F.col("part.to")).alias("to"))).alias("spans")))
 
+    # Spans arrive as arrays of numbers; as structs, each would be a dictionary in the worker's memory.
     @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
-    def clean(texts: pd.Series, removed: pd.Series) -> pd.DataFrame:
+    def clean(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         out = []
-        for data, parts in zip(map(zstandard.decompress, texts), removed):
-            gone, runs, kept = without_spans(data, [(p["from"], p["to"]) for p in parts] if parts is not None else [])
+        for data, start, end in zip(map(zstandard.decompress, texts), starts, ends):
+            gone, runs, kept = without_spans(data, zip(start.tolist(), end.tolist()) if start is not None else [])
             out.append((len(data), gone, runs, kept, hashlib.sha256(kept).hexdigest()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
@@ -373,4 +374,4 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         return pd.Series([zstandard.compress(t, 1) for t in _bodies(texts)])
 
     return (rows.select("doc", compressed("text").alias("text")).join(spans, F.col("doc") == F.col("of"), "left")
-            .select(F.col("doc").alias(key), clean("text", "spans").alias("clean")).select(key, "clean.*"))
+            .select(F.col("doc").alias(key), clean("text", "spans.from", "spans.to").alias("clean")).select(key, "clean.*"))

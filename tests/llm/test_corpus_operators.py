@@ -207,6 +207,8 @@ def test_repeated_passages_are_removed(spark, docs, no_docs, texts):
         rows = repeated_passages.remove_repeated_passages(frame).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == plain_passages(want)
     assert repeated_passages.remove_repeated_passages(no_docs).count() == 0
+    plan = spark._jvm.PythonSQLUtils.explainString(repeated_passages.remove_repeated_passages(frame)._jdf.queryExecution(), "simple")
+    assert re.search(r"clean\([^)]*spans#\d+\.from", plan)  # spans reach Python as numbers, not as a dictionary each
 
 
 def test_long_texts_are_cut_alike(monkeypatch):
