@@ -10,8 +10,11 @@ others go through the tokenizer, once each while they stay in a bounded memo.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, SparkSession
@@ -25,6 +28,18 @@ GUARD = "\n"  # encoded before a part, so that the part keeps its own leading bl
 CUTS = (r" *(?:[^\W\d_²]+|(?:[^\w ]|[\d_²])+)| +", r" *[^ ]+| +", r"(?s:.+)")
 
 
+class _Known(dict):
+    """Tokens of parts. Those looked up in vain count as none and are noted in ``rest``, once for each time."""
+
+    def __init__(self, parts: Iterable[str]):
+        super().__init__(dict.fromkeys(parts, 1))
+        self.rest: list[str] = []
+
+    def __missing__(self, part: str) -> int:
+        self.rest.append(part)
+        return 0
+
+
 class TokenCounter:
     """Counts tokens as ``SentencePieceProcessor.encode`` does, without building them.
 
@@ -39,29 +54,35 @@ class TokenCounter:
         if any(GUARD in p for p in pieces):
             raise ValueError("a vocabulary with line breaks inside its pieces can't be cut at them")
         self._split = next(cut for cut in map(re.compile, CUTS) if all(cut.fullmatch(p) for p in pieces)).findall
+        self._guard = self._encoder.encode(GUARD)[-1]
         self.whole = frozenset(p for p, n in zip(pieces, self._merge(pieces)) if n == 1)
         self._memo_parts = memo_parts
-        self._known = dict.fromkeys(self.whole, 1)
+        self._known = _Known(self.whole)
 
     def _merge(self, parts: list[str]) -> list[int]:
-        guarded = self._encoder.encode([GUARD + p for p in parts], num_threads=1)
-        return [len(ids) - 2 for ids in guarded]  # less the leading blank and the guard
+        """Tokens of each part, encoded as one text with a guard before each; no part may hold a guard."""
+        ids = np.array(self._encoder.encode(GUARD + GUARD.join(parts), num_threads=1))
+        return np.diff(np.flatnonzero(ids == self._guard), append=len(ids)) - 1
 
     def count(self, text: str | None) -> int:
         """Tokens of a text; none for null or empty."""
         if not text:
             return 0
         known = self._known
-        parts = self._split(" " + text.replace(SPACE, " "))
-        rest = list({p for p in parts if p not in known})
-        if not rest:
-            return sum(map(known.__getitem__, parts))
+        total = sum(map(known.__getitem__, self._split(" " + text.replace(SPACE, " "))))
+        if not known.rest:
+            return total
+        times, known.rest = Counter(known.rest), []
         if len(known) > len(self.whole) + self._memo_parts:
-            known = self._known = dict.fromkeys(self.whole, 1)
-            rest = list({p for p in parts if p not in known})
-        merged = dict(zip(rest, self._merge(rest)))
-        total = sum(known[p] if p in known else merged[p] for p in parts)
-        known.update((p, n) for p, n in merged.items() if len(p) <= 40)
+            known = self._known = _Known(self.whole)
+        lines = [p.split(GUARD) for p in times]
+        ends = np.cumsum([len(line) for line in lines])
+        sums = np.add.reduceat(self._merge([x for line in lines for x in line]), np.r_[0, ends[:-1]])
+        for (part, n), line, tokens in zip(times.items(), lines, sums.tolist()):
+            tokens += len(line) - 1  # the guards inside it
+            total += n * tokens
+            if len(part) <= 40:
+                known[part] = tokens
         return total
 
 
