@@ -49,8 +49,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     while at < len(whole):
         octets = whole[at:at + SLICE]
         inside = _in_words(octets)
-        if at + SLICE < len(whole):  # end where no word is cut in two, if there is such a place
-            gaps = np.flatnonzero(~inside)
+        if at + SLICE < len(whole):  # end where neither a word nor a character is cut in two, if there is such a place
+            gaps = np.flatnonzero(~inside & (whole[at + 1:at + SLICE + 1] & 0xC0 != 0x80))
             if len(gaps):
                 octets, inside = octets[:gaps[-1] + 1], inside[:gaps[-1] + 1]
         edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))

@@ -295,6 +295,12 @@ def test_words_are_hashed_alike_everywhere(texts, size):
     assert len(set(zip(flat, hashes.tolist()))) == len(set(flat)) == len(set(hashes.tolist()))
 
 
+def test_slices_end_between_characters(monkeypatch):
+    monkeypatch.setattr(words, "SLICE", 64)
+    texts = ["a" * before + "’" * 30 + " b" for before in range(1, 8)]
+    assert words.word_hashes(texts)[1].tolist() == [2] * len(texts)
+
+
 def test_items_stored_as_one_text_are_split(spark):
     items = spark.createDataFrame([(1, "Who? When exactly. In the year 1900."), (2, "One sentence"), (3, None)], "item_id int, text string")
     assert [tuple(r) for r in decontamination.split_items(items).sort("item_id").collect()] == [
